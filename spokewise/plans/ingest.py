@@ -66,18 +66,28 @@ def republished_order_payloads_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 # Reference SQL for the parsers. Payload fields are 1-based list elements.
-_ORDER_CHECKS_SQL = r"""
-WITH m AS (
-  SELECT partition, "offset", decode(value) AS v, string_split(decode(value), ';') AS f
-  FROM topic_messages WHERE topic = 'orders'),
+# Each template takes a query yielding (partition, "offset", v) with v the
+# payload text, so the same rules apply to any message source.
+
+
+def topic_payloads_sql(topic: str) -> str:
+    return (
+        'SELECT partition, "offset", decode(value) AS v FROM topic_messages '
+        f"WHERE topic = '{topic}'"
+    )
+
+
+def order_checks_sql(source: str) -> str:
+    return f"""
+WITH m AS (SELECT partition, "offset", v, string_split(v, ';') AS f FROM ({source}) src),
 p AS (
   SELECT *, f[4] AS d,
     CASE WHEN regexp_full_match(trim(f[2]), '[+-]?[0-9]+') THEN TRY_CAST(trim(f[2]) AS BIGINT) END AS order_id,
     CASE WHEN regexp_full_match(trim(f[7]), '[+-]?[0-9]+') THEN TRY_CAST(trim(f[7]) AS BIGINT) END AS quantity,
     CASE
-      WHEN regexp_full_match(f[4], '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(f[4], '%Y-%m-%d')
-      WHEN regexp_full_match(f[4], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]') THEN try_strptime(f[4], '%Y-%m-%d %H:%M:%S')
-      WHEN regexp_full_match(f[4], '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(f[4], '%m/%d/%Y')
+      WHEN regexp_full_match(f[4], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(f[4], '%Y-%m-%d')
+      WHEN regexp_full_match(f[4], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-5][0-9]') THEN try_strptime(f[4], '%Y-%m-%d %H:%M:%S')
+      WHEN regexp_full_match(f[4], '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime(f[4], '%m/%d/%Y')
     END AS order_ts
   FROM m),
 c AS (
@@ -89,60 +99,73 @@ c AS (
   FROM p)
 """
 
-LOAD_ORDER_LINES_SQL = _ORDER_CHECKS_SQL + """
+
+def parsed_orders_sql(source: str) -> str:
+    return order_checks_sql(source) + """
 SELECT f[1] AS row_index, order_id, f[3] AS order_line, CAST(order_ts AS TIMESTAMP) AS order_ts,
        f[5] AS customer_id, f[6] AS product_id, quantity,
        CAST(order_ts AS DATE) AS order_date, CAST(year(order_ts) AS INTEGER) AS order_year
 FROM c WHERE reason IS NULL
 """
 
-ORDER_PAYLOAD_REJECTS_SQL = _ORDER_CHECKS_SQL + """
+
+LOAD_ORDER_LINES_SQL = parsed_orders_sql(topic_payloads_sql("orders"))
+
+ORDER_PAYLOAD_REJECTS_SQL = order_checks_sql(topic_payloads_sql("orders")) + """
 SELECT partition, "offset", v AS value, reason FROM c WHERE reason IS NOT NULL
 """
 
-_PRODUCT_CHECKS_SQL = r"""
-WITH m AS (
-  SELECT partition, "offset", decode(value) AS v, string_split(decode(value), ';') AS f
-  FROM topic_messages WHERE topic = 'bikes'),
+_DECIMAL_RE = r"[+-]?[0-9]+(\.[0-9]+)?"
+
+
+def product_checks_sql(source: str) -> str:
+    return f"""
+WITH m AS (SELECT partition, "offset", v, string_split(v, ';') AS f FROM ({source}) src),
 c AS (
   SELECT *,
-    CASE WHEN regexp_full_match(trim(f[6]), '[+-]?[0-9]+(\.[0-9]+)?')
+    CASE WHEN regexp_full_match(trim(f[6]), '{_DECIMAL_RE}')
          THEN CAST(round(CAST(trim(f[6]) AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) END AS price,
     CASE WHEN len(f) < 6 THEN 'too_short'
-         WHEN NOT regexp_full_match(trim(f[6]), '[+-]?[0-9]+(\.[0-9]+)?') THEN 'bad_price' END AS reason
+         WHEN NOT regexp_full_match(trim(f[6]), '{_DECIMAL_RE}') THEN 'bad_price' END AS reason
   FROM m)
 """
 
-LOAD_PRODUCTS_SQL = _PRODUCT_CHECKS_SQL + """
+
+def parsed_products_sql(source: str) -> str:
+    return product_checks_sql(source) + """
 SELECT f[1] AS product_id, f[2] AS model, f[3] AS category1, f[4] AS category2, f[5] AS frame, price
 FROM c WHERE reason IS NULL
 """
 
-PRODUCT_PAYLOAD_REJECTS_SQL = _PRODUCT_CHECKS_SQL + """
+
+LOAD_PRODUCTS_SQL = parsed_products_sql(topic_payloads_sql("bikes"))
+
+PRODUCT_PAYLOAD_REJECTS_SQL = product_checks_sql(topic_payloads_sql("bikes")) + """
 SELECT partition, "offset", v AS value, reason FROM c WHERE reason IS NOT NULL
 """
 
-_SHOP_CHECKS_SQL = r"""
-WITH m AS (
-  SELECT partition, "offset", decode(value) AS v, string_split(decode(value), ';') AS f
-  FROM topic_messages WHERE topic = 'bikeshops'),
+
+def shop_checks_sql(source: str) -> str:
+    return f"""
+WITH m AS (SELECT partition, "offset", v, string_split(v, ';') AS f FROM ({source}) src),
 p AS (SELECT *, replace(f[5], ',', '.') AS lat, replace(f[6], ',', '.') AS lon FROM m),
 c AS (
   SELECT *,
-    CASE WHEN regexp_full_match(lat, '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(lat AS DOUBLE) END AS latitude,
-    CASE WHEN regexp_full_match(lon, '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(lon AS DOUBLE) END AS longitude,
+    CASE WHEN regexp_full_match(lat, '{_DECIMAL_RE}') THEN CAST(lat AS DOUBLE) END AS latitude,
+    CASE WHEN regexp_full_match(lon, '{_DECIMAL_RE}') THEN CAST(lon AS DOUBLE) END AS longitude,
     CASE WHEN len(f) < 6 THEN 'too_short'
-         WHEN NOT (lat = '' OR regexp_full_match(lat, '[+-]?[0-9]+(\.[0-9]+)?')) THEN 'bad_latitude'
-         WHEN NOT (lon = '' OR regexp_full_match(lon, '[+-]?[0-9]+(\.[0-9]+)?')) THEN 'bad_longitude' END AS reason
+         WHEN NOT (lat = '' OR regexp_full_match(lat, '{_DECIMAL_RE}')) THEN 'bad_latitude'
+         WHEN NOT (lon = '' OR regexp_full_match(lon, '{_DECIMAL_RE}')) THEN 'bad_longitude' END AS reason
   FROM p)
 """
 
-LOAD_SHOPS_SQL = _SHOP_CHECKS_SQL + """
+
+LOAD_SHOPS_SQL = shop_checks_sql(topic_payloads_sql("bikeshops")) + """
 SELECT f[1] AS shop_id, f[2] AS shop_name, f[3] AS city, f[4] AS state, latitude, longitude
 FROM c WHERE reason IS NULL
 """
 
-SHOP_PAYLOAD_REJECTS_SQL = _SHOP_CHECKS_SQL + """
+SHOP_PAYLOAD_REJECTS_SQL = shop_checks_sql(topic_payloads_sql("bikeshops")) + """
 SELECT partition, "offset", v AS value, reason FROM c WHERE reason IS NOT NULL
 """
 

@@ -1,0 +1,201 @@
+"""End-to-end pipeline jobs: publish exports, land topics, load and report.
+
+Jobs that stream or publish work in a fresh folder under the session's
+shared root (``spark.checkpoint.dir``), which must outlive the returned,
+lazily evaluated DataFrame.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spokewise import schemas
+from spokewise.operators import parse, reports
+from spokewise.plans import reports as _reports
+from spokewise.plans.ingest import (
+    LOAD_ORDER_LINES_SQL,
+    LOAD_PRODUCTS_SQL,
+    parsed_orders_sql,
+    write_typed_table,
+)
+from spokewise.plans.reports import REPORT_END, REPORT_START
+from spokewise.session import scratch_dir
+from spokewise.sources import exports, publish, tables
+from spokewise.sources.feed import Feed
+from spokewise.sources.landing import scan_landing, scan_landing_folder
+from spokewise.streaming import landing, orders, totals
+
+
+def message_feed(data_dir: str) -> Feed:
+    """The topic_messages table of a data folder as a replayable feed."""
+    return Feed(path=tables.stream_path(data_dir, tables.TOPIC_MESSAGES))
+
+
+# --------------------------------------------------------------- publish
+
+
+def publish_export_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every data line of the export files; return what was delivered."""
+    log = scratch_dir(spark, "topic_log")
+    messages = exports.export_messages(tables.export_files(spark, data_dir))
+    publish_id = publish.publish_to_log(messages, log)
+    return publish.read_published(spark, log, publish_id)
+
+
+def publish_delivery_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages delivered per topic by publishing the export files."""
+    log = scratch_dir(spark, "topic_log")
+    messages = exports.export_messages(tables.export_files(spark, data_dir))
+    publish_id = publish.publish_to_log(messages, log)
+    return publish.delivery_counts(spark, log, publish_id)
+
+
+# ------------------------------------------------------------------ land
+
+
+def _landed(spark: SparkSession, data_dir: str) -> str:
+    root = scratch_dir(spark, "landing")
+    landing.land_available(spark, message_feed(data_dir), root)
+    return root
+
+
+def land_topic_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the subscribed topics, then read the three folders back."""
+    return scan_landing(spark, _landed(spark, data_dir)).select("topic", "key", "value")
+
+
+def scan_landing_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed envelopes read back from freshly landed folders."""
+    return scan_landing(spark, _landed(spark, data_dir))
+
+
+def exports_to_quantity_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish exports, land the messages, load order lines, total per year."""
+    work = scratch_dir(spark, "exports_pipeline")
+    messages = exports.export_messages(tables.export_files(spark, data_dir))
+    publish.publish_to_log(messages, f"{work}/topic_log")
+    landing.land_available(spark, publish.log_feed(f"{work}/topic_log"), f"{work}/landing")
+    landed_orders = scan_landing_folder(spark, f"{work}/landing", schemas.ORDERS_TOPIC)
+    typed = write_typed_table(parse.parse_orders(landed_orders, on_error="drop"), f"{work}/order_lines")
+    return reports.quantity_by_year(typed)
+
+
+# ---------------------------------------------------- reports from feed
+
+
+def _feed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse.parse_orders(
+        message_feed(data_dir).read_batch(spark, [schemas.ORDERS_TOPIC]), on_error="drop"
+    )
+
+
+def _feed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse.parse_products(
+        message_feed(data_dir).read_batch(spark, [schemas.PRODUCTS_TOPIC]), on_error="drop"
+    )
+
+
+def feed_to_daily_quantity_job(spark, data_dir, start=REPORT_START, end=REPORT_END):
+    return reports.daily_quantity(_feed_orders(spark, data_dir), start, end)
+
+
+def feed_to_price_by_year_job(spark, data_dir):
+    return reports.price_by_year(_feed_orders(spark, data_dir), _feed_products(spark, data_dir))
+
+
+def feed_to_top_products_job(spark, data_dir, start=REPORT_START, end=REPORT_END):
+    return reports.top_products(
+        _feed_orders(spark, data_dir), _feed_products(spark, data_dir), start, end
+    )
+
+
+# ------------------------------------------------------------- streaming
+
+
+def stream_topic_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return totals.count_topics(spark, message_feed(data_dir), scratch_dir(spark, "topic_counts"))
+
+
+def stream_daily_quantity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return totals.total_daily_quantity(spark, message_feed(data_dir), scratch_dir(spark, "daily_totals"))
+
+
+def stream_quantity_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return totals.total_yearly_quantity(spark, message_feed(data_dir), scratch_dir(spark, "yearly_totals"))
+
+
+def stream_load_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return orders.load_available_orders(spark, message_feed(data_dir), scratch_dir(spark, "order_stream"))
+
+
+# ------------------------------------------------------- reference SQL
+
+
+_EXPORT_LINES_SQL = r"""
+WITH s AS (SELECT path, string_split(regexp_replace(decode(content), '^' || chr(65279), ''), chr(10)) AS parts
+           FROM export_files),
+l AS (SELECT path, parts, len(parts) AS n, unnest(range(1, len(parts) + 1)) AS i FROM s)
+SELECT path, CAST(i AS BIGINT) AS line_number,
+       regexp_replace(regexp_extract(path, '[^/]*$'), '\.csv$', '') AS topic, 'key' AS key,
+       CASE WHEN i < n THEN regexp_replace(parts[i], chr(13) || '$', '') ELSE parts[i] END AS value
+FROM l
+"""
+
+PUBLISH_EXPORT_FILES_SQL = f"""
+SELECT * FROM ({_EXPORT_LINES_SQL}) x WHERE line_number > 1 AND value <> ''
+"""
+
+PUBLISH_DELIVERY_COUNTS_SQL = f"""
+SELECT topic, count(*) AS messages FROM ({PUBLISH_EXPORT_FILES_SQL}) p GROUP BY topic
+"""
+
+LAND_TOPIC_STREAM_SQL = """
+SELECT topic, decode(key) AS key, decode(value) AS value
+FROM topic_messages WHERE topic IN ('bikes', 'bikeshops', 'orders')
+"""
+
+SCAN_LANDING_SNAPSHOT_SQL = """
+SELECT decode(key) AS key, decode(value) AS value, topic
+FROM topic_messages WHERE topic IN ('bikes', 'bikeshops', 'orders')
+"""
+
+EXPORTS_TO_QUANTITY_BY_YEAR_SQL = f"""
+WITH o AS ({parsed_orders_sql(
+    'SELECT NULL AS partition, NULL AS "offset", value AS v '
+    f"FROM ({PUBLISH_EXPORT_FILES_SQL}) e WHERE topic = 'orders'"
+)})
+SELECT order_year, CAST(sum(quantity) AS BIGINT) AS quantity FROM o
+WHERE order_ts IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+FEED_TO_DAILY_QUANTITY_SQL = f"""
+WITH order_lines AS ({LOAD_ORDER_LINES_SQL})
+SELECT * FROM ({_reports.DAILY_QUANTITY_SQL}) q ORDER BY order_date
+"""
+
+FEED_TO_PRICE_BY_YEAR_SQL = f"""
+WITH order_lines AS ({LOAD_ORDER_LINES_SQL}), bike_catalog AS ({LOAD_PRODUCTS_SQL})
+SELECT * FROM ({_reports.PRICE_BY_YEAR_SQL}) q ORDER BY order_year
+"""
+
+FEED_TO_TOP_PRODUCTS_SQL = f"""
+WITH order_lines AS ({LOAD_ORDER_LINES_SQL}), bike_catalog AS ({LOAD_PRODUCTS_SQL})
+SELECT * FROM ({_reports.TOP_PRODUCTS_SQL}) q ORDER BY quantity DESC, product_id ASC, model ASC NULLS FIRST
+"""
+
+STREAM_TOPIC_COUNTS_SQL = """
+SELECT topic, count(*) AS messages FROM topic_messages
+WHERE topic IN ('bikes', 'bikeshops', 'orders') GROUP BY topic
+"""
+
+STREAM_LOAD_ORDER_LINES_SQL = LOAD_ORDER_LINES_SQL
+
+STREAM_DAILY_QUANTITY_SQL = f"""
+SELECT order_date, CAST(sum(quantity) AS BIGINT) AS quantity FROM ({LOAD_ORDER_LINES_SQL}) o
+WHERE order_date IS NOT NULL GROUP BY 1
+"""
+
+STREAM_QUANTITY_BY_YEAR_SQL = f"""
+SELECT order_year, CAST(sum(quantity) AS BIGINT) AS quantity FROM ({LOAD_ORDER_LINES_SQL}) o
+WHERE order_year IS NOT NULL GROUP BY 1
+"""
