@@ -4,7 +4,8 @@ Keys are compared as exact strings: case, spaces and leading zeros matter,
 and '' is an ordinary key. A key matching k dimension rows gives k rows; an
 unmatched key keeps one row with null attributes.
 
-No broadcast hint is given. Spark broadcasts a side only when its measured
+Joins of detail rows with a dimension broadcast it only after
+``fits_broadcast`` has counted it; otherwise Spark broadcasts a side only when its measured
 or estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` (and,
 with adaptive execution, re-checks the actual size at run time); larger
 sides fall back to a shuffle join whose hot keys adaptive skew handling
@@ -18,6 +19,19 @@ from pyspark.sql import DataFrame
 
 from spokewise import schemas
 
+# Largest dimension, in rows, that reports broadcast to every task. A
+# narrow per-product table of this size is a few tens of megabytes.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``dim`` has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so its cost is bounded
+    whatever the table size.
+    """
+    return dim.limit(max_rows + 1).count() <= max_rows
+
 PRODUCT_ATTRIBUTES = ["model", "category1", "category2", "frame", "price"]
 SHOP_ATTRIBUTES = ["shop_name", "city", "state", "latitude", "longitude"]
 

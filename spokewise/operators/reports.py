@@ -18,7 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.operators.calendar import fill_gaps
-from spokewise.operators.joins import join_product_totals, join_shop_totals
+from spokewise.operators.joins import (
+    BROADCAST_MAX_ROWS,
+    fits_broadcast,
+    join_product_totals,
+    join_shop_totals,
+)
 from spokewise.operators.ranges import filter_date_range
 from spokewise.operators.ranking import top_k, top_k_per_group, top_k_ranked
 
@@ -54,20 +59,47 @@ def _year_product_totals(order_lines: DataFrame) -> DataFrame:
 def _catalog_price_sums(products: DataFrame) -> DataFrame:
     # Summing the prices of all catalog rows of an id is the same as joining
     # every row and summing afterwards; null prices add nothing.
-    return products.groupBy("product_id").agg(F.sum("price").alias("_price_sum"))
+    return products.groupBy("product_id").agg(
+        F.sum("price").alias("_price_sum"), F.count(F.lit(1)).alias("_rows")
+    )
+
+
+def _lines_with_product(order_lines: DataFrame, per_product: DataFrame, max_rows: int) -> DataFrame | None:
+    """Dated lines joined to a per-product table broadcast to every task.
+
+    Returns None when the table is too large to broadcast; callers then
+    reduce the lines to (year, product) totals before joining instead.
+    """
+    if not fits_broadcast(per_product, max_rows):
+        return None
+    lines = _dated(order_lines).select(_year(), "product_id", "quantity")
+    return lines.join(F.broadcast(per_product), "product_id", "left")
 
 
-def price_by_year(order_lines: DataFrame, products: DataFrame, weighted: bool = False) -> DataFrame:
+def price_by_year(
+    order_lines: DataFrame,
+    products: DataFrame,
+    weighted: bool = False,
+    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
     """Sum of catalog unit prices per year over the left join (A2).
 
     By default each joined row adds its unit price once, whatever the
     quantity, as the dashboard's chart does. ``weighted=True`` multiplies by
     quantity, which is revenue (see ``revenue_by_year``).
+
+    With a catalog small enough to broadcast, every task joins its lines to
+    the per-product price sums and reduces them to one row per year before
+    any shuffle. Otherwise lines are first reduced to (year, product) totals
+    and those are joined.
     """
-    joined = _year_product_totals(order_lines).join(
-        _catalog_price_sums(products), "product_id", "left"
-    )
-    weight = F.col("quantity") if weighted else F.col("lines")
+    sums = _catalog_price_sums(products)
+    joined = _lines_with_product(order_lines, sums, broadcast_max_rows)
+    if joined is None:
+        joined = _year_product_totals(order_lines).join(sums, "product_id", "left")
+        weight = F.col("quantity") if weighted else F.col("lines")
+    else:
+        weight = F.col("quantity") if weighted else F.lit(1)
     name, out_type = ("revenue", "decimal(38,2)") if weighted else ("price", "decimal(28,2)")
     return (
         joined.groupBy("order_year")
@@ -76,24 +108,36 @@ def price_by_year(order_lines: DataFrame, products: DataFrame, weighted: bool =
     )
 
 
-def revenue_by_year(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+def revenue_by_year(order_lines: DataFrame, products: DataFrame, **kwargs) -> DataFrame:
     """Catalog price times quantity per year over the left join."""
-    return price_by_year(order_lines, products, weighted=True)
+    return price_by_year(order_lines, products, weighted=True, **kwargs)
 
 
-def quantity_by_year_category(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+def _year_category_rows(order_lines: DataFrame, products: DataFrame, max_rows: int) -> DataFrame:
+    """(order_year, category1, price, quantity) per joined row or per total.
+
+    Catalog rows are not merged: a product with k rows contributes k times.
+    """
+    attributes = products.select("product_id", "category1", "price")
+    joined = _lines_with_product(order_lines, attributes, max_rows)
+    if joined is None:
+        joined = join_product_totals(_year_product_totals(order_lines), products, ["category1", "price"])
+    return joined
+
+
+def quantity_by_year_category(
+    order_lines: DataFrame, products: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Units per (year, category1); unmatched lines under a null category."""
-    joined = join_product_totals(
-        _year_product_totals(order_lines), products, ["category1"]
-    )
+    joined = _year_category_rows(order_lines, products, broadcast_max_rows)
     return joined.groupBy("order_year", "category1").agg(F.sum("quantity").alias("quantity"))
 
 
-def revenue_by_year_category(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+def revenue_by_year_category(
+    order_lines: DataFrame, products: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Revenue per (year, category1); 0 where every price is null."""
-    joined = join_product_totals(
-        _year_product_totals(order_lines), products, ["category1", "price"]
-    )
+    joined = _year_category_rows(order_lines, products, broadcast_max_rows)
     return joined.groupBy("order_year", "category1").agg(
         F.coalesce(F.sum(F.col("quantity") * F.col("price")), F.lit(0))
         .cast("decimal(38,2)")
