@@ -16,6 +16,7 @@ reduced to one row per key.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokewise import schemas
 
@@ -36,10 +37,18 @@ PRODUCT_ATTRIBUTES = ["model", "category1", "category2", "frame", "price"]
 SHOP_ATTRIBUTES = ["shop_name", "city", "state", "latitude", "longitude"]
 
 
-def join_orders_products(order_lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Every order line with its product attributes (J1)."""
+def join_orders_products(
+    order_lines: DataFrame, products: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """Every order line with its product attributes (J1).
+
+    The catalog is broadcast when it passes ``fits_broadcast``, so the order
+    lines are never shuffled; a larger catalog gets a shuffle join.
+    """
     order_cols = [f.name for f in schemas.ORDER_LINES.fields]
     extra = [c for c in order_lines.columns if c not in order_cols]
+    if fits_broadcast(products, broadcast_max_rows):
+        products = F.broadcast(products)
     joined = order_lines.join(products, "product_id", "left")
     return joined.select(*order_cols, *extra, *PRODUCT_ATTRIBUTES)
 

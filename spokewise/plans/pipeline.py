@@ -8,6 +8,7 @@ lazily evaluated DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokewise import schemas
 from spokewise.operators import parse, reports
@@ -42,6 +43,17 @@ def publish_export_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.read_published(spark, log, publish_id)
 
 
+def publish_export_folder(spark: SparkSession, folder: str, log_path: str) -> DataFrame:
+    """Publish the export files of a folder (read as splittable text) to a
+    topic log; returns the delivery counts per topic of this run."""
+    lines = exports.read_export_lines(spark, folder)
+    messages = lines.select(
+        "path", "line_number", "topic", F.lit("key").alias("key"), F.col("line").alias("value")
+    )
+    publish_id = publish.publish_to_log(messages, log_path)
+    return publish.delivery_counts(spark, log_path, publish_id)
+
+
 def publish_delivery_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages delivered per topic by publishing the export files."""
     log = scratch_dir(spark, "topic_log")

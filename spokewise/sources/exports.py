@@ -15,7 +15,7 @@ many files, which is what spreads the work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _BOM = "\ufeff"
@@ -68,3 +68,51 @@ def export_messages(files: DataFrame, key: str = "key") -> DataFrame:
     return export_lines(files).select(
         "path", "line_number", "topic", F.lit(key).alias("key"), F.col("line").alias("value")
     )
+
+
+def read_export_lines(
+    spark: SparkSession, folder: str, pattern: str = "*.csv", broadcast_max_rows: int = 1_000_000
+) -> DataFrame:
+    """Data lines of the export files in a folder, read as splittable text.
+
+    Unlike ``export_lines`` over a binary listing, a large export is read by
+    many tasks, one per file block. Line numbers come from counting lines
+    per block: a block's first line number is the number of lines in the
+    earlier blocks of its file, and within a block lines keep their read
+    order. The per-block counts (one row per block) are broadcast when they
+    pass the size check. A CR before the line end is removed on every line.
+    """
+    from spokewise.operators.joins import fits_broadcast
+
+    raw = (
+        spark.read.option("lineSep", "\n")
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .text(folder)
+        .select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_id"),
+            F.col("value").alias("_raw"),
+        )
+    )
+    blocks = raw.groupBy("path", "_block").agg(
+        F.count(F.lit(1)).alias("_lines"), F.min("_id").alias("_first_id")
+    )
+    earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        "path", "_block", "_first_id", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset")
+    )
+    if fits_broadcast(offsets, broadcast_max_rows):
+        offsets = F.broadcast(offsets)
+    numbered = raw.join(offsets, ["path", "_block"])
+    line_number = F.col("_offset") + F.col("_id") - F.col("_first_id") + 1
+    return (
+        numbered.select(
+            "path",
+            line_number.cast("bigint").alias("line_number"),
+            topic_of(F.col("path")).alias("topic"),
+            F.regexp_replace("_raw", "\r$", "").alias("line"),
+        )
+        .where((F.col("line_number") > 1) & (F.col("line") != ""))
+    )
