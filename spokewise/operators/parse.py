@@ -64,9 +64,22 @@ def _with_fields(messages: DataFrame) -> DataFrame:
     )
 
 
-def _apply_policy(checked: DataFrame, entity: str, on_error: str) -> DataFrame:
+def keep_rows(df: DataFrame, columns: list[str], keep: Column) -> DataFrame:
+    """``columns`` of the rows where ``keep`` is true.
+
+    The rows go through a generator of zero or one element rather than a
+    ``Filter``. A filter over parsed columns would be pushed below the
+    projection that parses them, and the optimizer would then copy the whole
+    parsing expression into the condition, evaluating it once per reference.
+    Through the generator, every payload is split and parsed exactly once.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    return df.select(F.inline(F.filter(F.array(row), lambda _: keep)))
+
+
+def _apply_policy(checked: DataFrame, entity: str, columns: list[str], on_error: str) -> DataFrame:
     if on_error == "drop":
-        return checked.where(F.col(_REASON).isNull())
+        return keep_rows(checked, columns, F.col(_REASON).isNull())
     if on_error != "fail":
         raise ValueError(f"on_error must be 'fail' or 'drop', not {on_error!r}")
     failure = F.raise_error(
@@ -77,7 +90,8 @@ def _apply_policy(checked: DataFrame, entity: str, on_error: str) -> DataFrame:
             F.col("_text"),
         )
     )
-    return checked.where(F.when(F.col(_REASON).isNull(), F.lit(True)).otherwise(failure))
+    keep = F.when(F.col(_REASON).isNull(), F.lit(True)).otherwise(failure)
+    return keep_rows(checked, columns, keep)
 
 
 def _order_columns(fields: Column) -> dict[str, Column]:
@@ -150,27 +164,26 @@ def with_date_parts(order_lines: DataFrame) -> DataFrame:
 
 def parse_orders(messages: DataFrame, on_error: str = "fail") -> DataFrame:
     """Order-lines table with date parts from orders payloads."""
-    kept = _apply_policy(check_orders(messages), "orders", on_error)
-    typed = kept.select(*[F.col(f.name) for f in schemas.ORDER_LINES.fields])
+    columns = [f.name for f in schemas.ORDER_LINES.fields]
+    typed = _apply_policy(check_orders(messages), "orders", columns, on_error)
     return with_date_parts(typed)
 
 
 def parse_products(messages: DataFrame, on_error: str = "fail") -> DataFrame:
     """Product table from bikes payloads; text fields are kept verbatim."""
-    kept = _apply_policy(check_products(messages), "bikes", on_error)
-    return kept.select(*[F.col(f.name) for f in schemas.PRODUCTS.fields])
+    columns = [f.name for f in schemas.PRODUCTS.fields]
+    return _apply_policy(check_products(messages), "bikes", columns, on_error)
 
 
 def parse_shops(messages: DataFrame, on_error: str = "fail") -> DataFrame:
     """Shop table with numeric coordinates from bikeshops payloads."""
-    kept = _apply_policy(check_shops(messages), "bikeshops", on_error)
-    return kept.select(*[F.col(f.name) for f in schemas.SHOPS.fields])
+    columns = [f.name for f in schemas.SHOPS.fields]
+    return _apply_policy(check_shops(messages), "bikeshops", columns, on_error)
 
 
 def _rejects(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col(_REASON).isNotNull()).select(
-        "partition", "offset", F.col("_text").alias("value"), _REASON
-    )
+    labelled = checked.withColumn("value", F.col("_text"))
+    return keep_rows(labelled, ["partition", "offset", "value", _REASON], F.col(_REASON).isNotNull())
 
 
 def order_rejects(messages: DataFrame) -> DataFrame:
