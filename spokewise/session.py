@@ -52,11 +52,12 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. A local session without
-    it gets a new temporary folder, which is also registered as the RDD
-    checkpoint folder so ``DataFrame.checkpoint`` works. A cluster session
-    without it is an error: a machine-local folder would not survive the loss
-    of the executor that wrote it.
+    Reads ``spark.checkpoint.dir`` from the session, or else the checkpoint
+    folder set on the SparkContext. A local session with neither gets a new
+    temporary folder, registered as the SparkContext's checkpoint folder so
+    ``DataFrame.checkpoint`` works too. A cluster session with neither is an
+    error: a machine-local folder would not survive the loss of the executor
+    that wrote it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -71,7 +72,6 @@ def shared_root(spark: SparkSession) -> str:
             "set spark.checkpoint.dir to a folder shared by all executors"
         )
     root = tempfile.mkdtemp(prefix="spokewise-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 

@@ -17,9 +17,7 @@ def data_dir(name: str) -> str:
 def spark():
     conf = {"spark.sql.shuffle.partitions": "8"}
     session = build_session("spokewise-tests", master="local[4]", conf=conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="spokewise-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="spokewise-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
