@@ -28,12 +28,24 @@ class Feed:
     ``format`` is ``"kafka"`` or a file format (default Parquet); ``path``
     is the folder (or glob) of message files; ``options`` go to the reader
     (for Kafka, ``kafka.bootstrap.servers`` and friends).
+
+    ``batch_limit`` bounds one micro-batch of a stream: at most that many
+    files, or that many Kafka offsets. A backlog is then worked off in
+    several batches of bounded size (``availableNow`` runs honour the limit
+    too) instead of one batch holding everything.
     """
 
     path: str | None = None
     format: str = "parquet"
     schema: StructType = schemas.BROKER_MESSAGE
     options: dict = field(default_factory=dict)
+    batch_limit: int | None = None
+
+    def _stream_limit(self) -> dict:
+        if self.batch_limit is None:
+            return {}
+        key = "maxOffsetsPerTrigger" if self.is_kafka else "maxFilesPerTrigger"
+        return {key: str(self.batch_limit)}
 
     @property
     def is_kafka(self) -> bool:
@@ -44,11 +56,17 @@ class Feed:
             return (
                 spark.readStream.format("kafka")
                 .option("startingOffsets", "earliest")
+                .options(**self._stream_limit())
                 .options(**self.options)
                 .option("subscribe", ",".join(topics))
                 .load()
             )
-        reader = spark.readStream.schema(self.schema).format(self.format).options(**self.options)
+        reader = (
+            spark.readStream.schema(self.schema)
+            .format(self.format)
+            .options(**self._stream_limit())
+            .options(**self.options)
+        )
         return reader.load(self.path).where(F.col("topic").isin(list(topics)))
 
     def read_batch(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:

@@ -38,7 +38,9 @@ def test_landing_restart_lands_each_message_once(spark):
     feed = Feed(path=feed_path)
     landing.land_available(spark, feed, root)
 
-    spark.createDataFrame(second, schemas.BROKER_MESSAGE).write.mode("append").parquet(feed_path)
+    spark.createDataFrame(second, schemas.BROKER_MESSAGE).repartition(4).write.mode("append").parquet(feed_path)
+    # One file per micro-batch, so the stop can fall between batches.
+    feed = Feed(path=feed_path, batch_limit=1)
     running = landing.start_landing(spark, feed, root, processing_time="0 seconds")
     time.sleep(0.5)
     for q in running:
