@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise import schemas
+from spokewise.operators.parse import check_orders, keep_rows
 
 
 def duplicate_rows(df: DataFrame, columns: list[str], copies: str = "copies") -> DataFrame:
@@ -91,3 +92,31 @@ def republished_payloads(messages: DataFrame, topic: str = schemas.ORDERS_TOPIC)
         .where(F.col("copies") >= 2)
         .select(F.col("value").cast("string").alias("value"), "copies", "first_ts", "last_ts")
     )
+
+
+def late_arrivals(messages: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per month of publication: valid dated orders messages and late ones.
+
+    A message is late when it was published more than ``late_days`` days
+    after its order date. Publication dates are UTC calendar dates of the
+    message timestamp, whatever the session time zone.
+    """
+    checked = check_orders(messages.where(F.col("topic") == schemas.ORDERS_TOPIC))
+    valid = keep_rows(
+        checked,
+        ["order_ts", "quantity", "timestamp"],
+        F.col("reason").isNull() & F.col("order_ts").isNotNull(),
+    )
+    published = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))
+    lag = F.datediff(published, F.to_date("order_ts"))
+    late = lag > late_days
+    return (
+        valid.select(F.trunc(published, "month").alias("publish_month"), lag.alias("_lag"), late.alias("_late"), "quantity")
+        .groupBy("publish_month")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.count(F.when(F.col("_late"), 1)).alias("late_messages"),
+            F.coalesce(F.sum(F.when(F.col("_late"), F.col("quantity"))), F.lit(0)).alias("late_quantity"),
+            F.max("_lag").alias("max_lag_days"),
+        )
+    )

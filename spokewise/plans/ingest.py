@@ -79,7 +79,7 @@ def topic_payloads_sql(topic: str) -> str:
 
 def order_checks_sql(source: str) -> str:
     return f"""
-WITH m AS (SELECT partition, "offset", v, string_split(v, ';') AS f FROM ({source}) src),
+WITH m AS (SELECT *, string_split(v, ';') AS f FROM ({source}) src),
 p AS (
   SELECT *, f[4] AS d,
     CASE WHEN regexp_full_match(trim(f[2]), '[+-]?[0-9]+') THEN TRY_CAST(trim(f[2]) AS BIGINT) END AS order_id,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.operators import quality
+from spokewise.plans.ingest import parsed_orders_sql
 from spokewise.sources import tables
 
 
@@ -54,3 +55,24 @@ SELECT lower(regexp_replace(category1, '^\s+|\s+$', '', 'g')) AS category_key,
        count(DISTINCT category1) AS spellings, count(*) AS products
 FROM bike_catalog GROUP BY 1
 """
+
+
+def late_order_arrivals_job(spark: SparkSession, data_dir: str, late_days: int = 30) -> DataFrame:
+    """Late-arriving order messages per month of publication."""
+    return quality.late_arrivals(tables.topic_messages(spark, data_dir), late_days)
+
+
+LATE_ORDER_ARRIVALS_SQL = f"""
+WITH o AS ({parsed_orders_sql(
+    'SELECT partition, "offset", decode(value) AS v, timestamp AS published_at '
+    "FROM topic_messages WHERE topic = 'orders'"
+).replace("SELECT f[1] AS row_index", "SELECT published_at, f[1] AS row_index")}),
+d AS (SELECT CAST(published_at AS DATE) AS published, CAST(order_ts AS DATE) AS ordered, quantity
+      FROM o WHERE order_ts IS NOT NULL)
+SELECT CAST(date_trunc('month', published) AS DATE) AS publish_month,
+       count(*) AS messages,
+       count(*) FILTER (WHERE published - ordered > 30) AS late_messages,
+       CAST(coalesce(sum(quantity) FILTER (WHERE published - ordered > 30), 0) AS BIGINT) AS late_quantity,
+       CAST(max(published - ordered) AS INTEGER) AS max_lag_days
+FROM d GROUP BY 1
+"""
