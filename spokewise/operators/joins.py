@@ -40,7 +40,7 @@ SHOP_ATTRIBUTES = ["shop_name", "city", "state", "latitude", "longitude"]
 def join_orders_products(
     order_lines: DataFrame, products: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS
 ) -> DataFrame:
-    """Every order line with its product attributes (J1).
+    """Every order line with its product attributes.
 
     The catalog is broadcast when it passes ``fits_broadcast``, so the order
     lines are never shuffled; a larger catalog gets a shuffle join.

@@ -26,7 +26,7 @@ LISTING_COLUMNS = [
 
 
 def order_listing(order_lines: DataFrame) -> DataFrame:
-    """Every order line with date parts, hiding order time and line number (P8)."""
+    """Every order line with date parts, hiding order time and line number."""
     order_date, order_year = date_parts(F.col("order_ts"))
     return order_lines.select(
         "row_index",
@@ -52,7 +52,7 @@ def listing_order():
 
 
 def order_page(order_lines: DataFrame, page: int = 0, size: int = 10) -> DataFrame:
-    """One page (counted from 0) with 1-based ``position`` over the listing (T4).
+    """One page (counted from 0) with 1-based ``position`` over the listing.
 
     Planned as a top-k with offset: every task keeps ``(page + 1) * size``
     rows. For a full export use ``order_page_walk``.

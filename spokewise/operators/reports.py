@@ -39,7 +39,7 @@ def _dated(order_lines: DataFrame) -> DataFrame:
 
 
 def quantity_by_year(order_lines: DataFrame) -> DataFrame:
-    """Units per calendar year; lines without a date form no group (A1)."""
+    """Units per calendar year; lines without a date form no group."""
     return (
         _dated(order_lines)
         .groupBy(_year())
@@ -82,7 +82,7 @@ def price_by_year(
     weighted: bool = False,
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Sum of catalog unit prices per year over the left join (A2).
+    """Sum of catalog unit prices per year over the left join.
 
     By default each joined row adds its unit price once, whatever the
     quantity, as the dashboard's chart does. ``weighted=True`` multiplies by
@@ -152,19 +152,19 @@ def quantity_by_key(order_lines: DataFrame, key: str, alias: str | None = None)
 
 
 def quantity_by_customer(order_lines: DataFrame, start=None, end=None) -> DataFrame:
-    """Units per customer id in the range (A4)."""
+    """Units per customer id in the range."""
     return quantity_by_key(filter_date_range(order_lines, start, end), "customer_id")
 
 
 def quantity_by_product(order_lines: DataFrame, start=None, end=None) -> DataFrame:
-    """Units per product id in the range, known to the catalog or not (A5)."""
+    """Units per product id in the range, known to the catalog or not."""
     return quantity_by_key(filter_date_range(order_lines, start, end), "product_id")
 
 
 def quantity_by_shop(
     order_lines: DataFrame, start=None, end=None, shop_key: str = DASHBOARD_SHOP_KEY
 ) -> DataFrame:
-    """Units per shop key in the range (A6).
+    """Units per shop key in the range.
 
     The dashboard reads the order line number as the shop id; pass
     ``shop_key="customer_id"`` to read the customer id instead.
@@ -173,7 +173,7 @@ def quantity_by_shop(
 
 
 def daily_quantity(order_lines: DataFrame, start=None, end=None) -> DataFrame:
-    """Units per day in the range, empty days filled with 0 (A3)."""
+    """Units per day in the range, empty days filled with 0."""
     daily = quantity_by_key(
         filter_date_range(order_lines, start, end).withColumn("order_date", F.to_date("order_ts")),
         "order_date",
@@ -200,7 +200,7 @@ def category_quantity(order_lines: DataFrame, products: DataFrame, start=None, e
 
 
 def product_totals_with_attributes(order_lines: DataFrame, products: DataFrame, start=None, end=None) -> DataFrame:
-    """Units per product in the range with its catalog attributes (J2)."""
+    """Units per product in the range with its catalog attributes."""
     return join_product_totals(quantity_by_product(order_lines, start, end), products).select(
         "product_id", "quantity", "model", "category1", "category2", "frame", "price"
     )
@@ -215,7 +215,7 @@ def _product_order():
 
 
 def top_products(order_lines: DataFrame, products: DataFrame, start=None, end=None, n: int = 10) -> DataFrame:
-    """The ``n`` best-selling products of the range, labelled by model (T2)."""
+    """The ``n`` best-selling products of the range, labelled by model."""
     joined = join_product_totals(quantity_by_product(order_lines, start, end), products, ["model"])
     return top_k(joined, n, _product_order()).select("product_id", "model", "quantity")
 
@@ -233,7 +233,7 @@ def top_products_per_category(
 
 
 def top_customers(order_lines: DataFrame, start=None, end=None, n: int = 10) -> DataFrame:
-    """The ``n`` customers with the most units; ids tie-break as strings (T1)."""
+    """The ``n`` customers with the most units; ids tie-break as strings."""
     totals = quantity_by_customer(order_lines, start, end)
     ranked = top_k_ranked(totals, n, [F.col("quantity").desc(), F.col("customer_id").asc()])
     return ranked.select(F.col("rank").cast("int"), "customer_id", "quantity")
@@ -242,7 +242,7 @@ def top_customers(order_lines: DataFrame, start=None, end=None, n: int = 10) ->
 def shop_totals_with_location(
     order_lines: DataFrame, shops: DataFrame, start=None, end=None, shop_key: str = DASHBOARD_SHOP_KEY
 ) -> DataFrame:
-    """Units per shop key in the range with shop name and location (J3)."""
+    """Units per shop key in the range with shop name and location."""
     return join_shop_totals(quantity_by_shop(order_lines, start, end, shop_key), shops).select(
         "shop_id", "quantity", "shop_name", "city", "state", "latitude", "longitude"
     )
@@ -251,7 +251,7 @@ def shop_totals_with_location(
 def top_shops(
     order_lines: DataFrame, shops: DataFrame, start=None, end=None, shop_key: str = DASHBOARD_SHOP_KEY, n: int = 10
 ) -> DataFrame:
-    """The ``n`` shop keys with the most units, labelled by shop name (T3)."""
+    """The ``n`` shop keys with the most units, labelled by shop name."""
     joined = join_shop_totals(quantity_by_shop(order_lines, start, end, shop_key), shops, ["shop_name"])
     order = [F.col("quantity").desc(), F.col("shop_id").asc(), F.col("shop_name").asc_nulls_first()]
     return top_k(joined, n, order).select("shop_id", "shop_name", "quantity")
@@ -265,7 +265,7 @@ def shop_density_points(
     shop_key: str = DASHBOARD_SHOP_KEY,
     weighted: bool = False,
 ) -> DataFrame:
-    """Heat-map points, one per joined shop row (P9).
+    """Heat-map points, one per joined shop row.
 
     The weight is 1, as the dashboard draws it, or the key's units with
     ``weighted=True``. Unmatched keys keep null coordinates.
