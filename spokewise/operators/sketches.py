@@ -14,8 +14,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,17 +51,28 @@ def approx_quantity_quantiles(order_lines: DataFrame, fractions=(0.5, 0.9, 0.99)
     )
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    counters = pd.Series(dtype="int64")
-    for batch in batches:
-        # Merging an exact batch summary and cutting back to k counters keeps
-        # the Misra-Gries error bound (summaries are mergeable).
-        exact = batch.groupby("customer_id", sort=False, dropna=False)["quantity"].sum()
-        counters = counters.add(exact, fill_value=0).astype("int64")
-        if len(counters) > k:
-            cut = counters.nlargest(k + 1).iloc[-1]
-            counters = counters[counters > cut] - cut
-    yield pd.DataFrame({"customer_id": counters.index.astype(object), "est": counters.values})
+def misra_gries_summarizer(k: int):
+    """A ``mapInPandas`` function that summarises (customer_id, quantity)
+    batches into at most ``k`` counters per task.
+
+    The function is built here rather than defined at module level so that
+    it is shipped to the Python workers by value: executors need pandas, but
+    not this package.
+    """
+
+    def summarize(batches):
+        counters = pd.Series(dtype="int64")
+        for batch in batches:
+            # Merging an exact batch summary and cutting back to k counters
+            # keeps the Misra-Gries error bound (summaries are mergeable).
+            exact = batch.groupby("customer_id", sort=False, dropna=False)["quantity"].sum()
+            counters = counters.add(exact, fill_value=0).astype("int64")
+            if len(counters) > k:
+                cut = counters.nlargest(k + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        yield pd.DataFrame({"customer_id": counters.index.astype(object), "est": counters.values})
+
+    return summarize
 
 
 def heavy_customers(order_lines: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
@@ -75,9 +84,7 @@ def heavy_customers(order_lines: DataFrame, share: float = 0.01, k: int = 2000)
     ``T / (k + 1)``.
     """
     positive = order_lines.where(F.col("quantity") > 0).select("customer_id", "quantity")
-    summaries = positive.mapInPandas(
-        lambda it: _misra_gries(it, k), schema="customer_id string, est bigint"
-    )
+    summaries = positive.mapInPandas(misra_gries_summarizer(k), schema="customer_id string, est bigint")
     estimates = summaries.groupBy("customer_id").agg(F.sum("est").alias("est_quantity"))
     total = positive.agg(F.sum("quantity")).scalar()
     threshold = (share - 1.0 / (k + 1)) * total
