@@ -4,6 +4,11 @@ Both bounds are inclusive timestamps: a date-only end means midnight, so a
 line at 10:00 on the end day is outside. An omitted bound is open, but a
 line with no order time is outside every range. Literal bounds reach the
 Parquet scan as pushed filters.
+
+Typed order-line tables written by the load jobs are partitioned by
+``order_year``. When that column is present, the range also bounds it (a
+predicate implied by the one on ``order_ts``), so whole year folders are
+skipped without being listed or opened.
 """
 
 from __future__ import annotations
@@ -17,10 +22,15 @@ from spokewise.functions.dates import timestamp_ntz
 def filter_date_range(order_lines: DataFrame, start=None, end=None, ts: str = "order_ts") -> DataFrame:
     """Order lines with ``start <= order_ts <= end``; all columns unchanged."""
     cond = F.col(ts).isNotNull()
+    with_year = ts == "order_ts" and "order_year" in order_lines.columns
     if start is not None:
         cond = cond & (F.col(ts) >= timestamp_ntz(start))
+        if with_year:
+            cond = cond & (F.col("order_year") >= F.year(timestamp_ntz(start)))
     if end is not None:
         cond = cond & (F.col(ts) <= timestamp_ntz(end))
+        if with_year:
+            cond = cond & (F.col("order_year") <= F.year(timestamp_ntz(end)))
     return order_lines.where(cond)
 
 

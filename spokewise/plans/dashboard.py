@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spokewise import schemas
 from spokewise.operators import paging, parse, reports
-from spokewise.plans.ingest import write_typed_table
+from spokewise.plans.ingest import ORDER_LINES_PARTITIONING, write_typed_table
 from spokewise.session import scratch_dir
 from spokewise.sources import tables
 from spokewise.sources.feed import Feed
@@ -47,7 +47,7 @@ def load_landed_entities(spark: SparkSession, landing_root: str, tables_root: st
     products = parse.parse_products(scan_landing_folder(spark, landing_root, schemas.PRODUCTS_TOPIC), on_error)
     shops = parse.parse_shops(scan_landing_folder(spark, landing_root, schemas.SHOPS_TOPIC), on_error)
     return (
-        write_typed_table(orders, f"{tables_root}/order_lines"),
+        write_typed_table(orders, f"{tables_root}/order_lines", ORDER_LINES_PARTITIONING),
         write_typed_table(products, f"{tables_root}/products"),
         write_typed_table(shops, f"{tables_root}/shops"),
     )

@@ -15,16 +15,24 @@ def _topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     return parse.route_by_topic(tables.topic_messages(spark, data_dir), topic)
 
 
-def write_typed_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a typed table as Parquet to a new folder and read it back."""
-    df.write.mode("errorifexists").parquet(path)
+def write_typed_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write a typed table as Parquet to a new folder and read it back.
+
+    Partition columns must be the last columns of ``df`` so that the table
+    reads back with the same column order.
+    """
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Order lines are stored by year: ranged reports then skip whole years.
+ORDER_LINES_PARTITIONING = ("order_year",)
+
+
 def load_order_lines_job(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:
     """Typed order-lines table (with date parts) from the orders topic."""
     typed = parse.parse_orders(_topic(spark, data_dir, schemas.ORDERS_TOPIC), on_error)
-    return write_typed_table(typed, scratch_dir(spark, "order_lines"))
+    return write_typed_table(typed, scratch_dir(spark, "order_lines"), ORDER_LINES_PARTITIONING)
 
 
 def load_products_job(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:

@@ -15,6 +15,7 @@ from spokewise.operators import parse, reports
 from spokewise.plans import reports as _reports
 from spokewise.plans.ingest import (
     LOAD_ORDER_LINES_SQL,
+    ORDER_LINES_PARTITIONING,
     LOAD_PRODUCTS_SQL,
     parsed_orders_sql,
     write_typed_table,
@@ -88,7 +89,9 @@ def exports_to_quantity_by_year_job(spark: SparkSession, data_dir: str) -> DataF
     publish.publish_to_log(messages, f"{work}/topic_log")
     landing.land_available(spark, publish.log_feed(f"{work}/topic_log"), f"{work}/landing")
     landed_orders = scan_landing_folder(spark, f"{work}/landing", schemas.ORDERS_TOPIC)
-    typed = write_typed_table(parse.parse_orders(landed_orders, on_error="drop"), f"{work}/order_lines")
+    typed = write_typed_table(
+        parse.parse_orders(landed_orders, on_error="drop"), f"{work}/order_lines", ORDER_LINES_PARTITIONING
+    )
     return reports.quantity_by_year(typed)
 
 

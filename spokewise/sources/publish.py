@@ -2,8 +2,9 @@
 
 Messages carry ``key``, ``value`` and ``topic``; the ``topic`` column routes
 each one. The target is a Kafka broker (``format="kafka"``) or a topic log:
-an append-only Parquet folder with the broker columns, readable as a
-``Feed``. Each publish run gets an id, so delivery counts cover exactly that
+an append-only Parquet folder with the broker columns, partitioned by topic
+so that a reader of one topic lists and opens only that topic's files, and
+readable as a ``Feed``. Each publish run gets an id, so delivery counts cover exactly that
 run. A failed write raises and fails the job.
 """
 
@@ -40,7 +41,7 @@ def publish_to_log(messages: DataFrame, log_path: str) -> str:
         F.current_timestamp().alias("timestamp"),
         F.lit(publish_id).alias("publish_id"),
         *origin,
-    ).write.mode("append").parquet(log_path)
+    ).write.mode("append").partitionBy("topic").parquet(log_path)
     return publish_id
 
 

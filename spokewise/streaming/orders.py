@@ -1,7 +1,7 @@
 """Load the orders stream into an append-only typed table.
 
 Each message is parsed and validated as it arrives and valid order lines
-are appended to a Parquet table. The file sink and the checkpoint commit
+are appended to a Parquet table partitioned by order year. The file sink and the checkpoint commit
 each micro-batch together, so a stop and restart neither loses nor repeats
 a row; a payload published twice still gives two rows.
 """
@@ -28,6 +28,7 @@ def start_order_loading(
     lines = parse_orders(feed.read_stream(spark, [schemas.ORDERS_TOPIC]), on_error)
     writer = (
         lines.writeStream.format("parquet")
+        .partitionBy("order_year")
         .outputMode("append")
         .option("path", table_path)
         .option("checkpointLocation", checkpoint)

@@ -44,3 +44,33 @@ def test_yearly_price_broadcasts_the_checked_catalog(spark, capsys):
 def test_reports_run_without_python(spark, capsys, job):
     plan = _plan(job(spark, data_dir("sf0.001")), capsys)
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_year_partitioned_order_lines_skip_years(spark, capsys, tmp_path):
+    from spokewise.operators.ranges import filter_date_range
+    from spokewise.plans.ingest import ORDER_LINES_PARTITIONING, write_typed_table
+    from spokewise.operators.parse import with_date_parts
+    from spokewise.sources import tables
+
+    lines = with_date_parts(tables.order_lines(spark, data_dir("sf0.001")))
+    stored = write_typed_table(lines, str(tmp_path / "order_lines"), ORDER_LINES_PARTITIONING)
+    plan = _plan(filter_date_range(stored, "2021-01-01", "2022-06-30"), capsys)
+    assert "PartitionFilters: [isnotnull(order_year" in plan and "(order_year" in plan
+    assert filter_date_range(stored, "2021-01-01", "2022-06-30").count() == filter_date_range(
+        lines, "2021-01-01", "2022-06-30"
+    ).count()
+
+
+def test_topic_log_reader_opens_one_topic(spark, capsys, tmp_path):
+    from spokewise.sources import publish
+
+    # Messages made up for the test.
+    messages = spark.createDataFrame(
+        [("key", "1;a", "bikes"), ("key", "2;b", "orders")], "key string, value string, topic string"
+    )
+    log = str(tmp_path / "log")
+    publish.publish_to_log(messages, log)
+    batch = publish.log_feed(log).read_batch(spark, ["bikes"])
+    plan = _plan(batch, capsys)
+    assert "PartitionFilters: [isnotnull(topic" in plan
+    assert [r.value for r in batch.select(batch.value.cast("string").alias("value")).collect()] == ["1;a"]
