@@ -5,10 +5,10 @@
 * Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``);
   reported values are values of the data, with rank error at most
   ``1 / accuracy`` of the row count.
-* Heavy customers use Misra-Gries summaries: every task keeps at most ``k``
-  counters while it reads its lines and sends only those to the final
-  aggregate, so neither memory nor shuffle grows with the number of
-  customers. Each estimate is low by at most ``T / (k + 1)``, where ``T`` is
+* Heavy customers and products use Misra-Gries summaries: every task keeps
+  at most ``k`` counters while it reads its lines and sends only those to
+  the final aggregate, so neither memory nor shuffle grows with the number
+  of distinct keys. Each estimate is low by at most ``T / (k + 1)``, where ``T`` is
   the total weight.
 """
 
@@ -51,9 +51,9 @@ def approx_quantity_quantiles(order_lines: DataFrame, fractions=(0.5, 0.9, 0.99)
     )
 
 
-def misra_gries_summarizer(k: int):
-    """A ``mapInPandas`` function that summarises (customer_id, quantity)
-    batches into at most ``k`` counters per task.
+def misra_gries_summarizer(k: int, key: str = "customer_id"):
+    """A ``mapInPandas`` function that summarises (key, quantity) batches
+    into at most ``k`` counters per task.
 
     The function is built here rather than defined at module level so that
     it is shipped to the Python workers by value: executors need pandas, but
@@ -65,27 +65,37 @@ def misra_gries_summarizer(k: int):
         for batch in batches:
             # Merging an exact batch summary and cutting back to k counters
             # keeps the Misra-Gries error bound (summaries are mergeable).
-            exact = batch.groupby("customer_id", sort=False, dropna=False)["quantity"].sum()
+            exact = batch.groupby(key, sort=False, dropna=False)["quantity"].sum()
             counters = counters.add(exact, fill_value=0).astype("int64")
             if len(counters) > k:
                 cut = counters.nlargest(k + 1).iloc[-1]
                 counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"customer_id": counters.index.astype(object), "est": counters.values})
+        yield pd.DataFrame({key: counters.index.astype(object), "est": counters.values})
 
     return summarize
 
 
-def heavy_customers(order_lines: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
-    """Customers whose share of all positive units is at least ``share``.
+def heavy_hitters(order_lines: DataFrame, key: str, share: float = 0.01, k: int = 2000) -> DataFrame:
+    """Keys whose share of all positive units is at least ``share``.
 
-    Lines with quantity 0 or below are ignored. Every customer at or above
-    ``share`` is reported; a reported customer's true share is above
+    Lines with quantity 0 or below are ignored. Every key at or above
+    ``share`` is reported; a reported key's true share is above
     ``share - 1 / (k + 1)``, and ``est_quantity`` is low by at most
-    ``T / (k + 1)``.
+    ``T / (k + 1)`` where ``T`` is the total of positive units.
     """
-    positive = order_lines.where(F.col("quantity") > 0).select("customer_id", "quantity")
-    summaries = positive.mapInPandas(misra_gries_summarizer(k), schema="customer_id string, est bigint")
-    estimates = summaries.groupBy("customer_id").agg(F.sum("est").alias("est_quantity"))
+    positive = order_lines.where(F.col("quantity") > 0).select(key, "quantity")
+    summaries = positive.mapInPandas(misra_gries_summarizer(k, key), schema=f"{key} string, est bigint")
+    estimates = summaries.groupBy(key).agg(F.sum("est").alias("est_quantity"))
     total = positive.agg(F.sum("quantity")).scalar()
     threshold = (share - 1.0 / (k + 1)) * total
     return estimates.where(F.col("est_quantity") >= threshold)
+
+
+def heavy_customers(order_lines: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+    """Customers buying at least ``share`` of all positive units."""
+    return heavy_hitters(order_lines, "customer_id", share, k)
+
+
+def heavy_products(order_lines: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
+    """Product ids holding at least ``share`` of all positive units."""
+    return heavy_hitters(order_lines, "product_id", share, k)

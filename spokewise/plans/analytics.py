@@ -25,5 +25,9 @@ def approx_heavy_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_customers(tables.order_lines(spark, data_dir))
 
 
+def approx_heavy_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.heavy_products(tables.order_lines(spark, data_dir))
+
+
 def daily_quantity_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.daily_quantity_forecast(tables.order_lines(spark, data_dir))

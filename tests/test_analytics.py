@@ -74,11 +74,15 @@ def test_misra_gries_bounds_on_skewed_rows(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_heavy_customers_on_tables(spark, folder):
+@pytest.mark.parametrize(
+    "job, key",
+    [(analytics.approx_heavy_customers_job, "customer_id"), (analytics.approx_heavy_products_job, "product_id")],
+)
+def test_heavy_hitters_on_tables(spark, folder, job, key):
     path = data_dir(folder)
-    got = {r.customer_id: r.est_quantity for r in analytics.approx_heavy_customers_job(spark, path).collect()}
+    got = {r[key]: r.est_quantity for r in job(spark, path).collect()}
     _, exact = duck_rows(
-        "SELECT customer_id, sum(quantity) FROM order_lines WHERE quantity > 0 GROUP BY 1", path
+        f"SELECT {key}, sum(quantity) FROM order_lines WHERE quantity > 0 GROUP BY 1", path
     )
     total = sum(int(q) for _, q in exact)
     truth = {c: int(q) for c, q in exact}
