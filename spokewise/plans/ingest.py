@@ -3,7 +3,10 @@ invalid messages, and encode typed rows back into payloads."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spokewise import schemas
 from spokewise.operators import encode, parse, quality
@@ -57,6 +60,28 @@ def shop_payload_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse.shop_rejects(_topic(spark, data_dir, schemas.SHOPS_TOPIC))
 
 
+def payload_reject_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid messages per subscribed topic and reason, with one example.
+
+    One pass per topic over the message table; the rejects of each topic are
+    reduced to one row per reason before the union.
+    """
+    parts = []
+    for topic, rejects in [
+        (schemas.PRODUCTS_TOPIC, parse.product_rejects),
+        (schemas.SHOPS_TOPIC, parse.shop_rejects),
+        (schemas.ORDERS_TOPIC, parse.order_rejects),
+    ]:
+        found = rejects(_topic(spark, data_dir, topic))
+        parts.append(
+            found.groupBy("reason").agg(
+                F.count(F.lit(1)).alias("messages"),
+                F.min_by("value", F.struct("partition", "offset")).alias("first_value"),
+            ).select(F.lit(topic).alias("topic"), "reason", "messages", "first_value")
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def encode_order_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode.encode_orders(tables.order_lines(spark, data_dir))
 
@@ -198,3 +223,14 @@ REPUBLISHED_ORDER_PAYLOADS_SQL = """
 SELECT decode(value) AS value, count(*) AS copies, min(timestamp) AS first_ts, max(timestamp) AS last_ts
 FROM topic_messages WHERE topic = 'orders' GROUP BY value HAVING count(*) >= 2
 """
+
+PAYLOAD_REJECT_SUMMARY_SQL = " UNION ALL ".join(
+    f"""SELECT '{topic}' AS topic, reason, count(*) AS messages,
+       arg_min(value, struct_pack(p := partition, o := "offset")) AS first_value
+FROM ({sql}) r GROUP BY reason"""
+    for topic, sql in [
+        ("bikes", PRODUCT_PAYLOAD_REJECTS_SQL),
+        ("bikeshops", SHOP_PAYLOAD_REJECTS_SQL),
+        ("orders", ORDER_PAYLOAD_REJECTS_SQL),
+    ]
+)

@@ -16,6 +16,7 @@ CASES = {
     "encode_order_payloads": (ingest.encode_order_payloads_job, ingest.ENCODE_ORDER_PAYLOADS_SQL),
     "encode_catalog_payloads": (ingest.encode_catalog_payloads_job, ingest.ENCODE_CATALOG_PAYLOADS_SQL),
     "republished_order_payloads": (ingest.republished_order_payloads_job, ingest.REPUBLISHED_ORDER_PAYLOADS_SQL),
+    "payload_reject_summary": (ingest.payload_reject_summary_job, ingest.PAYLOAD_REJECT_SUMMARY_SQL),
     "duplicate_order_lines": (quality.duplicate_order_lines_job, quality.DUPLICATE_ORDER_LINES_SQL),
     "duplicate_catalog_ids": (quality.duplicate_catalog_ids_job, quality.DUPLICATE_CATALOG_IDS_SQL),
     "unmatched_product_ids": (quality.unmatched_product_ids_job, quality.UNMATCHED_PRODUCT_IDS_SQL),
