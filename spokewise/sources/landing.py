@@ -28,6 +28,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": '""',
+    # Rows end at LF only, so a carriage return inside a payload is text.
+    "lineSep": "\n",
 }
 
 CSV_READ_OPTIONS = {**{k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}, "mode": "FAILFAST"}
@@ -46,17 +48,32 @@ def checkpoint_folder(root: str, topic: str) -> str:
     return f"{root.rstrip('/')}/_checkpoints/{topic}"
 
 
-def scan_landing_folder(spark: SparkSession, root: str, topic: str) -> DataFrame:
-    """The committed rows of one topic folder as (key, value, topic)."""
-    rows = (
-        spark.read.schema(schemas.LANDING_ENVELOPE)
-        .options(**CSV_READ_OPTIONS)
-        .csv(topic_folder(root, topic))
-    )
+def scan_landing_folder(spark: SparkSession, root: str, topic: str, infer: bool = False) -> DataFrame:
+    """The committed rows of one topic folder as (key, value, topic).
+
+    By default the envelope schema is declared. ``infer=True`` lets Spark
+    infer column types in an extra pass over the files, then names the
+    three columns; payloads are text either way.
+    """
+    if infer:
+        rows = (
+            spark.read.options(**CSV_READ_OPTIONS)
+            .option("inferSchema", "true")
+            .csv(topic_folder(root, topic))
+            .toDF("key", "value", "topic")
+        )
+    else:
+        rows = (
+            spark.read.schema(schemas.LANDING_ENVELOPE)
+            .options(**CSV_READ_OPTIONS)
+            .csv(topic_folder(root, topic))
+        )
     return rows.select("key", "value", F.lit(topic).alias("topic"))
 
 
-def scan_landing(spark: SparkSession, root: str, topics: Sequence[str] = schemas.SUBSCRIBED_TOPICS) -> DataFrame:
+def scan_landing(
+    spark: SparkSession, root: str, topics: Sequence[str] = schemas.SUBSCRIBED_TOPICS, infer: bool = False
+) -> DataFrame:
     """The union of the landing folders of ``topics``."""
-    parts = [scan_landing_folder(spark, root, t) for t in topics]
+    parts = [scan_landing_folder(spark, root, t, infer) for t in topics]
     return reduce(DataFrame.unionByName, parts)

@@ -15,7 +15,7 @@ from spokewise.streaming import landing, orders, totals
 def _rows(n_per_topic):
     # Messages made up for the test, with awkward values for the CSV round trip.
     rows = []
-    tricky = [' 3 ', 'a,b', 'say "hi"', ';;', '', '40,5', "x\\y"]
+    tricky = [' 3 ', 'a,b', 'say "hi"', ';;', '', '40,5', "x\\y", "cr\rinside", "'quoted'"]
     for topic in ["bikes", "bikeshops", "orders", "orders_test"]:
         for i in range(n_per_topic):
             value = f"{i};{tricky[i % len(tricky)]};2021-01-0{1 + i % 9};1;1;{i % 5}"
@@ -52,6 +52,8 @@ def test_landing_restart_lands_each_message_once(spark):
         F.col("topic").isin("bikes", "bikeshops", "orders")
     ).select("topic", F.col("key").cast("string"), F.col("value").cast("string"))
     assert _bag(landed) == _bag(expected)
+    inferred = scan_landing(spark, root, infer=True).select("topic", "key", "value")
+    assert _bag(inferred) == _bag(expected)
 
 
 def test_order_loading_and_totals_resume_from_checkpoint(spark):
