@@ -10,24 +10,30 @@ from spokewise.sources import tables
 
 
 def approx_distinct_customers_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per calendar year (HyperLogLog++)."""
     return sketches.approx_distinct_customers_by_year(tables.order_lines(spark, data_dir))
 
 
 def approx_daily_distinct_products_job(spark, data_dir, start=REPORT_START, end=REPORT_END):
+    """Estimated distinct products per day in the range."""
     return sketches.approx_daily_distinct_products(tables.order_lines(spark, data_dir), start, end)
 
 
 def approx_order_quantity_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of line quantity per year."""
     return sketches.approx_quantity_quantiles(tables.order_lines(spark, data_dir))
 
 
 def approx_heavy_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with at least one percent of all positive units (Misra-Gries)."""
     return sketches.heavy_customers(tables.order_lines(spark, data_dir))
 
 
 def approx_heavy_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ids with at least one percent of all positive units (Misra-Gries)."""
     return sketches.heavy_products(tables.order_lines(spark, data_dir))
 
 
 def daily_quantity_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-week forecast of daily units after the last order date."""
     return forecast.daily_quantity_forecast(tables.order_lines(spark, data_dir))

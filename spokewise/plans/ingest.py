@@ -39,24 +39,29 @@ def load_order_lines_job(spark: SparkSession, data_dir: str, on_error: str = "dr
 
 
 def load_products_job(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:
+    """Typed product table from the bikes topic; invalid payloads dropped."""
     typed = parse.parse_products(_topic(spark, data_dir, schemas.PRODUCTS_TOPIC), on_error)
     return write_typed_table(typed, scratch_dir(spark, "products"))
 
 
 def load_shops_job(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:
+    """Typed shop table from the bikeshops topic; invalid payloads dropped."""
     typed = parse.parse_shops(_topic(spark, data_dir, schemas.SHOPS_TOPIC), on_error)
     return write_typed_table(typed, scratch_dir(spark, "shops"))
 
 
 def order_payload_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every invalid orders message with the first reason it fails."""
     return parse.order_rejects(_topic(spark, data_dir, schemas.ORDERS_TOPIC))
 
 
 def product_payload_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every invalid bikes message with its reason."""
     return parse.product_rejects(_topic(spark, data_dir, schemas.PRODUCTS_TOPIC))
 
 
 def shop_payload_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every invalid bikeshops message with its reason."""
     return parse.shop_rejects(_topic(spark, data_dir, schemas.SHOPS_TOPIC))
 
 
@@ -83,18 +88,22 @@ def payload_reject_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_order_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines encoded as orders-topic messages."""
     return encode.encode_orders(tables.order_lines(spark, data_dir))
 
 
 def encode_catalog_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows encoded as bikes-topic messages."""
     return encode.encode_products(tables.bike_catalog(spark, data_dir))
 
 
 def encode_shop_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop rows encoded as bikeshops-topic messages with decimal-comma coordinates."""
     return encode.encode_shops(tables.bike_shops(spark, data_dir))
 
 
 def republished_order_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order payloads carried by more than one message."""
     return quality.republished_payloads(tables.topic_messages(spark, data_dir))
 
 

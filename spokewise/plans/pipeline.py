@@ -111,14 +111,17 @@ def _feed_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_to_daily_quantity_job(spark, data_dir, start=REPORT_START, end=REPORT_END):
+    """Gap-filled daily units in the range, parsed from the message feed."""
     return reports.daily_quantity(_feed_orders(spark, data_dir), start, end)
 
 
 def feed_to_price_by_year_job(spark, data_dir):
+    """Yearly unit-price sums from products and order lines parsed from the feed."""
     return reports.price_by_year(_feed_orders(spark, data_dir), _feed_products(spark, data_dir))
 
 
 def feed_to_top_products_job(spark, data_dir, start=REPORT_START, end=REPORT_END):
+    """Top ten products of the range from the parsed feed."""
     return reports.top_products(
         _feed_orders(spark, data_dir), _feed_products(spark, data_dir), start, end
     )
@@ -128,18 +131,22 @@ def feed_to_top_products_job(spark, data_dir, start=REPORT_START, end=REPORT_END
 
 
 def stream_topic_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running message counts per subscribed topic, kept in streaming state."""
     return totals.count_topics(spark, message_feed(data_dir), scratch_dir(spark, "topic_counts"))
 
 
 def stream_daily_quantity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per order date maintained from the orders stream."""
     return totals.total_daily_quantity(spark, message_feed(data_dir), scratch_dir(spark, "daily_totals"))
 
 
 def stream_quantity_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per order year maintained from the orders stream."""
     return totals.total_yearly_quantity(spark, message_feed(data_dir), scratch_dir(spark, "yearly_totals"))
 
 
 def stream_load_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid order lines appended from the orders stream to a typed table."""
     return orders.load_available_orders(spark, message_feed(data_dir), scratch_dir(spark, "order_stream"))
 
 

@@ -10,6 +10,7 @@ from spokewise.sources import tables
 
 
 def duplicate_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines stored more than once, with their copy count."""
     return quality.duplicate_order_lines(tables.order_lines(spark, data_dir))
 
 
@@ -20,6 +21,7 @@ FROM order_lines GROUP BY ALL HAVING count(*) >= 2
 
 
 def duplicate_catalog_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ids with several catalog rows."""
     return quality.duplicate_catalog_ids(tables.bike_catalog(spark, data_dir))
 
 
@@ -33,6 +35,7 @@ FROM r GROUP BY product_id HAVING sum(n) >= 2
 
 
 def unmatched_product_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-line product ids the catalog does not know, with their volume."""
     return quality.unmatched_product_ids(
         tables.order_lines(spark, data_dir), tables.bike_catalog(spark, data_dir)
     )
@@ -47,6 +50,7 @@ GROUP BY product_id
 
 
 def category_spellings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top categories and how many spellings map to each after normalising."""
     return quality.category_spellings(tables.bike_catalog(spark, data_dir))
 
 

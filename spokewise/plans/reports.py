@@ -34,6 +34,7 @@ def _shops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quantity_by_year_report(spark, data_dir):
+    """Units sold per calendar year over all order lines."""
     return reports.quantity_by_year(_orders(spark, data_dir))
 
 
@@ -44,6 +45,7 @@ FROM order_lines WHERE order_ts IS NOT NULL GROUP BY 1 ORDER BY 1
 
 
 def price_by_year_report(spark, data_dir):
+    """Sum of catalog unit prices per year over order lines left-joined to products, ignoring quantity."""
     return reports.price_by_year(_orders(spark, data_dir), _catalog(spark, data_dir))
 
 
@@ -56,6 +58,7 @@ WHERE o.order_ts IS NOT NULL GROUP BY 1 ORDER BY 1
 
 
 def revenue_by_year_report(spark, data_dir):
+    """Catalog price times quantity per year over order lines left-joined to products."""
     return reports.revenue_by_year(_orders(spark, data_dir), _catalog(spark, data_dir))
 
 
@@ -68,6 +71,7 @@ WHERE o.order_ts IS NOT NULL GROUP BY 1 ORDER BY 1
 
 
 def quantity_by_year_category_report(spark, data_dir):
+    """Units per year and top product category; unknown products form a null category."""
     return reports.quantity_by_year_category(_orders(spark, data_dir), _catalog(spark, data_dir))
 
 
@@ -80,6 +84,7 @@ WHERE o.order_ts IS NOT NULL GROUP BY 1, 2
 
 
 def revenue_by_year_category_report(spark, data_dir):
+    """Revenue per year and top product category."""
     return reports.revenue_by_year_category(_orders(spark, data_dir), _catalog(spark, data_dir))
 
 
@@ -92,6 +97,7 @@ WHERE o.order_ts IS NOT NULL GROUP BY 1, 2
 
 
 def year_over_year_quantity_report(spark, data_dir):
+    """Units per year beside the previous year's units and the change."""
     return reports.year_over_year_quantity(_orders(spark, data_dir))
 
 
@@ -105,6 +111,7 @@ FROM y a LEFT JOIN y b ON b.order_year = a.order_year - 1 ORDER BY 1
 
 
 def top_products_per_year_report(spark, data_dir):
+    """The five best-selling product ids of each calendar year."""
     return reports.top_products_per_year(_orders(spark, data_dir))
 
 
@@ -118,6 +125,7 @@ SELECT order_year, rank, product_id, quantity FROM r WHERE rank <= 5
 
 
 def top_customers_per_year_report(spark, data_dir):
+    """The three customers with the most units in each calendar year."""
     return reports.top_customers_per_year(_orders(spark, data_dir))
 
 
@@ -134,6 +142,7 @@ SELECT order_year, rank, customer_id, quantity FROM r WHERE rank <= 3
 
 
 def order_date_bounds_report(spark, data_dir):
+    """First and last order time, the dashboard's default date range."""
     return order_date_bounds(_orders(spark, data_dir))
 
 
@@ -143,6 +152,7 @@ SELECT min(order_ts) AS start_ts, max(order_ts) AS end_ts FROM order_lines
 
 
 def join_orders_products_report(spark, data_dir):
+    """Every order line with its product attributes, unknown products kept."""
     return join_orders_products(_orders(spark, data_dir), _catalog(spark, data_dir))
 
 
@@ -154,6 +164,7 @@ FROM order_lines o LEFT JOIN bike_catalog c ON o.product_id = c.product_id
 
 
 def customer_order_summary_report(spark, data_dir):
+    """Per customer: distinct orders, lines, units, first and last order time."""
     return reports.customer_order_summary(_orders(spark, data_dir))
 
 
@@ -165,6 +176,7 @@ FROM order_lines GROUP BY customer_id
 
 
 def largest_orders_report(spark, data_dir):
+    """The ten orders with the most units."""
     return reports.largest_orders(_orders(spark, data_dir))
 
 
@@ -177,6 +189,7 @@ FROM t ORDER BY quantity DESC, order_id ASC LIMIT 10
 
 
 def monthly_top_products_report(spark, data_dir):
+    """The top-ten products report for every calendar month of the data."""
     return reports.monthly_top_products(_orders(spark, data_dir), _catalog(spark, data_dir))
 
 
@@ -191,6 +204,7 @@ SELECT month, rank, product_id, model, quantity FROM r WHERE rank <= 10
 
 
 def order_listing_report(spark, data_dir):
+    """The order table: every line with date parts, no time or line number."""
     return paging.order_listing(_orders(spark, data_dir))
 
 
@@ -202,6 +216,7 @@ FROM order_lines
 
 
 def order_page_report(spark, data_dir, page: int = 5, size: int = 10):
+    """One page of the order table in its stable total order (page 5 of size 10 by default)."""
     return paging.order_page(_orders(spark, data_dir), page=page, size=size)
 
 
@@ -220,6 +235,7 @@ FROM n WHERE position BETWEEN 51 AND 60 ORDER BY position
 
 
 def order_page_walk_report(spark, data_dir, size: int = 1000):
+    """The whole order table numbered into pages of 1000 rows."""
     return paging.order_page_walk(_orders(spark, data_dir), size=size)
 
 
@@ -236,6 +252,7 @@ FROM n
 
 
 def filter_date_range_report(spark, data_dir, start=REPORT_START, end=REPORT_END):
+    """Order lines whose order time lies in the inclusive range."""
     return filter_date_range(_orders(spark, data_dir), start, end)
 
 
@@ -245,6 +262,7 @@ FILTER_DATE_RANGE_SQL = f"SELECT * FROM order_lines WHERE {_IN_RANGE}"
 
 
 def daily_quantity_report(spark, data_dir, start=REPORT_START, end=REPORT_END):
+    """Units per day in the range, days without orders filled with zero."""
     return reports.daily_quantity(_orders(spark, data_dir), start, end)
 
 
@@ -264,6 +282,7 @@ FROM cal LEFT JOIN d ON cal.order_date = d.order_date ORDER BY 1
 
 
 def cumulative_daily_quantity_report(spark, data_dir, start=REPORT_START, end=REPORT_END):
+    """Gap-filled daily units in the range with a running total."""
     return with_running_total(reports.daily_quantity(_orders(spark, data_dir), start, end))
 
 
@@ -276,6 +295,7 @@ FROM q ORDER BY 1
 
 
 def rolling_7_day_quantity_report(spark, data_dir, start=REPORT_START, end=REPORT_END):
+    """Gap-filled daily units in the range with a trailing seven-day sum."""
     return with_trailing_sum(reports.daily_quantity(_orders(spark, data_dir), start, end))
 
 
@@ -288,6 +308,7 @@ FROM q ORDER BY 1
 
 
 def monthly_quantity_report(spark, data_dir, start=REPORT_START, end=REPORT_END):
+    """Units per calendar month in the range, empty months filled with zero."""
     return reports.monthly_quantity(_orders(spark, data_dir), start, end)
 
 
@@ -303,6 +324,7 @@ FROM cal LEFT JOIN d ON cal.month = d.month ORDER BY 1
 
 
 def quantity_by_customer_report(spark, data_dir, start=REPORT_START, end=REPORT_END):
+    """Units per customer id in the range."""
     return reports.quantity_by_customer(_orders(spark, data_dir), start, end)
 
 
@@ -312,6 +334,7 @@ SELECT customer_id, CAST(sum(quantity) AS BIGINT) AS quantity FROM order_lines W
 
 
 def quantity_by_product_report(spark, data_dir, start=REPORT_START, end=REPORT_END):
+    """Units per product id in the range."""
     return reports.quantity_by_product(_orders(spark, data_dir), start, end)
 
 
@@ -321,6 +344,7 @@ SELECT product_id, CAST(sum(quantity) AS BIGINT) AS quantity FROM order_lines WH
 
 
 def quantity_by_shop_report(spark, data_dir, start=REPORT_START, end=REPORT_END):
+    """Units per shop key (the order line number) in the range."""
     return reports.quantity_by_shop(_orders(spark, data_dir), start, end)
 
 
@@ -330,6 +354,7 @@ SELECT order_line AS shop_id, CAST(sum(quantity) AS BIGINT) AS quantity FROM ord
 
 
 def top_customers_report(spark, data_dir, start=REPORT_START, end=REPORT_END):
+    """The ten customers with the most units in the range, ranked."""
     return reports.top_customers(_orders(spark, data_dir), start, end)
 
 
@@ -341,6 +366,7 @@ FROM t ORDER BY quantity DESC, customer_id ASC LIMIT 10
 
 
 def top_products_report(spark, data_dir, start=REPORT_START, end=REPORT_END):
+    """The ten best-selling products of the range, labelled by model."""
     return reports.top_products(_orders(spark, data_dir), _catalog(spark, data_dir), start, end)
 
 
@@ -356,6 +382,7 @@ ORDER BY quantity DESC, product_id ASC, model ASC NULLS FIRST LIMIT 10
 
 
 def product_totals_with_attributes_report(spark, data_dir, start=REPORT_START, end=REPORT_END):
+    """Units per product in the range with catalog attributes."""
     return reports.product_totals_with_attributes(_orders(spark, data_dir), _catalog(spark, data_dir), start, end)
 
 
@@ -363,6 +390,7 @@ PRODUCT_TOTALS_WITH_ATTRIBUTES_SQL = _PRODUCT_TOTALS_SQL
 
 
 def top_products_per_category_report(spark, data_dir, start=REPORT_START, end=REPORT_END):
+    """The three best-selling products of each top category in the range."""
     return reports.top_products_per_category(_orders(spark, data_dir), _catalog(spark, data_dir), start, end)
 
 
@@ -374,6 +402,7 @@ SELECT category1, rank, product_id, model, quantity FROM r WHERE rank <= 3
 
 
 def category_quantity_report(spark, data_dir, start=REPORT_START, end=REPORT_END):
+    """Units per category and subcategory in the range."""
     return reports.category_quantity(_orders(spark, data_dir), _catalog(spark, data_dir), start, end)
 
 
@@ -394,6 +423,7 @@ LEFT JOIN bike_shops s ON t.shop_id = s.shop_id
 
 
 def shop_totals_with_location_report(spark, data_dir, start=REPORT_START, end=REPORT_END):
+    """Units per shop key in the range with shop name and location."""
     return reports.shop_totals_with_location(_orders(spark, data_dir), _shops(spark, data_dir), start, end)
 
 
@@ -401,6 +431,7 @@ SHOP_TOTALS_WITH_LOCATION_SQL = _shop_totals_sql("order_line")
 
 
 def top_shops_report(spark, data_dir, start=REPORT_START, end=REPORT_END):
+    """The ten shop keys with the most units in the range, labelled by shop name."""
     return reports.top_shops(_orders(spark, data_dir), _shops(spark, data_dir), start, end)
 
 
@@ -411,6 +442,7 @@ ORDER BY quantity DESC, shop_id ASC, shop_name ASC NULLS FIRST LIMIT 10
 
 
 def top_shops_by_customer_report(spark, data_dir, start=REPORT_START, end=REPORT_END):
+    """Top ten shops when the customer id is read as the shop id."""
     return reports.top_shops(
         _orders(spark, data_dir), _shops(spark, data_dir), start, end, shop_key="customer_id"
     )
@@ -423,6 +455,7 @@ ORDER BY quantity DESC, shop_id ASC, shop_name ASC NULLS FIRST LIMIT 10
 
 
 def shop_density_points_report(spark, data_dir, start=REPORT_START, end=REPORT_END):
+    """Heat-map points of weight one per shop key with orders in the range."""
     return reports.shop_density_points(_orders(spark, data_dir), _shops(spark, data_dir), start, end)
 
 
@@ -432,6 +465,7 @@ SELECT shop_id, latitude, longitude, CAST(1 AS BIGINT) AS weight FROM ({_shop_to
 
 
 def shop_density_points_weighted_report(spark, data_dir, start=REPORT_START, end=REPORT_END):
+    """Heat-map points weighted by the shop key's units in the range."""
     return reports.shop_density_points(
         _orders(spark, data_dir), _shops(spark, data_dir), start, end, weighted=True
     )
@@ -443,6 +477,7 @@ SELECT shop_id, latitude, longitude, quantity AS weight FROM ({_shop_totals_sql(
 
 
 def quantity_by_city_report(spark, data_dir, start=REPORT_START, end=REPORT_END):
+    """Units per shop city and state in the range."""
     return reports.quantity_by_city(_orders(spark, data_dir), _shops(spark, data_dir), start, end)
 
 
@@ -452,6 +487,7 @@ SELECT city, state, CAST(sum(quantity) AS BIGINT) AS quantity FROM ({_shop_total
 
 
 def shop_density_grid_report(spark, data_dir, start=REPORT_START, end=REPORT_END):
+    """Shop points with their units binned into one-degree cells (customer id as shop key)."""
     return reports.shop_density_grid(_orders(spark, data_dir), _shops(spark, data_dir), start, end)
 
 
