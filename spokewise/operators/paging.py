@@ -73,9 +73,14 @@ def order_page_walk(order_lines: DataFrame, size: int = 1000) -> DataFrame:
     numbered listing is checkpointed so both uses see the same partitioning.
     """
     ensure_checkpoint_dir(order_lines.sparkSession)
-    order = listing_order()
+    # Rows equal in every sort key are copies of one listing row, so their
+    # relative order is free. Their read position breaks the tie, so the
+    # range partitioner can spread many copies over several tasks instead of
+    # sending all of them to one.
+    order = listing_order() + [F.col("_read_at").asc()]
     numbered = (
         order_listing(order_lines)
+        .withColumn("_read_at", F.monotonically_increasing_id())
         .orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_id", F.monotonically_increasing_id())

@@ -33,6 +33,10 @@ class Feed:
     files, or that many Kafka offsets. A backlog is then worked off in
     several batches of bounded size (``availableNow`` runs honour the limit
     too) instead of one batch holding everything.
+
+    ``min_partitions`` (Kafka only) splits large topic partitions into
+    several Spark tasks, so a topic partition holding most of the messages
+    is not read by a single task.
     """
 
     path: str | None = None
@@ -40,12 +44,16 @@ class Feed:
     schema: StructType = schemas.BROKER_MESSAGE
     options: dict = field(default_factory=dict)
     batch_limit: int | None = None
+    min_partitions: int | None = None
 
     def _stream_limit(self) -> dict:
-        if self.batch_limit is None:
-            return {}
-        key = "maxOffsetsPerTrigger" if self.is_kafka else "maxFilesPerTrigger"
-        return {key: str(self.batch_limit)}
+        limits = {}
+        if self.batch_limit is not None:
+            key = "maxOffsetsPerTrigger" if self.is_kafka else "maxFilesPerTrigger"
+            limits[key] = str(self.batch_limit)
+        if self.is_kafka and self.min_partitions is not None:
+            limits["minPartitions"] = str(self.min_partitions)
+        return limits
 
     @property
     def is_kafka(self) -> bool:
@@ -71,9 +79,11 @@ class Feed:
 
     def read_batch(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         if self.is_kafka:
+            split = {"minPartitions": str(self.min_partitions)} if self.min_partitions else {}
             return (
                 spark.read.format("kafka")
                 .option("startingOffsets", "earliest")
+                .options(**split)
                 .options(**self.options)
                 .option("subscribe", ",".join(topics))
                 .load()

@@ -74,3 +74,28 @@ def test_topic_log_reader_opens_one_topic(spark, capsys, tmp_path):
     plan = _plan(batch, capsys)
     assert "PartitionFilters: [isnotnull(topic" in plan
     assert [r.value for r in batch.select(batch.value.cast("string").alias("value")).collect()] == ["1;a"]
+
+
+def test_page_walk_spreads_copies_of_one_row(spark):
+    from spokewise.operators.paging import order_page_walk
+
+    # Rows made up for the test: one row copied many times plus a few others.
+    row = ("7", 1, "1", None, "c", "p", 2)
+    rows = [row] * 3000 + [(str(i), i, "1", None, "c", "p", 1) for i in range(2, 50)]
+    lines = spark.createDataFrame(
+        rows, "row_index string, order_id bigint, order_line string, order_ts timestamp_ntz, "
+        "customer_id string, product_id string, quantity bigint"
+    ).repartition(4)
+    walked = order_page_walk(lines, size=1000)
+    got = walked.orderBy("position").collect()
+    assert [r.position for r in got] == list(range(1, len(rows) + 1))
+    assert [r.page for r in got[:1001:1000]] == [0, 1]
+    assert all(r.row_index == "7" for r in got[:3000])
+
+
+def test_kafka_feed_options():
+    from spokewise.sources.feed import Feed
+
+    feed = Feed(format="kafka", batch_limit=1000, min_partitions=64)
+    assert feed._stream_limit() == {"maxOffsetsPerTrigger": "1000", "minPartitions": "64"}
+    assert Feed(path="/x", batch_limit=5)._stream_limit() == {"maxFilesPerTrigger": "5"}
