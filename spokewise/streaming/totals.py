@@ -10,12 +10,19 @@ its epoch, so replays change nothing, and no folder is ever deleted.
 No watermark is set: totals are per calendar day, year or topic, so state
 is bounded by the calendar, and late messages still count under their own
 key.
+
+For a stream that runs for months, ``compact_totals`` writes the current
+totals as a snapshot tagged with the last epoch it covers. Readers then
+take the latest snapshot and only the newer epochs, which the ``epoch``
+partition filter selects, so a read costs the number of keys plus recent
+changes rather than the whole history.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,15 +50,71 @@ def start_totals(
     return with_trigger(writer, processing_time).start()
 
 
-def read_totals(spark: SparkSession, changelog: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
-    """Current totals: for each key, the values of its latest epoch."""
+def _read_snapshots(spark: SparkSession, snapshots: str, schema: T.StructType) -> DataFrame | None:
+    full = T.StructType(schema.fields + [T.StructField("upto", T.LongType())])
+    try:
+        return spark.read.schema(full).parquet(snapshots)
+    except AnalysisException:
+        # No compaction has run yet.
+        return None
+
+
+def _current_totals(
+    spark: SparkSession,
+    changelog: str,
+    schema: T.StructType,
+    keys: Sequence[str],
+    snapshots: str | None,
+    upto: int | None = None,
+) -> DataFrame:
     full = T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])
     log = spark.read.schema(full).parquet(changelog)
+    if upto is not None:
+        log = log.where(F.col("epoch") <= upto)
     values = [f.name for f in schema.fields if f.name not in keys]
+    snaps = _read_snapshots(spark, snapshots, schema) if snapshots else None
+    if snaps is not None:
+        covered = snaps.agg(F.max("upto")).scalar()
+        base = snaps.where(F.col("upto") == covered).select(*keys, *values, F.col("upto").alias("epoch"))
+        log = base.unionByName(log.where(F.col("epoch") > covered))
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
 
 
+def read_totals(
+    spark: SparkSession,
+    changelog: str,
+    schema: T.StructType,
+    keys: Sequence[str],
+    snapshots: str | None = None,
+) -> DataFrame:
+    """Current totals: for each key, the values of its latest epoch.
+
+    With ``snapshots``, the latest snapshot stands in for every epoch it
+    covers and only later epochs are read from the changelog.
+    """
+    return _current_totals(spark, changelog, schema, keys, snapshots)
+
+
+def compact_totals(
+    spark: SparkSession, changelog: str, snapshots: str, schema: T.StructType, keys: Sequence[str]
+) -> int:
+    """Write the current totals as a snapshot covering every epoch so far.
+
+    Returns the last epoch covered (-1 when nothing has been committed).
+    It can run while the stream runs: epochs committed later are read from
+    the changelog as usual. Earlier snapshots and epochs stay in place;
+    nothing is deleted.
+    """
+    full = T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])
+    upto = spark.read.schema(full).parquet(changelog).agg(F.max("epoch")).first()[0]
+    if upto is None:
+        return -1
+    current = _current_totals(spark, changelog, schema, keys, snapshots, upto=int(upto))
+    current.write.mode("errorifexists").parquet(f"{snapshots}/upto={int(upto)}")
+    return int(upto)
+
+
 def topic_counts(stream: DataFrame) -> DataFrame:
     return stream.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"))
 

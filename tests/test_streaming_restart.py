@@ -83,3 +83,27 @@ def test_order_loading_and_totals_resume_from_checkpoint(spark):
     daily = totals.total_daily_quantity(spark, feed, daily_root)
     expected = loaded.where(F.col("order_date").isNotNull()).groupBy("order_date").agg(F.sum("quantity").alias("quantity"))
     assert _bag(daily) == _bag(expected)
+
+
+def test_compacted_totals_equal_the_full_changelog(spark):
+    work = tempfile.mkdtemp(prefix="compaction-")
+    feed_path = os.path.join(work, "feed")
+    changelog, ck, snaps = (os.path.join(work, n) for n in ("totals", "ck", "snapshots"))
+    # Order payloads made up for the test, arriving in three rounds.
+    rounds = [
+        [(b"key", f"{r}{i};{i};1;2021-0{1 + i % 3}-01;c;p;{1 + i % 4}".encode(), "orders", 0, 100 * r + i, None, 0)
+         for i in range(12)]
+        for r in range(3)
+    ]
+    feed = Feed(path=feed_path)
+    for number, rows in enumerate(rounds):
+        spark.createDataFrame(rows, schemas.BROKER_MESSAGE).write.mode("append").parquet(feed_path)
+        lines = totals._order_stream(spark, feed)
+        query = totals.start_totals(totals.daily_totals(lines), changelog, ck)
+        query.awaitTermination(120)
+        if number == 1:
+            assert totals.compact_totals(spark, changelog, snaps, totals.DAILY_TOTALS, ["order_date"]) >= 0
+    compacted = totals.read_totals(spark, changelog, totals.DAILY_TOTALS, ["order_date"], snapshots=snaps)
+    full = totals.read_totals(spark, changelog, totals.DAILY_TOTALS, ["order_date"])
+    assert _bag(compacted) == _bag(full)
+    assert sum(r.quantity for r in full.collect()) == sum(1 + i % 4 for i in range(12)) * 3
