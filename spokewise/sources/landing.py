@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,19 +56,23 @@ def scan_landing_folder(spark: SparkSession, root: str, topic: str, infer: bool
     infer column types in an extra pass over the files, then names the
     three columns; payloads are text either way.
     """
-    if infer:
-        rows = (
-            spark.read.options(**CSV_READ_OPTIONS)
-            .option("inferSchema", "true")
-            .csv(topic_folder(root, topic))
-            .toDF("key", "value", "topic")
-        )
-    else:
-        rows = (
-            spark.read.schema(schemas.LANDING_ENVELOPE)
-            .options(**CSV_READ_OPTIONS)
-            .csv(topic_folder(root, topic))
-        )
+    try:
+        if infer:
+            rows = (
+                spark.read.options(**CSV_READ_OPTIONS)
+                .option("inferSchema", "true")
+                .csv(topic_folder(root, topic))
+                .toDF("key", "value", "topic")
+            )
+        else:
+            rows = (
+                spark.read.schema(schemas.LANDING_ENVELOPE)
+                .options(**CSV_READ_OPTIONS)
+                .csv(topic_folder(root, topic))
+            )
+    except AnalysisException:
+        # The landing stream has not committed a batch for this topic yet.
+        rows = spark.createDataFrame([], schemas.LANDING_ENVELOPE)
     return rows.select("key", "value", F.lit(topic).alias("topic"))
 
 

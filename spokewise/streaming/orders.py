@@ -8,6 +8,7 @@ a row; a payload published twice still gives two rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,7 +39,11 @@ def start_order_loading(
 
 def read_loaded_orders(spark: SparkSession, table_path: str) -> DataFrame:
     """The committed rows of the loaded table (read at its root)."""
-    return spark.read.schema(schemas.ORDER_LINES_WITH_PARTS).parquet(table_path)
+    try:
+        return spark.read.schema(schemas.ORDER_LINES_WITH_PARTS).parquet(table_path)
+    except AnalysisException:
+        # No micro-batch has been committed yet.
+        return spark.createDataFrame([], schemas.ORDER_LINES_WITH_PARTS)
 
 
 def load_available_orders(

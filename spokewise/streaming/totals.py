@@ -68,7 +68,11 @@ def _current_totals(
     upto: int | None = None,
 ) -> DataFrame:
     full = T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])
-    log = spark.read.schema(full).parquet(changelog)
+    try:
+        log = spark.read.schema(full).parquet(changelog)
+    except AnalysisException:
+        # No micro-batch has been committed yet.
+        log = spark.createDataFrame([], full)
     if upto is not None:
         log = log.where(F.col("epoch") <= upto)
     values = [f.name for f in schema.fields if f.name not in keys]
@@ -107,7 +111,10 @@ def compact_totals(
     nothing is deleted.
     """
     full = T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])
-    upto = spark.read.schema(full).parquet(changelog).agg(F.max("epoch")).first()[0]
+    try:
+        upto = spark.read.schema(full).parquet(changelog).agg(F.max("epoch")).first()[0]
+    except AnalysisException:
+        return -1
     if upto is None:
         return -1
     current = _current_totals(spark, changelog, schema, keys, snapshots, upto=int(upto))

@@ -107,3 +107,18 @@ def test_compacted_totals_equal_the_full_changelog(spark):
     full = totals.read_totals(spark, changelog, totals.DAILY_TOTALS, ["order_date"])
     assert _bag(compacted) == _bag(full)
     assert sum(r.quantity for r in full.collect()) == sum(1 + i % 4 for i in range(12)) * 3
+
+
+def test_empty_feed_gives_empty_tables(spark):
+    work = tempfile.mkdtemp(prefix="empty-feed-")
+    feed_path = os.path.join(work, "feed")
+    os.makedirs(feed_path)
+    feed = Feed(path=feed_path)
+    root = os.path.join(work, "landing")
+    landing.land_available(spark, feed, root)
+    assert scan_landing(spark, root).count() == 0
+    assert orders.load_available_orders(spark, feed, os.path.join(work, "orders")).count() == 0
+    assert totals.count_topics(spark, feed, os.path.join(work, "counts")).count() == 0
+    assert totals.compact_totals(
+        spark, os.path.join(work, "counts", "totals"), os.path.join(work, "snaps"), totals.TOPIC_COUNTS, ["topic"]
+    ) == -1
