@@ -71,6 +71,8 @@ def order_page_walk(order_lines: DataFrame, size: int = 1000) -> DataFrame:
     partitioned and sorted, each row gets its place inside its partition,
     and per-partition counts (one row per partition) give the offsets. The
     numbered listing is checkpointed so both uses see the same partitioning.
+    The offsets are joined by broadcast, which keeps the sorted partitions in
+    place, so rows come out in listing order without a second sort.
     """
     ensure_checkpoint_dir(order_lines.sparkSession)
     # Rows equal in every sort key are copies of one listing row, so their

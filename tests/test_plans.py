@@ -99,3 +99,8 @@ def test_kafka_feed_options():
     feed = Feed(format="kafka", batch_limit=1000, min_partitions=64)
     assert feed._stream_limit() == {"maxOffsetsPerTrigger": "1000", "minPartitions": "64"}
     assert Feed(path="/x", batch_limit=5)._stream_limit() == {"maxFilesPerTrigger": "5"}
+
+
+def test_page_walk_returns_rows_in_listing_order(spark):
+    positions = [r.position for r in reports.order_page_walk_report(spark, data_dir("odd")).select("position").collect()]
+    assert positions == list(range(1, len(positions) + 1))
