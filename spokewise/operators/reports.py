@@ -130,7 +130,11 @@ def quantity_by_year_category(
 ) -> DataFrame:
     """Units per (year, category1); unmatched lines under a null category."""
     joined = _year_category_rows(order_lines, products, broadcast_max_rows)
-    return joined.groupBy("order_year", "category1").agg(F.sum("quantity").alias("quantity"))
+    return (
+        joined.groupBy("order_year", "category1")
+        .agg(F.sum("quantity").alias("quantity"))
+        .orderBy("order_year", F.col("category1").asc_nulls_first())
+    )
 
 
 def revenue_by_year_category(
@@ -138,10 +142,14 @@ def revenue_by_year_category(
 ) -> DataFrame:
     """Revenue per (year, category1); 0 where every price is null."""
     joined = _year_category_rows(order_lines, products, broadcast_max_rows)
-    return joined.groupBy("order_year", "category1").agg(
-        F.coalesce(F.sum(F.col("quantity") * F.col("price")), F.lit(0))
-        .cast("decimal(38,2)")
-        .alias("revenue")
+    return (
+        joined.groupBy("order_year", "category1")
+        .agg(
+            F.coalesce(F.sum(F.col("quantity") * F.col("price")), F.lit(0))
+            .cast("decimal(38,2)")
+            .alias("revenue")
+        )
+        .orderBy("order_year", F.col("category1").asc_nulls_first())
     )
 
 
@@ -196,7 +204,11 @@ def category_quantity(order_lines: DataFrame, products: DataFrame, start=None, e
     """Units per (category1, category2) over the joined lines in the range."""
     totals = quantity_by_product(order_lines, start, end)
     joined = join_product_totals(totals, products, ["category1", "category2"])
-    return joined.groupBy("category1", "category2").agg(F.sum("quantity").alias("quantity"))
+    return (
+        joined.groupBy("category1", "category2")
+        .agg(F.sum("quantity").alias("quantity"))
+        .orderBy(F.col("category1").asc_nulls_first(), F.col("category2").asc_nulls_first())
+    )
 
 
 def product_totals_with_attributes(order_lines: DataFrame, products: DataFrame, start=None, end=None) -> DataFrame:
@@ -227,8 +239,10 @@ def top_products_per_category(
     joined = join_product_totals(
         quantity_by_product(order_lines, start, end), products, ["model", "category1"]
     )
-    return top_k_per_group(joined, ["category1"], n, _product_order()).select(
-        "category1", "rank", "product_id", "model", "quantity"
+    return (
+        top_k_per_group(joined, ["category1"], n, _product_order())
+        .select("category1", "rank", "product_id", "model", "quantity")
+        .orderBy(F.col("category1").asc_nulls_first(), "rank")
     )
 
 
@@ -299,16 +313,20 @@ def shop_density_grid(
 def top_products_per_year(order_lines: DataFrame, n: int = 5) -> DataFrame:
     totals = _dated(order_lines).groupBy(_year(), "product_id").agg(F.sum("quantity").alias("quantity"))
     order = [F.col("quantity").desc(), F.col("product_id").asc()]
-    return top_k_per_group(totals, ["order_year"], n, order).select(
-        "order_year", "rank", "product_id", "quantity"
+    return (
+        top_k_per_group(totals, ["order_year"], n, order)
+        .select("order_year", "rank", "product_id", "quantity")
+        .orderBy("order_year", "rank")
     )
 
 
 def top_customers_per_year(order_lines: DataFrame, n: int = 3) -> DataFrame:
     totals = _dated(order_lines).groupBy(_year(), "customer_id").agg(F.sum("quantity").alias("quantity"))
     order = [F.col("quantity").desc(), F.col("customer_id").asc()]
-    return top_k_per_group(totals, ["order_year"], n, order).select(
-        "order_year", "rank", "customer_id", "quantity"
+    return (
+        top_k_per_group(totals, ["order_year"], n, order)
+        .select("order_year", "rank", "customer_id", "quantity")
+        .orderBy("order_year", "rank")
     )
 
 
@@ -324,8 +342,10 @@ def monthly_top_products(order_lines: DataFrame, products: DataFrame, n: int = 1
         .agg(F.sum("quantity").alias("quantity"))
     )
     joined = join_product_totals(totals, products, ["model"])
-    return top_k_per_group(joined, ["month"], n, _product_order()).select(
-        "month", "rank", "product_id", "model", "quantity"
+    return (
+        top_k_per_group(joined, ["month"], n, _product_order())
+        .select("month", "rank", "product_id", "model", "quantity")
+        .orderBy("month", "rank")
     )
 
 
