@@ -4,13 +4,12 @@ Keys are compared as exact strings: case, spaces and leading zeros matter,
 and '' is an ordinary key. A key matching k dimension rows gives k rows; an
 unmatched key keeps one row with null attributes.
 
-Joins of detail rows with a dimension broadcast it only after
-``fits_broadcast`` has counted it; otherwise Spark broadcasts a side only when its measured
-or estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` (and,
-with adaptive execution, re-checks the actual size at run time); larger
-sides fall back to a shuffle join whose hot keys adaptive skew handling
-splits. Report joins run after aggregation, so the fact side is already
-reduced to one row per key.
+Joins of detail rows (one row per order line) broadcast the dimension only
+after ``fits_broadcast`` has counted it; a larger dimension gets a shuffle
+join whose hot keys adaptive skew handling splits. Joins of per-key totals
+are left to Spark, which broadcasts a side when its measured or estimated
+size is under ``spark.sql.autoBroadcastJoinThreshold`` (re-checked at run
+time with adaptive execution); both sides are already one row per key.
 """
 
 from __future__ import annotations
@@ -33,6 +32,7 @@ def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """
     return dim.limit(max_rows + 1).count() <= max_rows
 
+
 PRODUCT_ATTRIBUTES = ["model", "category1", "category2", "frame", "price"]
 SHOP_ATTRIBUTES = ["shop_name", "city", "state", "latitude", "longitude"]
 
