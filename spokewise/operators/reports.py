@@ -4,12 +4,14 @@ Each function takes typed order lines (and, where needed, the product or
 shop table) and returns a DataFrame; nothing is collected. Ranged reports
 take inclusive ``start`` and ``end`` bounds (see ``operators.ranges``).
 
-Aggregation always happens before any join with a dimension: order lines are
-first reduced to one row per (year, product) or per key, with partial
-aggregation on the map side, so a customer or product holding a large share
-of all lines never lands in one task and the join sees only totals. Sums
-over a dimension that repeats a key stay exact because the repeated rows are
-multiplied in after the reduction.
+Order lines are never shuffled whole on their way to a dimension. Yearly
+reports join them in every task to a broadcast per-product table, once its
+size is checked, and reduce them to one row per year before the shuffle.
+Ranged reports first reduce lines to one row per key, with map-side partial
+aggregation, and join the totals. A customer or product holding a large
+share of all lines therefore never lands in one task. Sums over a catalog
+that repeats an id stay exact because the catalog is summed per id first,
+or its repeated rows multiply after the reduction.
 """
 
 from __future__ import annotations
