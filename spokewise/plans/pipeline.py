@@ -41,6 +41,7 @@ def publish_export_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
     log = scratch_dir(spark, "topic_log")
     messages = exports.export_messages(tables.export_files(spark, data_dir))
     publish_id = publish.publish_to_log(messages, log)
+    publish.report_delivery(spark, log, publish_id)
     return publish.read_published(spark, log, publish_id)
 
 
@@ -52,6 +53,7 @@ def publish_export_folder(spark: SparkSession, folder: str, log_path: str) -> Da
         "path", "line_number", "topic", F.lit("key").alias("key"), F.col("line").alias("value")
     )
     publish_id = publish.publish_to_log(messages, log_path)
+    publish.report_delivery(spark, log_path, publish_id)
     return publish.delivery_counts(spark, log_path, publish_id)
 
 

@@ -10,6 +10,7 @@ run. A failed write raises and fails the job.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from pyspark.sql import types as T
 from spokewise import schemas
 from spokewise.sources.feed import Feed
 
+_log = logging.getLogger(__name__)
+
 
 # Optional origin of a message (an export file and line) kept in the log.
 ORIGIN = T.StructType(
@@ -80,3 +83,16 @@ def delivery_counts(spark: SparkSession, log_path: str, publish_id: str | None =
     if publish_id is not None:
         log = log.where(F.col("publish_id") == publish_id)
     return log.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"))
+
+
+def report_delivery(spark: SparkSession, log_path: str, publish_id: str) -> dict[str, int]:
+    """Log and return the messages delivered per topic by one publish run.
+
+    The result has one entry per topic, so it is small whatever the volume.
+    """
+    counts = {
+        row.topic: row.messages for row in delivery_counts(spark, log_path, publish_id).collect()
+    }
+    for topic, messages in sorted(counts.items()):
+        _log.info("published %d messages to topic %s (run %s)", messages, topic, publish_id)
+    return counts

@@ -58,3 +58,20 @@ def test_publish_export_folder_counts(spark):
         out.write(b"h\n")
     counts = {r.topic: r.messages for r in publish_export_folder(spark, root, os.path.join(root, "log")).collect()}
     assert counts == {"orders": 2}
+
+
+def test_delivery_report_counts_each_topic(spark, tmp_path, caplog):
+    import logging
+
+    from spokewise.sources import publish
+
+    # Messages made up for the test.
+    messages = spark.createDataFrame(
+        [("key", "1;a", "bikes"), ("key", "2;b", "orders"), ("key", "2;b", "orders")],
+        "key string, value string, topic string",
+    )
+    log = str(tmp_path / "log")
+    run = publish.publish_to_log(messages, log)
+    with caplog.at_level(logging.INFO, logger="spokewise.sources.publish"):
+        assert publish.report_delivery(spark, log, run) == {"bikes": 1, "orders": 2}
+    assert "published 2 messages to topic orders" in caplog.text
