@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks of the pipeline and the reports."""
+"""DataFrame-to-DataFrame building blocks of ingestion and the reports."""

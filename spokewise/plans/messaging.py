@@ -1,4 +1,4 @@
-"""End-to-end pipeline jobs: publish exports, land topics, load and report.
+"""Messaging jobs: publish exports, land topics, load and report from feeds.
 
 Jobs that stream or publish work in a fresh folder under the session's
 shared root (``spark.checkpoint.dir``), which must outlive the returned,
@@ -86,7 +86,7 @@ def scan_landing_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exports_to_quantity_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish exports, land the messages, load order lines, total per year."""
-    work = scratch_dir(spark, "exports_pipeline")
+    work = scratch_dir(spark, "exports_to_year")
     messages = exports.export_messages(tables.export_files(spark, data_dir))
     publish.publish_to_log(messages, f"{work}/topic_log")
     landing.land_available(spark, publish.log_feed(f"{work}/topic_log"), f"{work}/landing")

@@ -101,7 +101,7 @@ ORDER_FIELDS = (
 PRODUCT_FIELDS = ("product_id", "model", "category1", "category2", "frame", "price")
 SHOP_FIELDS = ("shop_id", "shop_name", "city", "state", "latitude", "longitude")
 
-# Topic names used by the pipeline.
+# Topic names the exports are published to and the landing job subscribes to.
 ORDERS_TOPIC = "orders"
 PRODUCTS_TOPIC = "bikes"
 SHOPS_TOPIC = "bikeshops"

@@ -47,7 +47,7 @@ def test_line_rules_on_made_up_files(spark):
 
 
 def test_publish_export_folder_counts(spark):
-    from spokewise.plans.pipeline import publish_export_folder
+    from spokewise.plans.messaging import publish_export_folder
 
     root = tempfile.mkdtemp(prefix="export-folder-")
     os.makedirs(os.path.join(root, "drop", "e-1"))

@@ -47,7 +47,7 @@ def _write_exports(folder):
             out.write(b"\xef\xbb\xbf" + text.replace("\n", "\r\n").encode("utf-8"))
 
 
-def _pipeline(spark, times):
+def _export_to_reports(spark, times):
     work = tempfile.mkdtemp(prefix="golden-")
     drop = os.path.join(work, "drop")
     os.makedirs(drop)
@@ -66,7 +66,7 @@ def _pipeline(spark, times):
 
 @pytest.fixture(scope="module")
 def golden(spark):
-    return _pipeline(spark, 1)
+    return _export_to_reports(spark, 1)
 
 
 def test_range_and_join(golden):
@@ -117,7 +117,7 @@ def test_page_and_heat_map(golden):
 
 
 def test_publishing_twice_doubles_facts_and_dimensions(spark):
-    lines, products, _ = _pipeline(spark, 2)
+    lines, products, _ = _export_to_reports(spark, 2)
     assert [tuple(r) for r in reports.quantity_by_year(lines).collect()] == [(2020, 10), (2021, 10), (2022, 8)]
     assert [tuple(r) for r in reports.revenue_by_year(lines, products).collect()] == [
         (2020, Decimal("11006.00")), (2021, Decimal("8800.00")), (2022, Decimal("0.00"))]

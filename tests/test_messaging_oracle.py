@@ -2,7 +2,7 @@
 
 import pytest
 
-from spokewise.plans import pipeline as p
+from spokewise.plans import messaging as p
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
