@@ -71,7 +71,7 @@ WITH o AS ({parsed_orders_sql(
     'SELECT partition, "offset", decode(value) AS v, timestamp AS published_at '
     "FROM topic_messages WHERE topic = 'orders'"
 ).replace("SELECT f[1] AS row_index", "SELECT published_at, f[1] AS row_index")}),
-d AS (SELECT CAST(published_at AS DATE) AS published, CAST(order_ts AS DATE) AS ordered, quantity
+d AS (SELECT CAST(timezone('UTC', published_at) AS DATE) AS published, CAST(order_ts AS DATE) AS ordered, quantity
       FROM o WHERE order_ts IS NOT NULL)
 SELECT CAST(date_trunc('month', published) AS DATE) AS publish_month,
        count(*) AS messages,
