@@ -1,7 +1,7 @@
 """Run one job from the command line and store its result as Parquet.
 
-    spark-submit spokewise/cli.py reports.top_products_report /data/sales /out/top_products
-    python -m spokewise.cli reports.daily_quantity_report /data/sales /out/daily --master "local[*]"
+    spark-submit --py-files spokewise.zip spokewise/cli.py reports.top_products_report /data/sales /out/top_products
+    python -m spokewise reports.daily_quantity_report /data/sales /out/daily --master "local[*]"
 
 The job is named by its module under ``spokewise.plans`` and its function,
 which takes ``(spark, data_dir)``. The result is written to a new folder;
