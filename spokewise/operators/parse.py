@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spokewise import schemas
 from spokewise.functions.coordinates import coordinate_is_valid, parse_coordinate
-from spokewise.functions.dates import date_parts, is_blank, parse_order_date
+from spokewise.functions.dates import DATE_SHAPES, date_parts, is_blank, parse_order_date
 from spokewise.functions.fields import field, split_fields
 from spokewise.functions.numbers import parse_integer, parse_price
 
@@ -94,13 +94,13 @@ def _apply_policy(checked: DataFrame, entity: str, columns: list[str], on_error:
     return keep_rows(checked, columns, keep)
 
 
-def _order_columns(fields: Column) -> dict[str, Column]:
+def _order_columns(fields: Column, date_shapes) -> dict[str, Column]:
     date_text = field(fields, 3)
     return {
         "row_index": field(fields, 0),
         "order_id": parse_integer(field(fields, 1)),
         "order_line": field(fields, 2),
-        "order_ts": parse_order_date(date_text),
+        "order_ts": parse_order_date(date_text, date_shapes),
         "customer_id": field(fields, 4),
         "product_id": field(fields, 5),
         "quantity": parse_integer(field(fields, 6)),
@@ -108,10 +108,15 @@ def _order_columns(fields: Column) -> dict[str, Column]:
     }
 
 
-def check_orders(messages: DataFrame) -> DataFrame:
-    """Typed order columns plus ``reason`` (null when the message is valid)."""
+def check_orders(messages: DataFrame, date_shapes=DATE_SHAPES) -> DataFrame:
+    """Typed order columns plus ``reason`` (null when the message is valid).
+
+    ``date_shapes`` lists the accepted date shapes (see
+    ``functions.dates.DATE_SHAPES``).
+    """
     base = _with_fields(messages)
-    typed = base.select("*", *[c.alias(n) for n, c in _order_columns(F.col(_FIELDS)).items()])
+    columns = _order_columns(F.col(_FIELDS), date_shapes)
+    typed = base.select("*", *[c.alias(n) for n, c in columns.items()])
     reason = (
         F.when(F.size(_FIELDS) < len(schemas.ORDER_FIELDS), F.lit(TOO_SHORT))
         .when(F.col("order_id").isNull(), F.lit(BAD_ORDER_ID))
@@ -162,10 +167,10 @@ def with_date_parts(order_lines: DataFrame) -> DataFrame:
     return order_lines.withColumn("order_date", order_date).withColumn("order_year", order_year)
 
 
-def parse_orders(messages: DataFrame, on_error: str = "fail") -> DataFrame:
+def parse_orders(messages: DataFrame, on_error: str = "fail", date_shapes=DATE_SHAPES) -> DataFrame:
     """Order-lines table with date parts from orders payloads."""
     columns = [f.name for f in schemas.ORDER_LINES.fields]
-    typed = _apply_policy(check_orders(messages), "orders", columns, on_error)
+    typed = _apply_policy(check_orders(messages, date_shapes), "orders", columns, on_error)
     return with_date_parts(typed)
 
 
@@ -186,9 +191,9 @@ def _rejects(checked: DataFrame) -> DataFrame:
     return keep_rows(labelled, ["partition", "offset", "value", _REASON], F.col(_REASON).isNotNull())
 
 
-def order_rejects(messages: DataFrame) -> DataFrame:
+def order_rejects(messages: DataFrame, date_shapes=DATE_SHAPES) -> DataFrame:
     """Invalid orders messages with partition, offset, value and reason."""
-    return _rejects(check_orders(messages))
+    return _rejects(check_orders(messages, date_shapes))
 
 
 def product_rejects(messages: DataFrame) -> DataFrame:

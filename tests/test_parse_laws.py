@@ -107,3 +107,15 @@ def test_valid_plus_rejects_is_everything(spark, folder):
     ]:
         routed = parse.route_by_topic(msgs, topic)
         assert good(routed, on_error="drop").count() + bad(routed).count() == routed.count()
+
+
+def test_date_shapes_are_a_parameter(spark):
+    from spokewise.functions.dates import DATE_SHAPES
+
+    # Payloads made up for the test: a day-first date is rejected unless a
+    # day-first shape is added.
+    msgs = _messages(spark, "orders", ["1;1;1;31.12.2021;2;1;3", "1;1;1;2021-12-30;2;1;3"])
+    assert [r.reason for r in parse.order_rejects(msgs).collect()] == ["bad_date"]
+    day_first = (r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4})$", (3, 2, 1, 0, 0, 0))
+    rows = parse.parse_orders(msgs, date_shapes=DATE_SHAPES + (day_first,)).orderBy("order_ts").collect()
+    assert [str(r.order_date) for r in rows] == ["2021-12-30", "2021-12-31"]
