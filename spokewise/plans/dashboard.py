@@ -6,11 +6,20 @@ its date range, which by default is the whole data. A refresh parses the
 landed folders once into typed tables, computes the eight outputs from
 them and writes each as a Parquet table under an output folder; the result
 lists each output with its row count.
+
+The three typed tables, and then the eight outputs, are independent Spark
+jobs, so each group is submitted together from a small thread pool. A
+small output keeps only a few cores busy; submitted one after another they
+would leave the rest of the cluster idle. Large jobs simply queue in
+Spark's scheduler.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +33,21 @@ from spokewise.sources.feed import Feed
 from spokewise.sources.landing import scan_landing_folder
 from spokewise.streaming import landing
 
+# Most Spark jobs a refresh submits at the same time.
+MAX_CONCURRENT_JOBS = 8
+
+T = TypeVar("T")
+
+
+def run_together(tasks: dict[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent Spark actions from a thread pool; results by name.
+
+    The first failure is raised once every task has finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(MAX_CONCURRENT_JOBS, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
 
 def dashboard_outputs(
     order_lines: DataFrame, products: DataFrame, shops: DataFrame, start=None, end=None
@@ -46,11 +70,16 @@ def load_landed_entities(spark: SparkSession, landing_root: str, tables_root: st
     orders = parse.parse_orders(scan_landing_folder(spark, landing_root, schemas.ORDERS_TOPIC), on_error)
     products = parse.parse_products(scan_landing_folder(spark, landing_root, schemas.PRODUCTS_TOPIC), on_error)
     shops = parse.parse_shops(scan_landing_folder(spark, landing_root, schemas.SHOPS_TOPIC), on_error)
-    return (
-        write_typed_table(orders, f"{tables_root}/order_lines", ORDER_LINES_PARTITIONING),
-        write_typed_table(products, f"{tables_root}/products"),
-        write_typed_table(shops, f"{tables_root}/shops"),
+    stored = run_together(
+        {
+            "order_lines": lambda: write_typed_table(
+                orders, f"{tables_root}/order_lines", ORDER_LINES_PARTITIONING
+            ),
+            "products": lambda: write_typed_table(products, f"{tables_root}/products"),
+            "shops": lambda: write_typed_table(shops, f"{tables_root}/shops"),
+        }
     )
+    return stored["order_lines"], stored["products"], stored["shops"]
 
 
 def refresh_dashboard(
@@ -58,12 +87,21 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Compute and store every dashboard output; returns (output, rows)."""
     order_lines, products, shops = load_landed_entities(spark, landing_root, f"{out_root}/tables", on_error)
-    counts = []
-    for name, df in dashboard_outputs(order_lines, products, shops, start, end).items():
-        path = f"{out_root}/{name}"
-        df.write.parquet(path)
-        stored = spark.read.schema(df.schema).parquet(path)
-        counts.append(stored.groupBy().count().select(F.lit(name).alias("output"), F.col("count").alias("rows")))
+
+    def store(name: str, df: DataFrame) -> Callable[[], DataFrame]:
+        def write() -> DataFrame:
+            path = f"{out_root}/{name}"
+            df.write.parquet(path)
+            return spark.read.schema(df.schema).parquet(path)
+
+        return write
+
+    outputs = dashboard_outputs(order_lines, products, shops, start, end)
+    stored = run_together({name: store(name, df) for name, df in outputs.items()})
+    counts = [
+        df.groupBy().count().select(F.lit(name).alias("output"), F.col("count").alias("rows"))
+        for name, df in stored.items()
+    ]
     return reduce(DataFrame.unionByName, counts)
 
 
