@@ -104,3 +104,14 @@ def test_kafka_feed_options():
 def test_page_walk_returns_rows_in_listing_order(spark):
     positions = [r.position for r in reports.order_page_walk_report(spark, data_dir("odd")).select("position").collect()]
     assert positions == list(range(1, len(positions) + 1))
+
+
+def test_deep_pages_come_from_the_numbered_listing(spark):
+    from spokewise.operators.paging import order_page
+
+    lines = reports._orders(spark, data_dir("odd"))
+    # The last page lies past the end of the listing and is empty both ways.
+    for page in (0, 3, 7, 20_000):
+        by_top_k = order_page(lines, page=page, size=4).collect()
+        by_walk = order_page(lines, page=page, size=4, top_k_max_rows=1).collect()
+        assert by_walk == by_top_k
