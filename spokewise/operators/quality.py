@@ -65,6 +65,22 @@ def unmatched_product_ids(order_lines: DataFrame, products: DataFrame) -> DataFr
     return totals.join(known, "product_id", "left_anti")
 
 
+def unmatched_shop_keys(
+    order_lines: DataFrame, shops: DataFrame, shop_key: str = "order_line"
+) -> DataFrame:
+    """Shop keys of order lines that equal no shop id, with lines and units.
+
+    The shop reports join on the same key, so these units appear in no
+    shop's total and on no heat-map point. As with product ids, lines are
+    reduced to one row per key before the anti join.
+    """
+    totals = order_lines.groupBy(F.col(shop_key).alias("shop_id")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity")
+    )
+    known = shops.select("shop_id").distinct()
+    return totals.join(known, "shop_id", "left_anti")
+
+
 def normalized_key(text: Column) -> Column:
     """Text without outer white space (any Unicode space), lower-cased."""
     return F.lower(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""))

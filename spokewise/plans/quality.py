@@ -49,6 +49,21 @@ GROUP BY product_id
 """
 
 
+def unmatched_shop_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-line shop keys (the line number the shop reports join on) no shop has."""
+    return quality.unmatched_shop_keys(
+        tables.order_lines(spark, data_dir), tables.bike_shops(spark, data_dir)
+    )
+
+
+UNMATCHED_SHOP_KEYS_SQL = """
+SELECT order_line AS shop_id, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS quantity
+FROM order_lines o
+WHERE NOT EXISTS (SELECT 1 FROM bike_shops s WHERE s.shop_id = o.order_line)
+GROUP BY order_line
+"""
+
+
 def category_spellings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top categories and how many spellings map to each after normalising."""
     return quality.category_spellings(tables.bike_catalog(spark, data_dir))

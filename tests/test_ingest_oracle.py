@@ -20,6 +20,7 @@ CASES = {
     "duplicate_order_lines": (quality.duplicate_order_lines_job, quality.DUPLICATE_ORDER_LINES_SQL),
     "duplicate_catalog_ids": (quality.duplicate_catalog_ids_job, quality.DUPLICATE_CATALOG_IDS_SQL),
     "unmatched_product_ids": (quality.unmatched_product_ids_job, quality.UNMATCHED_PRODUCT_IDS_SQL),
+    "unmatched_shop_keys": (quality.unmatched_shop_keys_job, quality.UNMATCHED_SHOP_KEYS_SQL),
     "category_spellings": (quality.category_spellings_job, quality.CATEGORY_SPELLINGS_SQL),
     "late_order_arrivals": (quality.late_order_arrivals_job, quality.LATE_ORDER_ARRIVALS_SQL),
 }
