@@ -49,17 +49,25 @@ def checkpoint_folder(root: str, topic: str) -> str:
     return f"{root.rstrip('/')}/_checkpoints/{topic}"
 
 
-def scan_landing_folder(spark: SparkSession, root: str, topic: str, infer: bool = False) -> DataFrame:
+def scan_landing_folder(
+    spark: SparkSession, root: str, topic: str, infer: bool = False, multi_line: bool = False
+) -> DataFrame:
     """The committed rows of one topic folder as (key, value, topic).
 
     By default the envelope schema is declared. ``infer=True`` lets Spark
     infer column types in an extra pass over the files, then names the
     three columns; payloads are text either way.
+
+    The sink quotes a payload holding a line feed, but a plain scan splits
+    files at every line feed. ``multi_line=True`` reads such payloads whole;
+    it is off by default because it reads each file in one task instead of
+    splitting large files.
     """
+    options = {**CSV_READ_OPTIONS, "multiLine": str(multi_line).lower()}
     try:
         if infer:
             rows = (
-                spark.read.options(**CSV_READ_OPTIONS)
+                spark.read.options(**options)
                 .option("inferSchema", "true")
                 .csv(topic_folder(root, topic))
                 .toDF("key", "value", "topic")
@@ -67,7 +75,7 @@ def scan_landing_folder(spark: SparkSession, root: str, topic: str, infer: bool
         else:
             rows = (
                 spark.read.schema(schemas.LANDING_ENVELOPE)
-                .options(**CSV_READ_OPTIONS)
+                .options(**options)
                 .csv(topic_folder(root, topic))
             )
     except AnalysisException:
@@ -77,8 +85,12 @@ def scan_landing_folder(spark: SparkSession, root: str, topic: str, infer: bool
 
 
 def scan_landing(
-    spark: SparkSession, root: str, topics: Sequence[str] = schemas.SUBSCRIBED_TOPICS, infer: bool = False
+    spark: SparkSession,
+    root: str,
+    topics: Sequence[str] = schemas.SUBSCRIBED_TOPICS,
+    infer: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """The union of the landing folders of ``topics``."""
-    parts = [scan_landing_folder(spark, root, t, infer) for t in topics]
+    parts = [scan_landing_folder(spark, root, t, infer, multi_line) for t in topics]
     return reduce(DataFrame.unionByName, parts)

@@ -56,6 +56,19 @@ def test_landing_restart_lands_each_message_once(spark):
     assert _bag(inferred) == _bag(expected)
 
 
+def test_payloads_with_line_feeds_land_whole(spark):
+    work = tempfile.mkdtemp(prefix="landing-lines-")
+    feed_path, root = os.path.join(work, "feed"), os.path.join(work, "landing")
+    # Payloads made up for the test: line feeds inside, at the end, doubled.
+    values = ["1;Road\nBike;Road;Race;Carbon;100", "2;Gravel;Road;\n;Alloy;90\n", "\n\n", "3;plain;a;b;c;1"]
+    rows = [(b"key", v.encode(), "bikes", 0, i, None, 0) for i, v in enumerate(values)]
+    spark.createDataFrame(rows, schemas.BROKER_MESSAGE).write.parquet(feed_path)
+    landing.land_available(spark, Feed(path=feed_path), root, topics=["bikes"])
+
+    landed = scan_landing(spark, root, topics=["bikes"], multi_line=True)
+    assert sorted(r.value for r in landed.collect()) == sorted(values)
+
+
 def test_order_loading_and_totals_resume_from_checkpoint(spark):
     work = tempfile.mkdtemp(prefix="order-stream-")
     feed_path = os.path.join(work, "feed")
