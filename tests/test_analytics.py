@@ -145,3 +145,25 @@ def test_dashboard_refresh_outputs(spark, tmp_path):
     assert summary["quantity_by_year"] == reports.quantity_by_year(orders).count()
     assert summary["quantity_per_day"] == reports.daily_quantity(orders).count()
     assert summary["top_products"] == 10
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_dashboard_outputs_equal_direct_reports(spark, tmp_path, folder):
+    from spokewise.operators import parse
+    from spokewise.sources.feed import Feed
+    from spokewise.streaming import landing
+
+    path = data_dir(folder)
+    landing_root, out_root = str(tmp_path / "landing"), str(tmp_path / "outputs")
+    landing.land_available(spark, Feed(path=tables.stream_path(path, tables.TOPIC_MESSAGES)), landing_root)
+    dashboard.refresh_dashboard(spark, landing_root, out_root).collect()
+
+    msgs = tables.topic_messages(spark, path)
+    direct = dashboard.dashboard_outputs(
+        parse.parse_orders(parse.route_by_topic(msgs, "orders"), on_error="drop"),
+        parse.parse_products(parse.route_by_topic(msgs, "bikes"), on_error="drop"),
+        parse.parse_shops(parse.route_by_topic(msgs, "bikeshops"), on_error="drop"),
+    )
+    for name, expected in direct.items():
+        stored = spark.read.parquet(f"{out_root}/{name}").select(*expected.columns)
+        assert sorted(map(repr, stored.collect())) == sorted(map(repr, expected.collect())), name
