@@ -16,7 +16,7 @@ or its repeated rows multiply after the reduction.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokewise.operators.calendar import fill_gaps
@@ -380,6 +380,35 @@ def customer_order_summary(order_lines: DataFrame) -> DataFrame:
     )
 
 
+def monthly_new_customer_units(order_lines: DataFrame) -> DataFrame:
+    """Per calendar month, customers ordering for the first time and the rest.
+
+    A customer is new in the month of its first dated order line and
+    returning in every later month it orders in. Lines are first reduced to
+    one row per (customer, month), so finding each customer's first month
+    works on at most one row per month it ordered in, however many lines it
+    has. The null customer id counts as one customer.
+    """
+    per_customer = (
+        _dated(order_lines)
+        .groupBy("customer_id", F.trunc(F.to_date("order_ts"), "month").alias("order_month"))
+        .agg(F.sum("quantity").alias("quantity"))
+    )
+    first_month = F.min("order_month").over(Window.partitionBy("customer_id"))
+    flagged = per_customer.withColumn("_new", F.col("order_month") == first_month)
+    new, returning = F.col("_new"), ~F.col("_new")
+    return (
+        flagged.groupBy("order_month")
+        .agg(
+            F.count(F.when(new, 1)).alias("new_customers"),
+            F.coalesce(F.sum(F.when(new, F.col("quantity"))), F.lit(0)).alias("new_quantity"),
+            F.count(F.when(returning, 1)).alias("returning_customers"),
+            F.coalesce(F.sum(F.when(returning, F.col("quantity"))), F.lit(0)).alias("returning_quantity"),
+        )
+        .orderBy("order_month")
+    )
+
+
 def largest_orders(order_lines: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` orders with the most units; ties by order id."""
     totals = order_lines.groupBy("order_id").agg(

@@ -323,6 +323,25 @@ FROM cal LEFT JOIN d ON cal.month = d.month ORDER BY 1
 """
 
 
+def monthly_new_customer_units_report(spark, data_dir):
+    """Per month over all data: new and returning customers and their units."""
+    return reports.monthly_new_customer_units(_orders(spark, data_dir))
+
+
+MONTHLY_NEW_CUSTOMER_UNITS_SQL = """
+WITH m AS (SELECT customer_id, CAST(date_trunc('month', order_ts) AS DATE) AS order_month,
+                  sum(quantity) AS quantity
+           FROM order_lines WHERE order_ts IS NOT NULL GROUP BY 1, 2),
+f AS (SELECT *, order_month = min(order_month) OVER (PARTITION BY customer_id) AS is_new FROM m)
+SELECT order_month,
+       count(*) FILTER (WHERE is_new) AS new_customers,
+       CAST(coalesce(sum(quantity) FILTER (WHERE is_new), 0) AS BIGINT) AS new_quantity,
+       count(*) FILTER (WHERE NOT is_new) AS returning_customers,
+       CAST(coalesce(sum(quantity) FILTER (WHERE NOT is_new), 0) AS BIGINT) AS returning_quantity
+FROM f GROUP BY 1 ORDER BY 1
+"""
+
+
 def quantity_by_customer_report(spark, data_dir, start=REPORT_START, end=REPORT_END):
     """Units per customer id in the range."""
     return reports.quantity_by_customer(_orders(spark, data_dir), start, end)

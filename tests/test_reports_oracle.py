@@ -29,6 +29,7 @@ CASES = {
     "cumulative_daily_quantity": (r.cumulative_daily_quantity_report, r.CUMULATIVE_DAILY_QUANTITY_SQL, True),
     "rolling_7_day_quantity": (r.rolling_7_day_quantity_report, r.ROLLING_7_DAY_QUANTITY_SQL, True),
     "monthly_quantity": (r.monthly_quantity_report, r.MONTHLY_QUANTITY_SQL, True),
+    "monthly_new_customer_units": (r.monthly_new_customer_units_report, r.MONTHLY_NEW_CUSTOMER_UNITS_SQL, True),
     "quantity_by_customer": (r.quantity_by_customer_report, r.QUANTITY_BY_CUSTOMER_SQL, False),
     "quantity_by_product": (r.quantity_by_product_report, r.QUANTITY_BY_PRODUCT_SQL, False),
     "quantity_by_shop": (r.quantity_by_shop_report, r.QUANTITY_BY_SHOP_SQL, False),
