@@ -167,3 +167,24 @@ def test_dashboard_outputs_equal_direct_reports(spark, tmp_path, folder):
     for name, expected in direct.items():
         stored = spark.read.parquet(f"{out_root}/{name}").select(*expected.columns)
         assert sorted(map(repr, stored.collect())) == sorted(map(repr, expected.collect())), name
+
+
+def test_run_together_finishes_every_task_then_raises():
+    import threading
+
+    finished = []
+    gate = threading.Event()
+
+    def slow():
+        gate.wait(5)
+        finished.append("slow")
+        return 1
+
+    def bad():
+        gate.set()
+        raise ValueError("bad output")
+
+    with pytest.raises(ValueError, match="bad output"):
+        dashboard.run_together({"slow": slow, "bad": bad})
+    assert finished == ["slow"]
+    assert dashboard.run_together({"a": lambda: 1, "b": lambda: 2}) == {"a": 1, "b": 2}
