@@ -65,11 +65,21 @@ def dashboard_outputs(
     }
 
 
-def load_landed_entities(spark: SparkSession, landing_root: str, tables_root: str, on_error: str = "drop"):
-    """Parse the landed topics once into typed tables (orders, products, shops)."""
-    orders = parse.parse_orders(scan_landing_folder(spark, landing_root, schemas.ORDERS_TOPIC), on_error)
-    products = parse.parse_products(scan_landing_folder(spark, landing_root, schemas.PRODUCTS_TOPIC), on_error)
-    shops = parse.parse_shops(scan_landing_folder(spark, landing_root, schemas.SHOPS_TOPIC), on_error)
+def load_landed_entities(
+    spark: SparkSession, landing_root: str, tables_root: str, on_error: str = "drop", multi_line: bool = False
+):
+    """Parse the landed topics once into typed tables (orders, products, shops).
+
+    ``multi_line`` is passed to the landing scan, for payloads holding line
+    feeds (see ``sources.landing.scan_landing_folder``).
+    """
+
+    def landed(topic: str) -> DataFrame:
+        return scan_landing_folder(spark, landing_root, topic, multi_line=multi_line)
+
+    orders = parse.parse_orders(landed(schemas.ORDERS_TOPIC), on_error)
+    products = parse.parse_products(landed(schemas.PRODUCTS_TOPIC), on_error)
+    shops = parse.parse_shops(landed(schemas.SHOPS_TOPIC), on_error)
     stored = run_together(
         {
             "order_lines": lambda: write_typed_table(
@@ -83,10 +93,18 @@ def load_landed_entities(spark: SparkSession, landing_root: str, tables_root: st
 
 
 def refresh_dashboard(
-    spark: SparkSession, landing_root: str, out_root: str, start=None, end=None, on_error: str = "drop"
+    spark: SparkSession,
+    landing_root: str,
+    out_root: str,
+    start=None,
+    end=None,
+    on_error: str = "drop",
+    multi_line: bool = False,
 ) -> DataFrame:
     """Compute and store every dashboard output; returns (output, rows)."""
-    order_lines, products, shops = load_landed_entities(spark, landing_root, f"{out_root}/tables", on_error)
+    order_lines, products, shops = load_landed_entities(
+        spark, landing_root, f"{out_root}/tables", on_error, multi_line
+    )
 
     def store(name: str, df: DataFrame) -> Callable[[], DataFrame]:
         def write() -> DataFrame:
