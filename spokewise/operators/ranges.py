@@ -13,23 +13,29 @@ skipped without being listed or opened.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.dates import timestamp_ntz
 
 
-def filter_date_range(order_lines: DataFrame, start=None, end=None, ts: str = "order_ts") -> DataFrame:
-    """Order lines with ``start <= order_ts <= end``; all columns unchanged."""
+def in_date_range(start=None, end=None, ts: str = "order_ts") -> Column:
+    """True where ``start <= ts <= end``; false for a line with no time."""
     cond = F.col(ts).isNotNull()
-    with_year = ts == "order_ts" and "order_year" in order_lines.columns
     if start is not None:
         cond = cond & (F.col(ts) >= timestamp_ntz(start))
-        if with_year:
-            cond = cond & (F.col("order_year") >= F.year(timestamp_ntz(start)))
     if end is not None:
         cond = cond & (F.col(ts) <= timestamp_ntz(end))
-        if with_year:
+    return cond
+
+
+def filter_date_range(order_lines: DataFrame, start=None, end=None, ts: str = "order_ts") -> DataFrame:
+    """Order lines with ``start <= order_ts <= end``; all columns unchanged."""
+    cond = in_date_range(start, end, ts)
+    if ts == "order_ts" and "order_year" in order_lines.columns:
+        if start is not None:
+            cond = cond & (F.col("order_year") >= F.year(timestamp_ntz(start)))
+        if end is not None:
             cond = cond & (F.col("order_year") <= F.year(timestamp_ntz(end)))
     return order_lines.where(cond)
 

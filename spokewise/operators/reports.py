@@ -26,7 +26,7 @@ from spokewise.operators.joins import (
     join_product_totals,
     join_shop_totals,
 )
-from spokewise.operators.ranges import filter_date_range
+from spokewise.operators.ranges import filter_date_range, in_date_range
 from spokewise.operators.ranking import top_k, top_k_per_group, top_k_ranked
 
 DASHBOARD_SHOP_KEY = "order_line"
@@ -50,6 +50,15 @@ def quantity_by_year(order_lines: DataFrame) -> DataFrame:
     )
 
 
+def quantity_by_year_from_totals(year_product_totals: DataFrame) -> DataFrame:
+    """``quantity_by_year`` from (order_year, product_id, ..., quantity) totals."""
+    return (
+        year_product_totals.groupBy("order_year")
+        .agg(F.sum("quantity").alias("quantity"))
+        .orderBy("order_year")
+    )
+
+
 def _year_product_totals(order_lines: DataFrame) -> DataFrame:
     return (
         _dated(order_lines)
@@ -98,10 +107,17 @@ def price_by_year(
     sums = _catalog_price_sums(products)
     joined = _lines_with_product(order_lines, sums, broadcast_max_rows)
     if joined is None:
-        joined = _year_product_totals(order_lines).join(sums, "product_id", "left")
-        weight = F.col("quantity") if weighted else F.col("lines")
-    else:
-        weight = F.col("quantity") if weighted else F.lit(1)
+        return price_by_year_from_totals(_year_product_totals(order_lines), products, weighted)
+    return _price_sums_per_year(joined, F.col("quantity") if weighted else F.lit(1), weighted)
+
+
+def price_by_year_from_totals(year_product_totals: DataFrame, products: DataFrame, weighted: bool = False) -> DataFrame:
+    """``price_by_year`` from (order_year, product_id, lines, quantity) totals."""
+    joined = year_product_totals.join(_catalog_price_sums(products), "product_id", "left")
+    return _price_sums_per_year(joined, F.col("quantity") if weighted else F.col("lines"), weighted)
+
+
+def _price_sums_per_year(joined: DataFrame, weight, weighted: bool) -> DataFrame:
     name, out_type = ("revenue", "decimal(38,2)") if weighted else ("price", "decimal(28,2)")
     return (
         joined.groupBy("order_year")
@@ -188,6 +204,11 @@ def daily_quantity(order_lines: DataFrame, start=None, end=None) -> DataFrame:
         filter_date_range(order_lines, start, end).withColumn("order_date", F.to_date("order_ts")),
         "order_date",
     )
+    return daily_quantity_from_totals(daily)
+
+
+def daily_quantity_from_totals(daily: DataFrame) -> DataFrame:
+    """Gap-filled series from (order_date, quantity) totals."""
     return fill_gaps(daily, "order_date", "quantity", step="day")
 
 
@@ -230,7 +251,12 @@ def _product_order():
 
 def top_products(order_lines: DataFrame, products: DataFrame, start=None, end=None, n: int = 10) -> DataFrame:
     """The ``n`` best-selling products of the range, labelled by model."""
-    joined = join_product_totals(quantity_by_product(order_lines, start, end), products, ["model"])
+    return top_products_from_totals(quantity_by_product(order_lines, start, end), products, n)
+
+
+def top_products_from_totals(totals: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
+    """``top_products`` from (product_id, quantity) totals."""
+    joined = join_product_totals(totals, products, ["model"])
     return top_k(joined, n, _product_order()).select("product_id", "model", "quantity")
 
 
@@ -250,7 +276,11 @@ def top_products_per_category(
 
 def top_customers(order_lines: DataFrame, start=None, end=None, n: int = 10) -> DataFrame:
     """The ``n`` customers with the most units; ids tie-break as strings."""
-    totals = quantity_by_customer(order_lines, start, end)
+    return top_customers_from_totals(quantity_by_customer(order_lines, start, end), n)
+
+
+def top_customers_from_totals(totals: DataFrame, n: int = 10) -> DataFrame:
+    """``top_customers`` from (customer_id, quantity) totals."""
     ranked = top_k_ranked(totals, n, [F.col("quantity").desc(), F.col("customer_id").asc()])
     return ranked.select(F.col("rank").cast("int"), "customer_id", "quantity")
 
@@ -268,7 +298,12 @@ def top_shops(
     order_lines: DataFrame, shops: DataFrame, start=None, end=None, shop_key: str = DASHBOARD_SHOP_KEY, n: int = 10
 ) -> DataFrame:
     """The ``n`` shop keys with the most units, labelled by shop name."""
-    joined = join_shop_totals(quantity_by_shop(order_lines, start, end, shop_key), shops, ["shop_name"])
+    return top_shops_from_totals(quantity_by_shop(order_lines, start, end, shop_key), shops, n)
+
+
+def top_shops_from_totals(totals: DataFrame, shops: DataFrame, n: int = 10) -> DataFrame:
+    """``top_shops`` from (shop_id, quantity) totals."""
+    joined = join_shop_totals(totals, shops, ["shop_name"])
     order = [F.col("quantity").desc(), F.col("shop_id").asc(), F.col("shop_name").asc_nulls_first()]
     return top_k(joined, n, order).select("shop_id", "shop_name", "quantity")
 
@@ -286,7 +321,12 @@ def shop_density_points(
     The weight is 1, as the dashboard draws it, or the key's units with
     ``weighted=True``. Unmatched keys keep null coordinates.
     """
-    located = shop_totals_with_location(order_lines, shops, start, end, shop_key)
+    return shop_density_points_from_totals(quantity_by_shop(order_lines, start, end, shop_key), shops, weighted)
+
+
+def shop_density_points_from_totals(totals: DataFrame, shops: DataFrame, weighted: bool = False) -> DataFrame:
+    """``shop_density_points`` from (shop_id, quantity) totals."""
+    located = join_shop_totals(totals, shops)
     weight = F.col("quantity") if weighted else F.lit(1).cast("bigint")
     return located.select("shop_id", "latitude", "longitude", weight.alias("weight"))
 
@@ -312,6 +352,70 @@ def shop_density_grid(
     ).agg(F.count(F.lit(1)).alias("points"), F.sum("quantity").alias("quantity"))
 
 
+# Grouping sets of the dashboard's totals, by name. "year_product" covers
+# every dated line; the others only lines in the chosen date range.
+DASHBOARD_TOTAL_SETS = {
+    "year_product": ("order_year", "product_id"),
+    "day": ("order_date",),
+    "customer": ("customer_id",),
+    "product": ("product_id",),
+    "shop": ("shop_id",),
+}
+_TOTAL_KEYS = ("order_year", "order_date", "customer_id", "product_id", "shop_id")
+
+
+def dashboard_totals(
+    order_lines: DataFrame, start=None, end=None, shop_key: str = DASHBOARD_SHOP_KEY
+) -> DataFrame:
+    """Every total the dashboard's charts need, from one pass over the lines.
+
+    One grouping-sets aggregation (one scan, partial aggregation per set
+    before one shuffle) replaces a scan per chart. Each row carries the set
+    it belongs to (``totals``, a key of ``DASHBOARD_TOTAL_SETS``), that
+    set's key columns (the others are null), and ``all_lines`` /
+    ``all_quantity`` over every dated line and ``lines`` / ``quantity`` over
+    the lines in the date range. ``dashboard_total`` reads one set back.
+    """
+    keyed = _dated(order_lines).select(
+        _year(),
+        F.to_date("order_ts").alias("order_date"),
+        "customer_id",
+        "product_id",
+        F.col(shop_key).alias("shop_id"),
+        "quantity",
+        in_date_range(start, end).alias("_in_range"),
+    )
+    # grouping_id() has one bit per key, the first key highest; a bit is set
+    # when the key is not grouped in the row's set.
+    set_name = None
+    for name, keys in DASHBOARD_TOTAL_SETS.items():
+        bits = sum(1 << (len(_TOTAL_KEYS) - 1 - i) for i, k in enumerate(_TOTAL_KEYS) if k not in keys)
+        matches = F.grouping_id() == bits
+        set_name = F.when(matches, name) if set_name is None else set_name.when(matches, name)
+    in_range = F.col("_in_range")
+    return keyed.groupingSets([list(keys) for keys in DASHBOARD_TOTAL_SETS.values()], *_TOTAL_KEYS).agg(
+        set_name.alias("totals"),
+        F.count(F.lit(1)).alias("all_lines"),
+        F.sum("quantity").alias("all_quantity"),
+        F.count(F.when(in_range, 1)).alias("lines"),
+        F.sum(F.when(in_range, F.col("quantity"))).alias("quantity"),
+    )
+
+
+def dashboard_total(totals: DataFrame, name: str) -> DataFrame:
+    """One set of ``dashboard_totals`` with its key columns.
+
+    The year-product set keeps every dated line as (order_year, product_id,
+    lines, quantity); the ranged sets keep the keys with lines in range as
+    (key, quantity).
+    """
+    keys = list(DASHBOARD_TOTAL_SETS[name])
+    rows = totals.where(F.col("totals") == name)
+    if name == "year_product":
+        return rows.select(*keys, F.col("all_lines").alias("lines"), F.col("all_quantity").alias("quantity"))
+    return rows.where(F.col("lines") > 0).select(*keys, "quantity")
+
+
 def top_products_per_year(order_lines: DataFrame, n: int = 5) -> DataFrame:
     totals = _dated(order_lines).groupBy(_year(), "product_id").agg(F.sum("quantity").alias("quantity"))
     order = [F.col("quantity").desc(), F.col("product_id").asc()]

@@ -7,6 +7,12 @@ landed folders once into typed tables, computes the eight outputs from
 them and writes each as a Parquet table under an output folder; the result
 lists each output with its row count.
 
+The seven charts other than the order table are all totals of order lines
+by some key. A refresh computes them in one pass over the lines (one
+grouping-sets aggregation, see ``operators.reports.dashboard_totals``),
+writes those totals once, and derives the charts from that small table, so
+the fact table is read once for the charts rather than once per chart.
+
 The three typed tables, and then the eight outputs, are independent Spark
 jobs, so each group is submitted together from a small thread pool. A
 small output keeps only a few cores busy; submitted one after another they
@@ -65,6 +71,29 @@ def dashboard_outputs(
     }
 
 
+def dashboard_outputs_from_totals(
+    order_lines: DataFrame, totals: DataFrame, products: DataFrame, shops: DataFrame
+) -> dict[str, DataFrame]:
+    """The eight outputs, the charts taken from ``reports.dashboard_totals``.
+
+    Equal to ``dashboard_outputs`` over the same lines and date range.
+    """
+
+    def total(name: str) -> DataFrame:
+        return reports.dashboard_total(totals, name)
+
+    return {
+        "orders_table": paging.order_listing(order_lines),
+        "heat_map": reports.shop_density_points_from_totals(total("shop"), shops),
+        "quantity_by_year": reports.quantity_by_year_from_totals(total("year_product")),
+        "price_by_year": reports.price_by_year_from_totals(total("year_product"), products),
+        "quantity_per_day": reports.daily_quantity_from_totals(total("day")),
+        "top_customers": reports.top_customers_from_totals(total("customer")),
+        "top_products": reports.top_products_from_totals(total("product"), products),
+        "top_shops": reports.top_shops_from_totals(total("shop"), shops),
+    }
+
+
 def load_landed_entities(
     spark: SparkSession, landing_root: str, tables_root: str, on_error: str = "drop", multi_line: bool = False
 ):
@@ -114,7 +143,8 @@ def refresh_dashboard(
 
         return write
 
-    outputs = dashboard_outputs(order_lines, products, shops, start, end)
+    totals = write_typed_table(reports.dashboard_totals(order_lines, start, end), f"{out_root}/tables/totals")
+    outputs = dashboard_outputs_from_totals(order_lines, totals, products, shops)
     stored = run_together({name: store(name, df) for name, df in outputs.items()})
     counts = [
         df.groupBy().count().select(F.lit(name).alias("output"), F.col("count").alias("rows"))

@@ -188,3 +188,19 @@ def test_run_together_finishes_every_task_then_raises():
         dashboard.run_together({"slow": slow, "bad": bad})
     assert finished == ["slow"]
     assert dashboard.run_together({"a": lambda: 1, "b": lambda: 2}) == {"a": 1, "b": 2}
+
+
+@pytest.mark.parametrize(
+    "start,end", [(None, None), ("2020-03-15", "2021-07-01 12:00:00"), (None, "2019-02-01"), ("2030-01-01", None)]
+)
+def test_one_pass_totals_give_the_direct_charts(spark, start, end):
+    path = data_dir("odd")
+    lines = tables.order_lines(spark, path)
+    products, shops = tables.bike_catalog(spark, path), tables.bike_shops(spark, path)
+    totals = reports.dashboard_totals(lines, start, end).cache()
+    from_totals = dashboard.dashboard_outputs_from_totals(lines, totals, products, shops)
+    direct = dashboard.dashboard_outputs(lines, products, shops, start, end)
+    for name, expected in direct.items():
+        got = from_totals[name].select(*expected.columns)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect())), name
+    totals.unpersist()
