@@ -1,4 +1,4 @@
-"""Data-quality checks on small rows built here, including odd ones."""
+"""Data-quality checks and the dashboard's one-pass totals on small rows built here, including odd ones."""
 
 from spokewise import schemas
 from spokewise.operators import quality
@@ -37,3 +37,32 @@ def test_unmatched_shop_keys_by_customer(spark):
     shops = spark.createDataFrame([("1", "Shop one", "A", "AA", 1.0, 2.0)], schemas.SHOPS)
     rows = quality.unmatched_shop_keys(lines, shops, shop_key="customer_id").collect()
     assert [(r.shop_id, r.lines, r.quantity) for r in rows] == [("7", 1, 3)]
+
+
+def test_dashboard_totals_keep_null_keys_in_their_own_set(spark):
+    import datetime as dt
+
+    from spokewise.operators import reports
+
+    ts = dt.datetime
+    lines = spark.createDataFrame(
+        [
+            ("1", 1, "7", ts(2021, 3, 1, 9), None, "p1", 2),
+            ("2", 1, None, ts(2021, 3, 1, 10), "c1", None, 3),
+            ("3", 2, "7", ts(2020, 5, 5), "c2", "p2", 4),  # before the range
+            ("4", 3, "8", None, "c3", "p3", 9),  # no order time: in no set
+        ],
+        schemas.ORDER_LINES,
+    )
+    totals = reports.dashboard_totals(lines, "2021-01-01", "2021-12-31")
+
+    def rows(name):
+        return sorted(map(tuple, reports.dashboard_total(totals, name).collect()), key=repr)
+
+    assert rows("customer") == sorted([(None, 2), ("c1", 3)], key=repr)
+    assert rows("product") == sorted([("p1", 2), (None, 3)], key=repr)
+    assert rows("shop") == sorted([("7", 2), (None, 3)], key=repr)
+    assert rows("day") == [(dt.date(2021, 3, 1), 5)]
+    assert rows("year_product") == sorted(
+        [(2021, "p1", 1, 2), (2021, None, 1, 3), (2020, "p2", 1, 4)], key=repr
+    )
