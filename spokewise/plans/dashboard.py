@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from spokewise import schemas
 from spokewise.operators import paging, parse, reports
-from spokewise.plans.ingest import ORDER_LINES_PARTITIONING, write_typed_table
+from spokewise.plans.ingest import ORDER_LINES_PARTITIONING, ORDER_LINES_SORT, write_typed_table
 from spokewise.session import scratch_dir
 from spokewise.sources import tables
 from spokewise.sources.feed import Feed
@@ -112,7 +112,7 @@ def load_landed_entities(
     stored = run_together(
         {
             "order_lines": lambda: write_typed_table(
-                orders, f"{tables_root}/order_lines", ORDER_LINES_PARTITIONING
+                orders, f"{tables_root}/order_lines", ORDER_LINES_PARTITIONING, ORDER_LINES_SORT
             ),
             "products": lambda: write_typed_table(products, f"{tables_root}/products"),
             "shops": lambda: write_typed_table(shops, f"{tables_root}/shops"),

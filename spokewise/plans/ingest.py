@@ -18,24 +18,36 @@ def _topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     return parse.route_by_topic(tables.topic_messages(spark, data_dir), topic)
 
 
-def write_typed_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def write_typed_table(
+    df: DataFrame, path: str, partition_by: tuple[str, ...] = (), sort_within: tuple[str, ...] = ()
+) -> DataFrame:
     """Write a typed table as Parquet to a new folder and read it back.
 
     Partition columns must be the last columns of ``df`` so that the table
-    reads back with the same column order.
+    reads back with the same column order. ``sort_within`` sorts each
+    task's rows (after the partition columns, which the write sorts by
+    anyway) without a shuffle, so every row group covers a narrow range of
+    those columns.
     """
+    if sort_within:
+        df = df.sortWithinPartitions(*partition_by, *sort_within)
     df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # Order lines are stored by year: ranged reports then skip whole years.
 ORDER_LINES_PARTITIONING = ("order_year",)
+# Within a year, rows are stored by order time, so a date range inside a
+# year skips most row groups by their min/max statistics.
+ORDER_LINES_SORT = ("order_ts",)
 
 
 def load_order_lines_job(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:
     """Typed order-lines table (with date parts) from the orders topic."""
     typed = parse.parse_orders(_topic(spark, data_dir, schemas.ORDERS_TOPIC), on_error)
-    return write_typed_table(typed, scratch_dir(spark, "order_lines"), ORDER_LINES_PARTITIONING)
+    return write_typed_table(
+        typed, scratch_dir(spark, "order_lines"), ORDER_LINES_PARTITIONING, ORDER_LINES_SORT
+    )
 
 
 def load_products_job(spark: SparkSession, data_dir: str, on_error: str = "drop") -> DataFrame:

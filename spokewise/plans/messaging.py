@@ -17,6 +17,7 @@ from spokewise.plans.ingest import (
     LOAD_ORDER_LINES_SQL,
     LOAD_PRODUCTS_SQL,
     ORDER_LINES_PARTITIONING,
+    ORDER_LINES_SORT,
     parsed_orders_sql,
     write_typed_table,
 )
@@ -92,7 +93,10 @@ def exports_to_quantity_by_year_job(spark: SparkSession, data_dir: str) -> DataF
     landing.land_available(spark, publish.log_feed(f"{work}/topic_log"), f"{work}/landing")
     landed_orders = scan_landing_folder(spark, f"{work}/landing", schemas.ORDERS_TOPIC)
     typed = write_typed_table(
-        parse.parse_orders(landed_orders, on_error="drop"), f"{work}/order_lines", ORDER_LINES_PARTITIONING
+        parse.parse_orders(landed_orders, on_error="drop"),
+        f"{work}/order_lines",
+        ORDER_LINES_PARTITIONING,
+        ORDER_LINES_SORT,
     )
     return reports.quantity_by_year(typed)
 

@@ -61,6 +61,27 @@ def test_year_partitioned_order_lines_skip_years(spark, capsys, tmp_path):
     ).count()
 
 
+def test_order_lines_are_stored_by_time_within_each_year(spark, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from spokewise.operators.parse import with_date_parts
+    from spokewise.plans.ingest import ORDER_LINES_PARTITIONING, ORDER_LINES_SORT, write_typed_table
+    from spokewise.sources import tables
+
+    lines = with_date_parts(tables.order_lines(spark, data_dir("odd"))).repartition(3)
+    folder = tmp_path / "order_lines"
+    stored = write_typed_table(lines, str(folder), ORDER_LINES_PARTITIONING, ORDER_LINES_SORT)
+    files = glob.glob(str(folder / "*" / "*.parquet"))
+    assert len(files) > 1
+    for path in files:
+        times = [t for t in pq.ParquetFile(path).read(columns=["order_ts"]).column("order_ts").to_pylist() if t]
+        assert times == sorted(times)
+    assert stored.count() == lines.count()
+    assert stored.columns == lines.columns
+
+
 def test_topic_log_reader_opens_one_topic(spark, capsys, tmp_path):
     from spokewise.sources import publish
 
