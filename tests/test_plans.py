@@ -136,3 +136,12 @@ def test_deep_pages_come_from_the_numbered_listing(spark):
         by_top_k = order_page(lines, page=page, size=4).collect()
         by_walk = order_page(lines, page=page, size=4, top_k_max_rows=1).collect()
         assert by_walk == by_top_k
+
+
+def test_only_shallow_pages_are_a_top_k(spark, capsys):
+    from spokewise.operators.paging import order_page
+
+    lines = reports._orders(spark, data_dir("sf0.001"))
+    assert "TakeOrderedAndProject" in _plan(order_page(lines, page=2, size=10), capsys)
+    deep = _plan(order_page(lines, page=2, size=10, top_k_max_rows=20), capsys)
+    assert "TakeOrderedAndProject" not in deep
