@@ -1,5 +1,7 @@
 """Physical plans have the shape the reports rely on at scale."""
 
+import re
+
 import pytest
 
 from spokewise.plans import reports
@@ -145,3 +147,13 @@ def test_only_shallow_pages_are_a_top_k(spark, capsys):
     assert "TakeOrderedAndProject" in _plan(order_page(lines, page=2, size=10), capsys)
     deep = _plan(order_page(lines, page=2, size=10, top_k_max_rows=20), capsys)
     assert "TakeOrderedAndProject" not in deep
+
+
+def test_dashboard_totals_scan_the_lines_once(spark, capsys):
+    from spokewise.operators import reports as ops
+
+    lines = reports._orders(spark, data_dir("sf0.001"))
+    plan = _plan(ops.dashboard_totals(lines, "2021-01-01", "2021-12-31"), capsys)
+    # Each node has one numbered detail header, e.g. "(1) Scan parquet".
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.MULTILINE)) == 1
+    assert "Expand" in plan and "partial_sum" in plan
