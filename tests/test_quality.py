@@ -1,4 +1,4 @@
-"""Data-quality checks and the dashboard's one-pass totals on small rows built here, including odd ones."""
+"""Quality checks, the dashboard's one-pass totals and customer months on small rows built here, including odd ones."""
 
 from spokewise import schemas
 from spokewise.operators import quality
@@ -66,3 +66,27 @@ def test_dashboard_totals_keep_null_keys_in_their_own_set(spark):
     assert rows("year_product") == sorted(
         [(2021, "p1", 1, 2), (2021, None, 1, 3), (2020, "p2", 1, 4)], key=repr
     )
+
+
+def test_new_and_returning_customers_per_month(spark):
+    import datetime as dt
+
+    from spokewise.operators import reports
+
+    ts = dt.datetime
+    lines = spark.createDataFrame(
+        [
+            ("1", 1, "1", ts(2021, 1, 5), "a", "p1", 2),
+            ("2", 1, "2", ts(2021, 1, 20), "a", "p2", 3),  # same customer, same month
+            ("3", 2, "1", ts(2021, 1, 31, 23, 59), "b", "p1", 1),
+            ("4", 3, "1", ts(2021, 3, 1), "a", "p1", 4),  # back after a gap
+            ("5", 4, "1", ts(2021, 3, 2), "c", "p1", 5),
+            ("6", 5, "1", None, "d", "p1", 7),  # no order time: counted nowhere
+        ],
+        schemas.ORDER_LINES,
+    )
+    rows = [tuple(r) for r in reports.monthly_new_customer_units(lines).collect()]
+    assert rows == [
+        (dt.date(2021, 1, 1), 2, 6, 0, 0),
+        (dt.date(2021, 3, 1), 1, 5, 1, 4),
+    ]
