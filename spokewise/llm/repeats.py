@@ -5,17 +5,19 @@ Two operators remove repeated passages, one over bytes and one over words. A
 document. Both operators need all occurrences of a repeated window in one
 task, without moving every window of the corpus:
 
-1. Every window has an *anchor*, the smallest hash among its shingles of
+1. Copies of a whole text repeat all of its first document, so only that one
+   is looked at further.
+2. Every window has an *anchor*, the smallest hash among its shingles of
    ``shingle`` units. Equal windows have equal anchors. Consecutive windows
    with the same anchor form a *run*, so a document gives one small row per
    run instead of one per window.
-2. Anchors seen once cannot belong to a repeated window. Only the runs of the
+3. Anchors seen once cannot belong to a repeated window. Only the runs of the
    others are cut out of the texts and dealt out by their anchor. Runs with
    equal text are merged before the shuffle.
-3. An anchor with more than ``max_group`` occurrences is not used as a key.
+4. An anchor with more than ``max_group`` occurrences is not used as a key.
    Its windows are dealt out one by one, each under its own hash, so merged
    copies are all that meets in a task and no group outgrows memory.
-4. In every task the operator's own method says which windows are equal. The
+5. In every task the operator's own method says which windows are equal. The
    first of them is reported, and everything else repeats an earlier text.
 
 Nothing is sampled or capped. All steps are exact but for the anchors, and an
@@ -29,6 +31,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -111,6 +114,9 @@ def find_runs(codes: np.ndarray, bounds: np.ndarray, size: int, shingle: int) ->
 def _runs(windows: Windows):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", PIECE_BYTES):
+            batch = batch.filter(pc.is_null(batch.column("copy")))
+            if not batch.num_rows:
+                continue
             codes, bounds = windows.codes(batch.column("text"))
             anchor, row, start, count = find_runs(codes, bounds, windows.size, windows.shingle)
             doc, part = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "part"))
@@ -265,15 +271,26 @@ def _remove(windows: Windows, finish: Callable, names: list[str], kinds: list[pa
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", 4 * PIECE_BYTES):
             rows = []
-            for text, runs, firsts in zip(*(batch.column(c) for c in ("text", "runs", "firsts"))):
-                found = pair(runs)
-                rows.append(finish(text.as_buffer().to_pybytes(), spans(found, pair(firsts)) if found else []))
+            for text, copy, runs, firsts in zip(*(batch.column(c) for c in ("text", "copy", "runs", "firsts"))):
+                found, text = pair(runs), text.as_buffer().to_pybytes()
+                if copy.is_valid:
+                    count = len(windows.units(text))
+                    rows.append(finish(text, [(0, count)] if count >= windows.size else []))
+                else:
+                    rows.append(finish(text, spans(found, pair(firsts)) if found else []))
             arrays = [batch.column("doc"), batch.column("row"), *(pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds))]
             yield pa.RecordBatch.from_arrays(arrays, ["doc", "row", *names])
 
     return run
 
 
+def later_copies(texts: DataFrame) -> DataFrame:
+    """``(doc, part, copy)`` of the texts that a smaller document has as well."""
+    digests = texts.select("doc", "part", F.unhex(F.md5("text")).alias("digest")).distinct()
+    first = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return digests.join(first, "digest").where("doc != first").select("doc", "part", F.lit(True).alias("copy"))
+
+
 def remove_repeats(docs: DataFrame, id_col: str, text_col: str, windows: Windows, finish: Callable, schema: str) -> DataFrame:
     """One row per document: its id and what ``finish(text, spans)`` returns.
 
@@ -282,12 +299,13 @@ def remove_repeats(docs: DataFrame, id_col: str, text_col: str, windows: Windows
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     texts = keyed(docs, id_col, text_col, F.struct(*others).alias("row"))
+    texts = texts.join(later_copies(texts), ["doc", "part"], "left")
     runs = texts.mapInArrow(_runs(windows), RUN_SCHEMA)
     seen = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("seen")).where("seen > 1")
     shared = runs.join(seen, "anchor").groupBy("doc", "part").agg(
         F.collect_list(F.struct("start", "count", "anchor", (F.col("seen") > windows.max_group).alias("many"))).alias("runs")
     )
-    # Both uses below read the same shuffled texts.
+    # All uses of the texts read them from one shuffle.
     marked = texts.join(shared, ["doc", "part"], "left")
     candidates = marked.mapInArrow(_candidates(windows), CANDIDATE_SCHEMA)
     firsts = candidates.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_firsts(windows), FIRST_SCHEMA)
