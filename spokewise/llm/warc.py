@@ -2,7 +2,7 @@
 
 Pages are written by Spark's text sink: a record is text, and the line
 separator of the sink is the blank line that ends a record. So archives can go
-to any store Spark writes to.
+to any store Spark writes to. Each file is one compressed member.
 
 The reader checks every record: its version line, its headers, its length, the
 blank line behind it, and the digest of its payload. When a check fails it
@@ -32,7 +32,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 #: Payloads under this many bytes are always stored in full.
 LEAST_REVISIT_BYTES = 100
 RECORDS_PER_FILE = 10_000
-#: Compressed bytes decoded at once.
+#: Compressed bytes decoded at once; damage costs the records of one such part.
 CHUNK = 1 << 16
 
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
@@ -62,46 +62,48 @@ class Record:
         return self.block.partition(b"\r\n\r\n")[2]
 
 
-def _record_at(data: bytes, at: int) -> tuple[Record, int] | str:
-    """The record that starts at ``at`` and where it ends, or what is wrong."""
+def _record_at(data: bytes, at: int) -> tuple[list[Record], int, str | None]:
+    """The record that starts at ``at``, where it ends, and what is wrong."""
     if not _VERSION.match(data, at):
-        return "no version line"
+        return [], at, "no version line"
     stop = data.find(b"\r\n\r\n", at)
     if stop < 0:
-        return "headers do not end"
+        return [], at, "headers do not end"
     lines = data[at:stop].decode("utf-8", "replace").split("\r\n")[1:]
     headers = {name.strip().lower(): value.strip() for name, colon, value in (line.partition(":") for line in lines) if colon}
     size = headers.get("content-length", "")
     if not (size.isascii() and size.isdigit()) or "warc-type" not in headers:
-        return "headers are incomplete"
+        return [], at, "headers are incomplete"
     end = stop + 4 + int(size)
     if data[end : end + 4] != b"\r\n\r\n":
-        return "length does not fit"
+        return [], at, "length does not fit"
     record = Record(at, end + 4, headers, data[stop + 4 : end])
     if headers["warc-type"] == "revisit" and (size := _HTTP_SIZE.search(record.block)):
         headers["http-content-length"] = size[1].decode()
     kind, _, digest = headers.get("warc-payload-digest", "").partition(":")
     if kind == "sha256" and headers["warc-type"] != "revisit" and hashlib.sha256(record.payload()).hexdigest() != digest:
-        return "digest does not fit"
-    return record, end + 4
+        return [], at, "digest does not fit"
+    return [record], end + 4, None
 
 
-def _member_at(data: bytes, at: int) -> tuple[list[Record], int] | str:
-    """The records of the compressed member at ``at`` and where it ends."""
+def _member_at(data: bytes, at: int) -> tuple[list[Record], int, str | None]:
+    """The records of the compressed member at ``at``, where it ends, and what
+    is wrong with it. A damaged member gives the records before the damage."""
     member, content, end = zlib.decompressobj(31), [], at
-    try:
-        while not member.eof and end < len(data):
+    problem = None
+    while not member.eof and end < len(data) and not problem:
+        try:
             content.append(member.decompress(data[end : end + CHUNK]))
             end = min(end + CHUNK, len(data))
-    except zlib.error:
-        return "member is damaged"
+        except zlib.error:
+            problem = "member is damaged"
     if not member.eof:
-        return "member is cut off"
+        problem = problem or "member is cut off"
     end -= len(member.unused_data)
     records = [Record(at, end, r.headers, r.block, r.problem) for r in read_archive(b"".join(content))]
-    if all(r.problem for r in records):
-        return "member holds no record"
-    return records, end
+    if problem or all(r.problem for r in records):
+        return [r for r in records if not r.problem], end, problem or "member holds no record"
+    return records, end, None
 
 
 def read_archive(data: bytes) -> Iterator[Record]:
@@ -112,18 +114,19 @@ def read_archive(data: bytes) -> Iterator[Record]:
     """
     at, lost, problem = 0, None, None
     while at < len(data):
-        found = _member_at(data, at) if data.startswith(_GZIP, at) else _record_at(data, at)
-        if isinstance(found, str):
+        records, end, wrong = (_member_at if data.startswith(_GZIP, at) else _record_at)(data, at)
+        if wrong:
+            yield from records
             if lost is None:
-                lost, problem = at, found
+                lost, problem = at, wrong
             following = _START.search(data, at + 1)
             at = following.start() if following else len(data)
             continue
         if lost is not None:
             yield Record(lost, at, problem=problem)
             lost = None
-        records, at = found
-        yield from records if isinstance(records, list) else [records]
+        at = end
+        yield from records
     if lost is not None:
         yield Record(lost, len(data), problem=problem)
 
@@ -202,7 +205,7 @@ def write_archives(
     out, and a null id never counts as the smallest while there is another.
     """
     records = warc_records(pages, id_col, url_col, html_col, date)
-    records.write.option("lineSep", RECORD_END).option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    records.write.option("lineSep", RECORD_END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
 def archived_pages(archives: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def test_round_trip(spark, tmp_path):
 
 def test_damage_is_skipped_and_reported():
     good = [record(b"payload %d" % i) for i in range(6)]
-    data = good[0] + b"made-up noise" + good[1] + good[2][:-9] + good[3] + record(b"x", "00") + gzip.compress(good[4]) + gzip.compress(good[5])[:-4]
+    data = good[0] + b"made-up noise" + good[1] + good[2][:-9] + good[3] + record(b"x", "00") + gzip.compress(good[4]) + gzip.compress(good[5])[:30]
     found = list(read_archive(data))
     assert [r.block for r in found if not r.problem] == [b"payload 0", b"payload 1", b"payload 3", b"payload 4"]
     assert [r.problem for r in found if r.problem] == ["no version line", "length does not fit", "digest does not fit", "member is cut off"]
@@ -52,6 +52,16 @@ def test_damaged_member_loses_only_itself():
     assert sum(not r.problem for r in found) == 4 and [bool(r.problem) for r in found] == [False, False, True, False, False]
 
 
+def test_records_before_the_damage_of_a_member_are_kept():
+    rng = random.Random(3)
+    data = b"".join(record(rng.randbytes(3000)) for _ in range(200))
+    member = bytearray(gzip.compress(data))
+    member[len(member) // 2 :] = bytes(1000)
+    found = list(read_archive(bytes(member) + record(b"made-up last")))
+    assert sum(not r.problem for r in found) > 60 and sum(bool(r.problem) for r in found) >= 1
+    assert found[-1].block == b"made-up last"
+
+
 def test_empty_inputs(spark, tmp_path):
     assert list(read_archive(b"")) == []
     write_archives(spark.createDataFrame([], SCHEMA), str(tmp_path / "none"))
