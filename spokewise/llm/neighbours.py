@@ -76,7 +76,10 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return _unit(np.sqrt(counts) * weights)
+    rows = np.sqrt(counts)
+    rows *= weights
+    rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+    return rows
 
 
 def fit_space(counts: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS) -> Space:
@@ -101,14 +104,17 @@ def fit_quality(sample: DataFrame, dimensions: int = DIMENSIONS) -> Space:
         for batch in pieces(batches, "text", BLOCK_BYTES):
             for at in range(0, batch.num_rows, BLOCK_ROWS):
                 part = batch.slice(at, BLOCK_ROWS)
-                counts = term_counts(part.column("text")).astype(np.float32)
-                yield pa.RecordBatch.from_arrays([part.column("label"), pa.array([c.tobytes() for c in counts], pa.binary())], ["label", "counts"])
-
-    rows = sample.mapInArrow(run, "label int, counts binary").toArrow()
-    counts = np.frombuffer(b"".join(c.as_py() for c in rows["counts"]), np.float32).reshape(-1, TERMS)
-    labels = rows["label"].to_numpy()
-    order = np.lexsort((counts @ np.arange(TERMS, dtype=np.float32), labels))  # tables have no order
-    return fit_space(counts[order], labels[order], dimensions)
+                counts = term_counts(part.column("text"))
+                terms = [np.flatnonzero(c).astype(np.uint16) for c in counts]
+                packed = ([t.tobytes() for t in terms], [c[t].astype(np.float32).tobytes() for c, t in zip(counts, terms)])
+                yield pa.RecordBatch.from_arrays([part.column("label"), *(pa.array(p, pa.binary()) for p in packed)], ["label", "terms", "counts"])
+
+    rows = sample.mapInArrow(run, "label int, terms binary, counts binary").collect()
+    rows.sort(key=lambda r: (r["label"], bytes(r["terms"]), bytes(r["counts"])))  # tables have no order
+    counts = np.zeros((len(rows), TERMS), np.float32)
+    for row, own in zip(rows, counts):
+        own[np.frombuffer(row["terms"], np.uint16)] = np.frombuffer(row["counts"], np.float32)
+    return fit_space(counts, np.array([r["label"] for r in rows]), dimensions)
 
 
 def score_batches(space, neighbours: int, column: str = "text"):

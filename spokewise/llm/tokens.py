@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Chunks a worker remembers before it starts afresh (about 200 MB).
+#: Chunks and words a worker adds before it forgets those it did not use
+#: meanwhile (about 200 MB for each such generation).
 MOST_CHUNKS = 1_000_000
 
 # Latin text needs no Unicode composition, so its chunks can go straight to the
@@ -28,6 +29,10 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class _Letters(dict):
     """How the vocabulary writes the UTF-8 bytes of each character."""
 
@@ -46,26 +51,32 @@ class ChunkIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.letters = _Letters(self.tokenizer)
         self.words: dict[str, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     def _word(self, word: str) -> bytes:
         ids = self.words.get(word)
         if ids is None:
             found = self.tokenizer.model.tokenize(word.translate(self.letters))
-            self.words[word] = ids = np.array([t.id for t in found], "<u4").tobytes()
+            self.words[word] = ids = _packed([t.id for t in found])
         return ids
 
     def __missing__(self, chunk: bytes) -> bytes:
+        ids = self.older.get(chunk)
+        if ids is not None:
+            self[chunk] = ids
+            return ids
         text = chunk.decode()
         if _LATIN.fullmatch(text) and "<|" not in text:
             ids = b"".join(map(self._word, _WORDS.findall(text.lower())))
         else:
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
         self[chunk] = ids
         return ids
 
     def of(self, text: bytes) -> bytes:
         """The ids of a whole text."""
         if len(self) + len(self.words) > MOST_CHUNKS:
+            self.older = dict(self)
             self.clear()
             self.words.clear()
         return b"".join(map(self.__getitem__, text.split()))
