@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 # The accepted date shapes, each with the regex group of year, month, day,
 # hour, minute and second (0 when the shape has no such part).
-ISO_DATE = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$", (1, 2, 3, 0, 0, 0))
+ISO_DATE = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z", (1, 2, 3, 0, 0, 0))
 ISO_DATETIME = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])$",
+    r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z",
     (1, 2, 3, 4, 5, 6),
 )
-MONTH_FIRST_DATE = (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", (3, 1, 2, 0, 0, 0))
+MONTH_FIRST_DATE = (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", (3, 1, 2, 0, 0, 0))
 DATE_SHAPES = (ISO_DATE, ISO_DATETIME, MONTH_FIRST_DATE)
 
 

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted shapes, as Java regular expressions.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-PLAIN_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# Accepted shapes, as Java regular expressions. There ``$`` would also match
+# before a final line end, ``\z`` only matches at the end of the text.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+PLAIN_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Half-up rounding to cents depends only on the first three fraction digits,
 # so a price is cut to those before it is rounded; this makes the rounding
 # exact for any number of fraction digits.

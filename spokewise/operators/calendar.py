@@ -1,7 +1,8 @@
 """Calendar series: gap filling, running totals and trailing sums.
 
 A daily or monthly series holds one row per calendar step, so its size is
-bounded by the date span, never by the number of order lines. The calendar
+bounded by the date span, never by the number of order lines. So windows over
+the whole series are cheap, and they read it only once. The calendar
 runs from the first to the last step that has data (not the requested
 bounds); an empty series stays empty.
 """
@@ -20,47 +21,26 @@ def fill_gaps(
     ``series`` holds at most one row per step. ``step`` is ``"day"`` or
     ``"month"`` (month steps are first days of months).
     """
-    increment = F.expr("INTERVAL 1 DAY") if step == "day" else F.expr("INTERVAL 1 MONTH")
-    bounds = series.agg(F.min(step_col).alias("_lo"), F.max(step_col).alias("_hi"))
-    calendar = bounds.select(
-        F.explode(F.sequence("_lo", "_hi", increment)).alias(step_col)
-    )
-    return (
-        calendar.join(series, step_col, "left")
-        .select(step_col, F.coalesce(F.col(value_col), F.lit(0)).cast("bigint").alias(value_col))
-        .orderBy(step_col)
+    # Every step fills the gap up to the next one, so the series is used once.
+    following = F.lead(step_col).over(Window.orderBy(step_col))
+    if step == "day":
+        increment, last = F.expr("INTERVAL 1 DAY"), F.date_sub(following, 1)
+    else:
+        increment, last = F.expr("INTERVAL 1 MONTH"), F.add_months(following, -1)
+    upto = series.select(step_col, value_col, F.coalesce(last, F.col(step_col)).alias("_last"))
+    steps = upto.select(
+        F.col(step_col).alias("_from"), value_col, F.explode(F.sequence(step_col, "_last", increment)).alias(step_col)
     )
+    value = F.when(F.col(step_col) == F.col("_from"), F.coalesce(F.col(value_col), F.lit(0))).otherwise(F.lit(0))
+    return steps.select(step_col, value.cast("bigint").alias(value_col)).orderBy(step_col)
 
 
 def with_running_total(
     daily: DataFrame, date_col: str = "order_date", value_col: str = "quantity", out: str = "cumulative"
 ) -> DataFrame:
-    """Add the sum of ``value_col`` over all earlier days and this one.
-
-    The prefix sum is taken within each year (a window partitioned by year)
-    and offset by the totals of the earlier years, so no single task has to
-    hold the whole series.
-    """
-    year = F.year(date_col)
-    by_year = daily.withColumn("_year", year)
-    within = Window.partitionBy("_year").orderBy(date_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    yearly = by_year.groupBy("_year").agg(F.sum(value_col).alias("_year_total"))
-    earlier = Window.orderBy("_year").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = yearly.select(
-        "_year", F.coalesce(F.sum("_year_total").over(earlier), F.lit(0)).alias("_offset")
-    )
-    return (
-        by_year.withColumn("_within", F.sum(value_col).over(within))
-        .join(F.broadcast(offsets), "_year")
-        .select(
-            date_col,
-            value_col,
-            (F.col("_offset") + F.col("_within")).cast("bigint").alias(out),
-        )
-        .orderBy(date_col)
-    )
+    """Add the sum of ``value_col`` over all earlier days and this one."""
+    upto = Window.orderBy(date_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select(date_col, value_col, F.sum(value_col).over(upto).cast("bigint").alias(out)).orderBy(date_col)
 
 
 def with_trailing_sum(
@@ -72,19 +52,7 @@ def with_trailing_sum(
 ) -> DataFrame:
     """Add the sum of ``value_col`` over this day and the ``days - 1`` before.
 
-    Each day contributes its value to itself and the following days; the
-    contributions are summed with a grouped aggregate, which partitions by
-    day instead of funnelling the series through one window task. Days
-    before the series start count as 0.
+    Days before the series start count as 0.
     """
-    contributions = daily.select(
-        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_shift"),
-        F.col(date_col).alias("_from"),
-        F.col(value_col).alias("_value"),
-    ).select(F.date_add("_from", F.col("_shift")).alias(date_col), "_value")
-    sums = contributions.groupBy(date_col).agg(F.sum("_value").alias(out))
-    return (
-        daily.join(sums, date_col, "left")
-        .select(date_col, value_col, F.coalesce(F.col(out), F.lit(0)).cast("bigint").alias(out))
-        .orderBy(date_col)
-    )
+    recent = Window.orderBy(F.unix_date(date_col)).rangeBetween(1 - days, Window.currentRow)
+    return daily.select(date_col, value_col, F.sum(value_col).over(recent).cast("bigint").alias(out)).orderBy(date_col)

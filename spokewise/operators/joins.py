@@ -4,51 +4,25 @@ Keys are compared as exact strings: case, spaces and leading zeros matter,
 and '' is an ordinary key. A key matching k dimension rows gives k rows; an
 unmatched key keeps one row with null attributes.
 
-Joins of detail rows (one row per order line) broadcast the dimension only
-after ``fits_broadcast`` has counted it; a larger dimension gets a shuffle
-join whose hot keys adaptive skew handling splits. Joins of per-key totals
-are left to Spark, which broadcasts a side when its measured or estimated
-size is under ``spark.sql.autoBroadcastJoinThreshold`` (re-checked at run
-time with adaptive execution); both sides are already one row per key.
+Spark chooses how to join: it broadcasts a side whose size in bytes is under
+``spark.sql.autoBroadcastJoinThreshold``, checked again at run time by adaptive
+execution, and otherwise shuffles both and splits hot keys.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spokewise import schemas
 
-# Largest dimension, in rows, that reports broadcast to every task. A
-# narrow per-product table of this size is a few tens of megabytes.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so its cost is bounded
-    whatever the table size.
-    """
-    return dim.limit(max_rows + 1).count() <= max_rows
-
-
 PRODUCT_ATTRIBUTES = ["model", "category1", "category2", "frame", "price"]
 SHOP_ATTRIBUTES = ["shop_name", "city", "state", "latitude", "longitude"]
 
 
-def join_orders_products(
-    order_lines: DataFrame, products: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """Every order line with its product attributes.
-
-    The catalog is broadcast when it passes ``fits_broadcast``, so the order
-    lines are never shuffled; a larger catalog gets a shuffle join.
-    """
+def join_orders_products(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Every order line with its product attributes."""
     order_cols = [f.name for f in schemas.ORDER_LINES.fields]
     extra = [c for c in order_lines.columns if c not in order_cols]
-    if fits_broadcast(products, broadcast_max_rows):
-        products = F.broadcast(products)
     joined = order_lines.join(products, "product_id", "left")
     return joined.select(*order_cols, *extra, *PRODUCT_ATTRIBUTES)
 

@@ -51,23 +51,17 @@ def listing_order():
     ]
 
 
-# Deepest row a page may reach by a top-k. Every task of a top-k with offset
-# holds that many rows in memory; deeper pages are cut from the numbered
-# listing, whose sort spills to disk instead.
-TOP_K_PAGE_MAX_ROWS = 100_000
-
-
 def order_page(
-    order_lines: DataFrame, page: int = 0, size: int = 10, top_k_max_rows: int = TOP_K_PAGE_MAX_ROWS
+    order_lines: DataFrame, page: int = 0, size: int = 10, numbered: bool = False
 ) -> DataFrame:
     """One page (counted from 0) with 1-based ``position`` over the listing.
 
-    Near the start, planned as a top-k with offset: every task keeps
-    ``(page + 1) * size`` rows. A page ending beyond ``top_k_max_rows`` is
-    taken from ``order_page_walk`` instead, which numbers the whole listing
-    with a sort; both give the same rows and positions.
+    Planned as a top-k with offset: every task keeps ``(page + 1) * size`` rows,
+    which suits pages near the start. ``numbered=True`` takes the page from
+    ``order_page_walk`` instead, which numbers the whole listing with a sort that
+    can spill; use it for deep pages. Both give the same rows and positions.
     """
-    if (page + 1) * size > top_k_max_rows:
+    if numbered:
         walked = order_page_walk(order_lines, size=size)
         return walked.where(F.col("page") == page).select("position", *LISTING_COLUMNS).orderBy("position")
     order = listing_order()

@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from spokewise.operators.calendar import fill_gaps
 from spokewise.operators.joins import (
-    BROADCAST_MAX_ROWS,
-    fits_broadcast,
     join_product_totals,
     join_shop_totals,
 )
@@ -75,23 +73,10 @@ def _catalog_price_sums(products: DataFrame) -> DataFrame:
     )
 
 
-def _lines_with_product(order_lines: DataFrame, per_product: DataFrame, max_rows: int) -> DataFrame | None:
-    """Dated lines joined to a per-product table broadcast to every task.
-
-    Returns None when the table is too large to broadcast; callers then
-    reduce the lines to (year, product) totals before joining instead.
-    """
-    if not fits_broadcast(per_product, max_rows):
-        return None
-    lines = _dated(order_lines).select(_year(), "product_id", "quantity")
-    return lines.join(F.broadcast(per_product), "product_id", "left")
-
-
 def price_by_year(
     order_lines: DataFrame,
     products: DataFrame,
     weighted: bool = False,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Sum of catalog unit prices per year over the left join.
 
@@ -99,16 +84,10 @@ def price_by_year(
     quantity, as the dashboard's chart does. ``weighted=True`` multiplies by
     quantity, which is revenue (see ``revenue_by_year``).
 
-    With a catalog small enough to broadcast, every task joins its lines to
-    the per-product price sums and reduces them to one row per year before
-    any shuffle. Otherwise lines are first reduced to (year, product) totals
-    and those are joined.
+    Lines are first reduced to one row per year and product, within each task
+    before any shuffle, and those totals are joined to the catalog.
     """
-    sums = _catalog_price_sums(products)
-    joined = _lines_with_product(order_lines, sums, broadcast_max_rows)
-    if joined is None:
-        return price_by_year_from_totals(_year_product_totals(order_lines), products, weighted)
-    return _price_sums_per_year(joined, F.col("quantity") if weighted else F.lit(1), weighted)
+    return price_by_year_from_totals(_year_product_totals(order_lines), products, weighted)
 
 
 def price_by_year_from_totals(year_product_totals: DataFrame, products: DataFrame, weighted: bool = False) -> DataFrame:
@@ -126,28 +105,24 @@ def _price_sums_per_year(joined: DataFrame, weight, weighted: bool) -> DataFrame
     )
 
 
-def revenue_by_year(order_lines: DataFrame, products: DataFrame, **kwargs) -> DataFrame:
+def revenue_by_year(order_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Catalog price times quantity per year over the left join."""
-    return price_by_year(order_lines, products, weighted=True, **kwargs)
+    return price_by_year(order_lines, products, weighted=True)
 
 
-def _year_category_rows(order_lines: DataFrame, products: DataFrame, max_rows: int) -> DataFrame:
-    """(order_year, category1, price, quantity) per joined row or per total.
+def _year_category_rows(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """(order_year, category1, price, quantity) per product and year.
 
     Catalog rows are not merged: a product with k rows contributes k times.
     """
-    attributes = products.select("product_id", "category1", "price")
-    joined = _lines_with_product(order_lines, attributes, max_rows)
-    if joined is None:
-        joined = join_product_totals(_year_product_totals(order_lines), products, ["category1", "price"])
-    return joined
+    return join_product_totals(_year_product_totals(order_lines), products, ["category1", "price"])
 
 
 def quantity_by_year_category(
-    order_lines: DataFrame, products: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS
+    order_lines: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Units per (year, category1); unmatched lines under a null category."""
-    joined = _year_category_rows(order_lines, products, broadcast_max_rows)
+    joined = _year_category_rows(order_lines, products)
     return (
         joined.groupBy("order_year", "category1")
         .agg(F.sum("quantity").alias("quantity"))
@@ -156,10 +131,10 @@ def quantity_by_year_category(
 
 
 def revenue_by_year_category(
-    order_lines: DataFrame, products: DataFrame, broadcast_max_rows: int = BROADCAST_MAX_ROWS
+    order_lines: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Revenue per (year, category1); 0 where every price is null."""
-    joined = _year_category_rows(order_lines, products, broadcast_max_rows)
+    joined = _year_category_rows(order_lines, products)
     return (
         joined.groupBy("order_year", "category1")
         .agg(
@@ -458,17 +433,12 @@ def monthly_top_products(order_lines: DataFrame, products: DataFrame, n: int = 1
 def year_over_year_quantity(order_lines: DataFrame) -> DataFrame:
     """Units per year beside the previous year's units and the change."""
     yearly = quantity_by_year(order_lines)
-    previous = yearly.select(
-        (F.col("order_year") + 1).alias("order_year"), F.col("quantity").alias("previous_quantity")
-    )
+    before = Window.orderBy("order_year")
+    follows = F.lag("order_year").over(before) == F.col("order_year") - 1
     return (
-        yearly.join(previous, "order_year", "left")
-        .select(
-            "order_year",
-            "quantity",
-            "previous_quantity",
-            (F.col("quantity") - F.col("previous_quantity")).alias("change"),
-        )
+        yearly.withColumn("previous_quantity", F.when(follows, F.lag("quantity").over(before)))
+        .withColumn("change", F.col("quantity") - F.col("previous_quantity"))
+        .select("order_year", "quantity", "previous_quantity", "change")
         .orderBy("order_year")
     )
 

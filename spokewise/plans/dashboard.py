@@ -33,6 +33,15 @@ from pyspark.sql import functions as F
 from spokewise import schemas
 from spokewise.operators import paging, parse, reports
 from spokewise.plans.ingest import ORDER_LINES_PARTITIONING, ORDER_LINES_SORT, write_typed_table
+from spokewise.plans.reports import (
+    DAILY_QUANTITY_SQL,
+    REPORT_END,
+    REPORT_START,
+    SHOP_DENSITY_POINTS_SQL,
+    TOP_CUSTOMERS_SQL,
+    TOP_PRODUCTS_SQL,
+    TOP_SHOPS_SQL,
+)
 from spokewise.session import scratch_dir
 from spokewise.sources import tables
 from spokewise.sources.feed import Feed
@@ -95,7 +104,7 @@ def dashboard_outputs_from_totals(
 
 
 def load_landed_entities(
-    spark: SparkSession, landing_root: str, tables_root: str, on_error: str = "drop", multi_line: bool = False
+    spark: SparkSession, landing_root: str, tables_root: str, on_error: str = "drop", multi_line: bool = True
 ):
     """Parse the landed topics once into typed tables (orders, products, shops).
 
@@ -128,7 +137,7 @@ def refresh_dashboard(
     start=None,
     end=None,
     on_error: str = "drop",
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Compute and store every dashboard output; returns (output, rows)."""
     order_lines, products, shops = load_landed_entities(
@@ -153,6 +162,82 @@ def refresh_dashboard(
     return reduce(DataFrame.unionByName, counts)
 
 
+def store_sales_tables(order_lines: DataFrame, products: DataFrame, shops: DataFrame, root: str):
+    """Store typed tables for later reports; returns them as read back."""
+    lines = parse.with_date_parts(order_lines)
+    return (
+        write_typed_table(lines, f"{root}/order_lines", ORDER_LINES_PARTITIONING, ORDER_LINES_SORT),
+        write_typed_table(products, f"{root}/products"),
+        write_typed_table(shops, f"{root}/shops"),
+    )
+
+
+def ranged_charts(order_lines: DataFrame, products: DataFrame, shops: DataFrame, start=None, end=None) -> DataFrame:
+    """The rows of the five charts that follow the picked date range.
+
+    ``(chart, id, label, quantity, latitude, longitude)``. Over tables stored
+    by ``store_sales_tables``, each chart reads only the years of the range.
+    """
+    text, number = F.lit(None).cast("string"), F.lit(None).cast("double")
+
+    def chart(name: str, df: DataFrame, key: str, label=text, quantity="quantity", latitude=number, longitude=number) -> DataFrame:
+        return df.select(
+            F.lit(name).alias("chart"),
+            F.col(key).cast("string").alias("id"),
+            label.alias("label"),
+            F.col(quantity).cast("bigint").alias("quantity"),
+            latitude.alias("latitude"),
+            longitude.alias("longitude"),
+        )
+
+    points = reports.shop_density_points(order_lines, shops, start, end)
+    charts = [
+        chart("days", reports.daily_quantity(order_lines, start, end), "order_date"),
+        chart("customers", reports.top_customers(order_lines, start, end), "customer_id"),
+        chart("products", reports.top_products(order_lines, products, start, end), "product_id", F.col("model")),
+        chart("shops", reports.top_shops(order_lines, shops, start, end), "shop_id", F.col("shop_name")),
+        chart("map", points, "shop_id", quantity="weight", latitude=F.col("latitude"), longitude=F.col("longitude")),
+    ]
+    return reduce(DataFrame.unionByName, charts)
+
+
+# The default range, all data, and then the standard reporting window.
+PICKED_RANGES = ((None, None), (REPORT_START, REPORT_END))
+
+
+def change_dashboard_range_job(spark: SparkSession, data_dir: str, ranges=PICKED_RANGES) -> DataFrame:
+    """Store the sales tables once and redraw the ranged charts for each range."""
+    stored = store_sales_tables(
+        tables.order_lines(spark, data_dir), tables.bike_catalog(spark, data_dir), tables.bike_shops(spark, data_dir), scratch_dir(spark, "sales")
+    )
+    drawn = [
+        ranged_charts(*stored, start, end).select(F.lit(number).alias("range_no"), "*") for number, (start, end) in enumerate(ranges, start=1)
+    ]
+    return reduce(DataFrame.unionByName, drawn)
+
+
+def _ranged_charts_sql(number: int, start: str, end: str) -> str:
+    """The charts of one range, from the reference SQL of the single reports."""
+    shapes = {
+        "days": ("strftime(order_date, '%Y-%m-%d')", "NULL", "quantity", "NULL", "NULL", DAILY_QUANTITY_SQL),
+        "customers": ("customer_id", "NULL", "quantity", "NULL", "NULL", TOP_CUSTOMERS_SQL),
+        "products": ("product_id", "model", "quantity", "NULL", "NULL", TOP_PRODUCTS_SQL),
+        "shops": ("shop_id", "shop_name", "quantity", "NULL", "NULL", TOP_SHOPS_SQL),
+        "map": ("shop_id", "NULL", "weight", "latitude", "longitude", SHOP_DENSITY_POINTS_SQL),
+    }
+    return " UNION ALL ".join(
+        f"SELECT {number}::INTEGER AS range_no, '{name}' AS chart, {key} AS id, {label}::VARCHAR AS label, {quantity}::BIGINT AS quantity, "
+        f"{latitude}::DOUBLE AS latitude, {longitude}::DOUBLE AS longitude "
+        f"FROM ({sql.strip().rstrip(';').replace(REPORT_START, start).replace(REPORT_END, end)})"
+        for name, (key, label, quantity, latitude, longitude, sql) in shapes.items()
+    )
+
+
+CHANGE_DASHBOARD_RANGE_SQL = (
+    _ranged_charts_sql(1, "0001-01-01 00:00:00", "9999-12-31 00:00:00") + " UNION ALL " + _ranged_charts_sql(2, REPORT_START, REPORT_END)
+)
+
+
 def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the message table's topics, then refresh the dashboard from them."""
     work = scratch_dir(spark, "dashboard")

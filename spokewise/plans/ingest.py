@@ -29,6 +29,10 @@ def write_typed_table(
     anyway) without a shuffle, so every row group covers a narrow range of
     those columns.
     """
+    if partition_by:
+        # Brings the rows of a partition together, so late rows add no files of
+        # their own; adaptive execution still splits large partitions.
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     if sort_within:
         df = df.sortWithinPartitions(*partition_by, *sort_within)
     df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)

@@ -18,8 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokewise.operators.joins import fits_broadcast
-
 _BOM = "\ufeff"
 
 
@@ -52,7 +50,7 @@ def export_lines(files: DataFrame) -> DataFrame:
     )
     # Only a line that was followed by LF can lose a CR.
     line = F.when(
-        F.col("_pos") < F.col("_pieces") - 1, F.regexp_replace("_raw", "\r$", "")
+        F.col("_pos") < F.col("_pieces") - 1, F.regexp_replace("_raw", r"\r\z", "")
     ).otherwise(F.col("_raw"))
     return (
         exploded.select(
@@ -73,7 +71,7 @@ def export_messages(files: DataFrame, key: str = "key") -> DataFrame:
 
 
 def read_export_lines(
-    spark: SparkSession, folder: str, pattern: str = "*.csv", broadcast_max_rows: int = 1_000_000
+    spark: SparkSession, folder: str, pattern: str = "*.csv"
 ) -> DataFrame:
     """Data lines of the export files in a folder, read as splittable text.
 
@@ -81,8 +79,9 @@ def read_export_lines(
     many tasks, one per file block. Line numbers come from counting lines
     per block: a block's first line number is the number of lines in the
     earlier blocks of its file, and within a block lines keep their read
-    order. The per-block counts (one row per block) are broadcast when they
-    pass the size check. A CR before the line end is removed on every line.
+    order. The last line of a file ends with a line feed if the lengths of all
+    lines, each with one, add up to the size of the file; a CR at the end of a
+    line without line feed stays.
     """
     raw = (
         spark.read.option("lineSep", "\n")
@@ -92,27 +91,37 @@ def read_export_lines(
         .select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("_block"),
+            F.col("_metadata.file_size").alias("_size"),
             F.monotonically_increasing_id().alias("_id"),
             F.col("value").alias("_raw"),
         )
     )
     blocks = raw.groupBy("path", "_block").agg(
-        F.count(F.lit(1)).alias("_lines"), F.min("_id").alias("_first_id")
+        F.count(F.lit(1)).alias("_lines"),
+        F.min("_id").alias("_first_id"),
+        F.sum(F.octet_length("_raw") + 1).alias("_bytes"),
     )
     earlier = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("path")
     offsets = blocks.select(
-        "path", "_block", "_first_id", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset")
+        "path",
+        "_block",
+        "_first_id",
+        F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_lines").over(whole).alias("_last"),
+        F.sum("_bytes").over(whole).alias("_total"),
     )
-    if fits_broadcast(offsets, broadcast_max_rows):
-        offsets = F.broadcast(offsets)
     numbered = raw.join(offsets, ["path", "_block"])
     line_number = F.col("_offset") + F.col("_id") - F.col("_first_id") + 1
+    # One byte too many, or two too few where the reader dropped a byte-order
+    # mark of three bytes: the last line has no line feed.
+    ended = (line_number < F.col("_last")) | ~(F.col("_total") - F.col("_size")).isin(1, -2)
     return (
         numbered.select(
             "path",
             line_number.cast("bigint").alias("line_number"),
             topic_of(F.col("path")).alias("topic"),
-            F.regexp_replace("_raw", "\r$", "").alias("line"),
+            F.when(ended, F.regexp_replace("_raw", r"\r\z", "")).otherwise(F.col("_raw")).alias("line"),
         )
         .where((F.col("line_number") > 1) & (F.col("line") != ""))
     )

@@ -33,7 +33,13 @@ CSV_OPTIONS = {
     "lineSep": "\n",
 }
 
-CSV_READ_OPTIONS = {**{k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}, "mode": "FAILFAST"}
+# An unquoted empty field is a null and a quoted one is an empty text. No value
+# can equal the null text, so empty texts come back as they are.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": "", "mode": "FAILFAST"}
+
+# Payloads may hold line feeds, so a landed file is read whole by one task; this
+# bounds its size.
+LANDED_ROWS_PER_FILE = 500_000
 
 
 def topic_folder(root: str, topic: str) -> str:
@@ -49,8 +55,17 @@ def checkpoint_folder(root: str, topic: str) -> str:
     return f"{root.rstrip('/')}/_checkpoints/{topic}"
 
 
+def has_started(spark: SparkSession, checkpoint: str) -> bool:
+    """True if a stream has ever run with this checkpoint."""
+    try:
+        spark.read.text(f"{checkpoint}/metadata")
+    except AnalysisException:
+        return False
+    return True
+
+
 def scan_landing_folder(
-    spark: SparkSession, root: str, topic: str, infer: bool = False, multi_line: bool = False
+    spark: SparkSession, root: str, topic: str, infer: bool = False, multi_line: bool = True
 ) -> DataFrame:
     """The committed rows of one topic folder as (key, value, topic).
 
@@ -58,10 +73,12 @@ def scan_landing_folder(
     infer column types in an extra pass over the files, then names the
     three columns; payloads are text either way.
 
-    The sink quotes a payload holding a line feed, but a plain scan splits
-    files at every line feed. ``multi_line=True`` reads such payloads whole;
-    it is off by default because it reads each file in one task instead of
-    splitting large files.
+    The sink quotes a payload holding a line feed, and files are read whole to
+    keep it together. ``multi_line=False`` splits large files over several
+    tasks, which is only right for payloads without line feeds.
+
+    A topic whose stream has started but not landed anything is empty. A folder
+    without a stream raises an error.
     """
     options = {**CSV_READ_OPTIONS, "multiLine": str(multi_line).lower()}
     try:
@@ -79,6 +96,8 @@ def scan_landing_folder(
                 .csv(topic_folder(root, topic))
             )
     except AnalysisException:
+        if not has_started(spark, checkpoint_folder(root, topic)):
+            raise
         # The landing stream has not committed a batch for this topic yet.
         rows = spark.createDataFrame([], schemas.LANDING_ENVELOPE)
     return rows.select("key", "value", F.lit(topic).alias("topic"))
@@ -89,7 +108,7 @@ def scan_landing(
     root: str,
     topics: Sequence[str] = schemas.SUBSCRIBED_TOPICS,
     infer: bool = False,
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """The union of the landing folders of ``topics``."""
     parts = [scan_landing_folder(spark, root, t, infer, multi_line) for t in topics]

@@ -18,8 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from spokewise import schemas
 from spokewise.operators.parse import decode_envelope
 from spokewise.sources.feed import Feed
-from spokewise.sources.landing import CSV_OPTIONS, checkpoint_folder, topic_folder
-from spokewise.streaming.runner import await_all, with_trigger
+from spokewise.sources.landing import CSV_OPTIONS, LANDED_ROWS_PER_FILE, checkpoint_folder, topic_folder
+from spokewise.streaming.runner import await_all, await_first, stop_all, with_trigger
 
 
 def start_landing(
@@ -29,30 +29,40 @@ def start_landing(
     topics: Sequence[str] = schemas.SUBSCRIBED_TOPICS,
     processing_time: str | None = None,
 ) -> list[StreamingQuery]:
-    """Start one landing query per topic; returns the running queries."""
+    """Start one landing query per topic; returns the running queries.
+
+    If one cannot be started, those before it are stopped.
+    """
     queries = []
-    for topic in topics:
-        stream = feed.read_stream(spark, [topic])
-        rows = decode_envelope(stream.select("key", "value", "topic")).where(
-            F.col("topic") == topic
-        )
-        writer = (
-            rows.writeStream.format("csv")
-            .options(**CSV_OPTIONS)
-            .outputMode("append")
-            .option("path", topic_folder(root, topic))
-            .option("checkpointLocation", checkpoint_folder(root, topic))
-        )
-        queries.append(with_trigger(writer, processing_time).start())
+    try:
+        for topic in topics:
+            queries.append(_start_topic(spark, feed, root, topic, processing_time))
+    except Exception:
+        stop_all(queries)
+        raise
     return queries
 
 
+def _start_topic(spark: SparkSession, feed: Feed, root: str, topic: str, processing_time: str | None) -> StreamingQuery:
+    stream = feed.read_stream(spark, [topic])
+    rows = decode_envelope(stream.select("key", "value", "topic")).where(F.col("topic") == topic)
+    writer = (
+        rows.writeStream.format("csv")
+        .options(**CSV_OPTIONS)
+        .option("maxRecordsPerFile", LANDED_ROWS_PER_FILE)
+        .outputMode("append")
+        .option("path", topic_folder(root, topic))
+        .option("checkpointLocation", checkpoint_folder(root, topic))
+    )
+    return with_trigger(writer, processing_time).start()
+
+
 def land_available(
     spark: SparkSession,
     feed: Feed,
     root: str,
     topics: Sequence[str] = schemas.SUBSCRIBED_TOPICS,
-    timeout_s: float = 900.0,
+    timeout_s: float | None = None,
 ) -> None:
     """Land every message available now, then stop."""
     await_all(start_landing(spark, feed, root, topics), timeout_s)
@@ -65,6 +75,8 @@ def run_landing(
     topics: Sequence[str] = schemas.SUBSCRIBED_TOPICS,
     processing_time: str = "10 seconds",
 ) -> None:
-    """Land continuously until a query stops or fails."""
-    start_landing(spark, feed, root, topics, processing_time)
-    spark.streams.awaitAnyTermination()
+    """Land continuously until one of the topics' queries is stopped or fails.
+
+    The other queries are then stopped, and a failure is raised.
+    """
+    await_first(start_landing(spark, feed, root, topics, processing_time))

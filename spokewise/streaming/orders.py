@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spokewise import schemas
 from spokewise.operators.parse import parse_orders
 from spokewise.sources.feed import Feed
+from spokewise.sources.landing import has_started
 from spokewise.streaming.runner import await_all, with_trigger
 
 
@@ -37,20 +38,26 @@ def start_order_loading(
     return with_trigger(writer, processing_time).start()
 
 
-def read_loaded_orders(spark: SparkSession, table_path: str) -> DataFrame:
-    """The committed rows of the loaded table (read at its root)."""
+def read_loaded_orders(spark: SparkSession, table_path: str, checkpoint: str | None = None) -> DataFrame:
+    """The committed rows of the loaded table (read at its root).
+
+    With the stream's ``checkpoint``, a table that has no rows yet is empty;
+    without it, or if no stream ever used it, a missing table is an error.
+    """
     try:
         return spark.read.schema(schemas.ORDER_LINES_WITH_PARTS).parquet(table_path)
     except AnalysisException:
+        if checkpoint is None or not has_started(spark, checkpoint):
+            raise
         # No micro-batch has been committed yet.
         return spark.createDataFrame([], schemas.ORDER_LINES_WITH_PARTS)
 
 
 def load_available_orders(
-    spark: SparkSession, feed: Feed, root: str, on_error: str = "drop", timeout_s: float = 900.0
+    spark: SparkSession, feed: Feed, root: str, on_error: str = "drop", timeout_s: float | None = None
 ) -> DataFrame:
     """Load every available orders message, then return the table."""
     table = f"{root}/order_lines"
     query = start_order_loading(spark, feed, table, f"{root}/_checkpoint", on_error)
     await_all([query], timeout_s)
-    return read_loaded_orders(spark, table)
+    return read_loaded_orders(spark, table, f"{root}/_checkpoint")

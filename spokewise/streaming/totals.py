@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spokewise import schemas
 from spokewise.operators.parse import parse_orders
 from spokewise.sources.feed import Feed
+from spokewise.sources.landing import has_started
 from spokewise.streaming.runner import await_all, with_trigger
 
 
@@ -66,11 +67,14 @@ def _current_totals(
     keys: Sequence[str],
     snapshots: str | None,
     upto: int | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     full = T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])
     try:
         log = spark.read.schema(full).parquet(changelog)
     except AnalysisException:
+        if checkpoint is None or not has_started(spark, checkpoint):
+            raise
         # No micro-batch has been committed yet.
         log = spark.createDataFrame([], full)
     if upto is not None:
@@ -91,21 +95,31 @@ def read_totals(
     schema: T.StructType,
     keys: Sequence[str],
     snapshots: str | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Current totals: for each key, the values of its latest epoch.
 
+    With the stream's ``checkpoint``, totals without a first epoch are empty;
+    without it, or if no stream ever used it, a missing changelog is an error.
+
     With ``snapshots``, the latest snapshot stands in for every epoch it
     covers and only later epochs are read from the changelog.
     """
-    return _current_totals(spark, changelog, schema, keys, snapshots)
+    return _current_totals(spark, changelog, schema, keys, snapshots, checkpoint=checkpoint)
 
 
 def compact_totals(
-    spark: SparkSession, changelog: str, snapshots: str, schema: T.StructType, keys: Sequence[str]
+    spark: SparkSession,
+    changelog: str,
+    snapshots: str,
+    schema: T.StructType,
+    keys: Sequence[str],
+    checkpoint: str | None = None,
 ) -> int:
     """Write the current totals as a snapshot covering every epoch so far.
 
-    Returns the last epoch covered (-1 when nothing has been committed).
+    Returns the last epoch covered (-1 when the stream of ``checkpoint`` has not
+    committed anything; a changelog without a stream is an error).
     It can run while the stream runs: epochs committed later are read from
     the changelog as usual. Earlier snapshots and epochs stay in place;
     nothing is deleted.
@@ -114,6 +128,8 @@ def compact_totals(
     try:
         upto = spark.read.schema(full).parquet(changelog).agg(F.max("epoch")).first()[0]
     except AnalysisException:
+        if checkpoint is None or not has_started(spark, checkpoint):
+            raise
         return -1
     if upto is None:
         return -1
@@ -162,13 +178,13 @@ def count_topics(
     feed: Feed,
     root: str,
     topics: Sequence[str] = schemas.SUBSCRIBED_TOPICS,
-    timeout_s: float = 900.0,
+    timeout_s: float | None = None,
 ) -> DataFrame:
     """Count all available messages per subscribed topic, keeping state."""
     stream = feed.read_stream(spark, topics).select("topic")
     query = start_totals(topic_counts(stream), f"{root}/totals", f"{root}/_checkpoint")
     await_all([query], timeout_s)
-    return read_totals(spark, f"{root}/totals", TOPIC_COUNTS, ["topic"])
+    return read_totals(spark, f"{root}/totals", TOPIC_COUNTS, ["topic"], checkpoint=f"{root}/_checkpoint")
 
 
 def _order_stream(spark: SparkSession, feed: Feed) -> DataFrame:
@@ -176,15 +192,15 @@ def _order_stream(spark: SparkSession, feed: Feed) -> DataFrame:
     return parse_orders(messages, on_error="drop")
 
 
-def total_daily_quantity(spark: SparkSession, feed: Feed, root: str, timeout_s: float = 900.0) -> DataFrame:
+def total_daily_quantity(spark: SparkSession, feed: Feed, root: str, timeout_s: float | None = None) -> DataFrame:
     """Units per order date from the orders stream, late messages included."""
     query = start_totals(daily_totals(_order_stream(spark, feed)), f"{root}/totals", f"{root}/_checkpoint")
     await_all([query], timeout_s)
-    return read_totals(spark, f"{root}/totals", DAILY_TOTALS, ["order_date"])
+    return read_totals(spark, f"{root}/totals", DAILY_TOTALS, ["order_date"], checkpoint=f"{root}/_checkpoint")
 
 
-def total_yearly_quantity(spark: SparkSession, feed: Feed, root: str, timeout_s: float = 900.0) -> DataFrame:
+def total_yearly_quantity(spark: SparkSession, feed: Feed, root: str, timeout_s: float | None = None) -> DataFrame:
     """Units per order year from the orders stream."""
     query = start_totals(yearly_totals(_order_stream(spark, feed)), f"{root}/totals", f"{root}/_checkpoint")
     await_all([query], timeout_s)
-    return read_totals(spark, f"{root}/totals", YEARLY_TOTALS, ["order_year"])
+    return read_totals(spark, f"{root}/totals", YEARLY_TOTALS, ["order_year"], checkpoint=f"{root}/_checkpoint")

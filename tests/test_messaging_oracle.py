@@ -2,6 +2,7 @@
 
 import pytest
 
+from spokewise.plans import dashboard
 from spokewise.plans import messaging as p
 from tests.conftest import data_dir
 from tests.oracle import assert_same
@@ -18,6 +19,7 @@ CASES = {
     "stream_topic_counts": (p.stream_topic_counts_job, p.STREAM_TOPIC_COUNTS_SQL, False),
     "stream_load_order_lines": (p.stream_load_order_lines_job, p.STREAM_LOAD_ORDER_LINES_SQL, False),
     "stream_daily_quantity": (p.stream_daily_quantity_job, p.STREAM_DAILY_QUANTITY_SQL, False),
+    "change_dashboard_range": (dashboard.change_dashboard_range_job, dashboard.CHANGE_DASHBOARD_RANGE_SQL, False),
     "stream_quantity_by_year": (p.stream_quantity_by_year_job, p.STREAM_QUANTITY_BY_YEAR_SQL, False),
 }
 

@@ -30,12 +30,23 @@ def test_top_k_per_group_limits_before_the_shuffle(spark, capsys):
     assert "WindowGroupLimit" in plan
 
 
-def test_yearly_price_broadcasts_the_checked_catalog(spark, capsys):
-    plan = _plan(reports.price_by_year_report(spark, data_dir("sf0.001")), capsys)
-    assert "BroadcastHashJoin LeftOuter" in plan
-    # The order lines reach the join straight from the scan, unshuffled.
-    join_at = plan.index("BroadcastHashJoin LeftOuter")
-    assert plan[join_at:].splitlines()[1].strip().startswith(":- Project")
+def test_yearly_price_sums_lines_before_the_join_and_starts_no_job(spark, capsys):
+    spark.sparkContext.setJobGroup("building", "")
+    report = reports.price_by_year_report(spark, data_dir("sf0.001"))
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("building")) == 0
+    plan = _plan(report, capsys)
+    # In the plan's tree, the lines are summed in their task below the join.
+    assert plan.index("LeftOuter") < plan.index("HashAggregate", plan.index("LeftOuter")) < plan.index("Scan parquet")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [reports.daily_quantity_report, reports.monthly_quantity_report, reports.cumulative_daily_quantity_report,
+     reports.rolling_7_day_quantity_report, reports.year_over_year_quantity_report],
+)
+def test_time_series_scan_the_lines_once(spark, capsys, job):
+    plan = _plan(job(spark, data_dir("sf0.001")), capsys)
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.MULTILINE)) == 1
 
 
 @pytest.mark.parametrize(
@@ -136,7 +147,7 @@ def test_deep_pages_come_from_the_numbered_listing(spark):
     # The last page lies past the end of the listing and is empty both ways.
     for page in (0, 3, 7, 20_000):
         by_top_k = order_page(lines, page=page, size=4).collect()
-        by_walk = order_page(lines, page=page, size=4, top_k_max_rows=1).collect()
+        by_walk = order_page(lines, page=page, size=4, numbered=True).collect()
         assert by_walk == by_top_k
 
 
@@ -145,7 +156,7 @@ def test_only_shallow_pages_are_a_top_k(spark, capsys):
 
     lines = reports._orders(spark, data_dir("sf0.001"))
     assert "TakeOrderedAndProject" in _plan(order_page(lines, page=2, size=10), capsys)
-    deep = _plan(order_page(lines, page=2, size=10, top_k_max_rows=20), capsys)
+    deep = _plan(order_page(lines, page=2, size=10, numbered=True), capsys)
     assert "TakeOrderedAndProject" not in deep
 
 

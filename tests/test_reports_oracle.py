@@ -54,19 +54,3 @@ def test_report_matches_reference_sql(spark, name, folder):
     job, sql, ordered = CASES[name]
     path = data_dir(folder)
     assert_same(job(spark, path), sql, path, ordered=ordered)
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize(
-    "name", ["price_by_year", "revenue_by_year", "quantity_by_year_category", "revenue_by_year_category"]
-)
-def test_large_catalog_plan_gives_the_same_result(spark, name, folder):
-    """Without the broadcast (catalog over the limit) the result is unchanged."""
-    from spokewise.operators import reports as ops
-    from spokewise.sources import tables
-
-    path = data_dir(folder)
-    lines, catalog = tables.order_lines(spark, path), tables.bike_catalog(spark, path)
-    job, sql, ordered = CASES[name]
-    df = getattr(ops, name)(lines, catalog, broadcast_max_rows=0)
-    assert_same(df, sql, path, ordered=ordered)

@@ -3,10 +3,14 @@
 import os
 import tempfile
 import time
+from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from spokewise import schemas
+from spokewise.plans.dashboard import refresh_dashboard
 from spokewise.sources.feed import Feed
 from spokewise.sources.landing import scan_landing
 from spokewise.streaming import landing, orders, totals
@@ -65,7 +69,7 @@ def test_payloads_with_line_feeds_land_whole(spark):
     spark.createDataFrame(rows, schemas.BROKER_MESSAGE).write.parquet(feed_path)
     landing.land_available(spark, Feed(path=feed_path), root, topics=["bikes"])
 
-    landed = scan_landing(spark, root, topics=["bikes"], multi_line=True)
+    landed = scan_landing(spark, root, topics=["bikes"])
     assert sorted(r.value for r in landed.collect()) == sorted(values)
 
 
@@ -133,5 +137,56 @@ def test_empty_feed_gives_empty_tables(spark):
     assert orders.load_available_orders(spark, feed, os.path.join(work, "orders")).count() == 0
     assert totals.count_topics(spark, feed, os.path.join(work, "counts")).count() == 0
     assert totals.compact_totals(
-        spark, os.path.join(work, "counts", "totals"), os.path.join(work, "snaps"), totals.TOPIC_COUNTS, ["topic"]
+        spark,
+        os.path.join(work, "counts", "totals"),
+        os.path.join(work, "snaps"),
+        totals.TOPIC_COUNTS,
+        ["topic"],
+        checkpoint=os.path.join(work, "counts", "_checkpoint"),
     ) == -1
+
+
+def test_folders_without_a_stream_are_errors(spark, tmp_path):
+    missing = str(tmp_path / "nowhere")
+    with pytest.raises(AnalysisException):
+        scan_landing(spark, missing)
+    with pytest.raises(AnalysisException):
+        refresh_dashboard(spark, missing, str(tmp_path / "out"))
+    with pytest.raises(AnalysisException):
+        orders.read_loaded_orders(spark, missing, str(tmp_path / "checkpoint"))
+    with pytest.raises(AnalysisException):
+        totals.read_totals(spark, missing, totals.DAILY_TOTALS, ["order_date"])
+
+
+def test_landed_values_come_back_unchanged(spark, tmp_path):
+    # Keys and values made up for the test.
+    values = ["", None, " ", '""', '"', "a,b", "\n", "x\ny\n", "\r", "\\", "null", ";", '\\"', "é"]
+    rows = [(k and k.encode() if k else (b"" if k == "" else None), None if v is None else v.encode(), "bikes", 0, i, None, 0)
+            for i, (k, v) in enumerate([(k, v) for k in ("", None, "k") for v in values])]
+    spark.createDataFrame(rows, schemas.BROKER_MESSAGE).write.parquet(str(tmp_path / "feed"))
+    landing.land_available(spark, Feed(path=str(tmp_path / "feed")), str(tmp_path / "landing"), topics=["bikes"])
+    landed = scan_landing(spark, str(tmp_path / "landing"), topics=["bikes"]).select("key", "value")
+    assert _bag(landed) == sorted([tuple(x if x is None else x.decode() for x in r[:2]) for r in rows], key=repr)
+
+
+def test_continuous_landing_waits_for_its_own_queries(spark, tmp_path):
+    feed_path, root = str(tmp_path / "feed"), str(tmp_path / "landing")
+    spark.createDataFrame(_rows(5), schemas.BROKER_MESSAGE).write.parquet(feed_path)
+    feed = Feed(path=feed_path)
+    landing.land_available(spark, feed, str(tmp_path / "earlier"))  # a stream that ended before
+    before = {q.id for q in spark.streams.active}
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(landing.run_landing, spark, feed, root, ["bikes", "orders"], "0 seconds")
+        time.sleep(5)
+        assert not running.done()
+        own = [q for q in spark.streams.active if q.id not in before]
+        assert len(own) == 2
+        own[0].stop()
+        running.result(timeout=60)
+    assert not any(q.isActive for q in own)
+    # A payload that cannot be landed: the folder of one topic is a file.
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "orders").write_text("")
+    with pytest.raises(Exception):
+        landing.run_landing(spark, feed, str(tmp_path / "broken"), ["bikes", "orders"], "0 seconds")
+    assert {q.id for q in spark.streams.active} <= before
