@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Chunks and words a worker adds before it forgets those it did not use
-#: meanwhile (about 200 MB for each such generation).
-MOST_CHUNKS = 1_000_000
+#: meanwhile (about 80 MB for each such generation).
+MOST_CHUNKS = 400_000
 
 # Latin text needs no Unicode composition, so its chunks can go straight to the
 # BPE model after the vocabulary's own split into words, digits and signs.

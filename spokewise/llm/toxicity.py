@@ -39,7 +39,7 @@ LEAST_PLACES = 4
 #: Documents used for each label, and the longest ones used, in characters.
 MOST_LABELLED = 3000
 LONGEST_LABELLED = 50_000
-MOST_CHUNKS = 1_000_000
+MOST_CHUNKS = 500_000
 
 _WORDS = re.compile(r"[^\W\d_]+")
 
