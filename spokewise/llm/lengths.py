@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spokewise.llm.text import pieces, table
 from spokewise.llm.tokens import chunk_ids, default_tokenizer
+from spokewise.session import scratch_dir
 
 BLOCK = 1024
 
@@ -32,9 +33,14 @@ def encoded_lengths(docs: DataFrame, text_col: str, tokenizer: str) -> DataFrame
 
 
 def length_histogram(docs: DataFrame, text_col: str = "text", tokenizer: str | None = None) -> DataFrame:
-    """``(length, documents)``: how many documents have each encoded length."""
+    """``(length, documents)``: how many documents have each encoded length.
+
+    The counts are stored and read back, so later uses do not encode again.
+    """
     lengths = encoded_lengths(docs, text_col, tokenizer or default_tokenizer())
-    return lengths.groupBy("length").agg(F.count(F.lit(1)).alias("documents"))
+    path = scratch_dir(docs.sparkSession, "length-histogram")
+    lengths.groupBy("length").agg(F.count(F.lit(1)).alias("documents")).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def context_totals(histogram: DataFrame) -> DataFrame:
