@@ -454,6 +454,29 @@ def customer_order_summary(order_lines: DataFrame) -> DataFrame:
     )
 
 
+def _customer_months(order_lines: DataFrame) -> DataFrame:
+    """Units per customer and month, with the customer's first month."""
+    per_customer = (
+        _dated(order_lines)
+        .groupBy("customer_id", F.trunc(F.to_date("order_ts"), "month").alias("order_month"))
+        .agg(F.sum("quantity").alias("quantity"))
+    )
+    return per_customer.withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_id")))
+
+
+def customer_cohort_retention(order_lines: DataFrame) -> DataFrame:
+    """Customers by the month of their first order, in each month they order.
+
+    Lines without a time are left out. Months in which no customer of a cohort
+    orders have no row.
+    """
+    return (
+        _customer_months(order_lines)
+        .groupBy("cohort_month", "order_month")
+        .agg(F.count(F.lit(1)).alias("customers"), F.sum("quantity").alias("quantity"))
+    )
+
+
 def monthly_new_customer_units(order_lines: DataFrame) -> DataFrame:
     """Per calendar month, customers ordering for the first time and the rest.
 
@@ -463,13 +486,7 @@ def monthly_new_customer_units(order_lines: DataFrame) -> DataFrame:
     works on at most one row per month it ordered in, however many lines it
     has. The null customer id counts as one customer.
     """
-    per_customer = (
-        _dated(order_lines)
-        .groupBy("customer_id", F.trunc(F.to_date("order_ts"), "month").alias("order_month"))
-        .agg(F.sum("quantity").alias("quantity"))
-    )
-    first_month = F.min("order_month").over(Window.partitionBy("customer_id"))
-    flagged = per_customer.withColumn("_new", F.col("order_month") == first_month)
+    flagged = _customer_months(order_lines).withColumn("_new", F.col("order_month") == F.col("cohort_month"))
     new, returning = F.col("_new"), ~F.col("_new")
     return (
         flagged.groupBy("order_month")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.operators import forecast, sketches
+from spokewise.operators import baskets, forecast, reports, sketches
 from spokewise.plans.reports import REPORT_END, REPORT_START
+from spokewise.session import scratch_dir
 from spokewise.sources import tables
 
 
@@ -37,3 +38,35 @@ def approx_heavy_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_quantity_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four-week forecast of daily units after the last order date."""
     return forecast.daily_quantity_forecast(tables.order_lines(spark, data_dir))
+
+
+def products_ordered_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products in the same orders, for cross-selling."""
+    path = scratch_dir(spark, "basket_counts")
+    baskets.basket_counts(tables.order_lines(spark, data_dir)).write.parquet(path)
+    return baskets.products_ordered_together(spark.read.parquet(path))
+
+
+PRODUCTS_ORDERED_TOGETHER_SQL = """
+WITH o AS (SELECT dense_rank() OVER (ORDER BY order_id, customer_id, order_ts) AS o, product_id FROM order_lines),
+d AS (SELECT DISTINCT o, product_id FROM o),
+n AS (SELECT product_id, count(*) AS n FROM d GROUP BY 1)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders,
+       count(*)::DOUBLE * (SELECT count(DISTINCT o) FROM o) / (any_value(na.n)::DOUBLE * any_value(nb.n)) AS lift
+FROM d a JOIN d b ON a.o = b.o AND a.product_id < b.product_id
+JOIN n na ON na.product_id = a.product_id JOIN n nb ON nb.product_id = b.product_id
+GROUP BY 1, 2
+"""
+
+
+def customer_cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again, and how much."""
+    return reports.customer_cohort_retention(tables.order_lines(spark, data_dir))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH f AS (SELECT customer_id, min(order_ts) AS first_ts FROM order_lines WHERE order_ts IS NOT NULL GROUP BY 1)
+SELECT CAST(date_trunc('month', first_ts) AS DATE) AS cohort_month, CAST(date_trunc('month', order_ts) AS DATE) AS order_month,
+       count(DISTINCT o.customer_id) AS customers, CAST(sum(quantity) AS BIGINT) AS quantity
+FROM order_lines o JOIN f ON f.customer_id = o.customer_id WHERE order_ts IS NOT NULL GROUP BY 1, 2
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise import schemas
-from spokewise.operators import parse, reports
+from spokewise.operators import parse, progress, reports
 from spokewise.plans import reports as _reports
 from spokewise.plans.ingest import (
     LOAD_ORDER_LINES_SQL,
@@ -25,7 +25,7 @@ from spokewise.plans.reports import REPORT_END, REPORT_START
 from spokewise.session import scratch_dir
 from spokewise.sources import exports, publish, tables
 from spokewise.sources.feed import Feed
-from spokewise.sources.landing import scan_landing, scan_landing_folder
+from spokewise.sources.landing import land_skipped, scan_landing, scan_landing_folder
 from spokewise.streaming import landing, orders, totals
 
 
@@ -66,6 +66,18 @@ def publish_delivery_counts_job(spark: SparkSession, data_dir: str) -> DataFrame
     return publish.delivery_counts(spark, log, publish_id)
 
 
+def publish_new_exports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each export folder once; messages delivered per export and topic.
+
+    The publisher runs twice, as it would on a schedule; the second run finds
+    nothing new.
+    """
+    log, files = scratch_dir(spark, "topic_log"), tables.export_files(spark, data_dir)
+    for _ in range(2):
+        publish.report_delivery(spark, log, publish.publish_new_exports(files, log))
+    return publish.export_deliveries(files, log)
+
+
 # ------------------------------------------------------------------ land
 
 
@@ -85,6 +97,23 @@ def scan_landing_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_landing(spark, _landed(spark, data_dir))
 
 
+def land_missed_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the messages that the landing job skipped; returns them."""
+    skipped = progress.skipped_messages(
+        tables.topic_messages(spark, data_dir), tables.landing_progress(spark, data_dir)
+    )
+    return land_skipped(skipped, scratch_dir(spark, "landing"))
+
+
+def landing_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long messages of each topic wait until they are landed."""
+    path = scratch_dir(spark, "landing_lags")
+    progress.landing_lags(
+        tables.topic_messages(spark, data_dir), tables.landing_progress(spark, data_dir)
+    ).write.parquet(path)
+    return progress.landing_lag(spark.read.parquet(path))
+
+
 def exports_to_quantity_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish exports, land the messages, load order lines, total per year."""
     work = scratch_dir(spark, "exports_to_year")
@@ -177,6 +206,33 @@ PUBLISH_DELIVERY_COUNTS_SQL = f"""
 SELECT topic, count(*) AS messages FROM ({PUBLISH_EXPORT_FILES_SQL}) p GROUP BY topic
 """
 
+PUBLISH_NEW_EXPORTS_SQL = f"""
+SELECT regexp_replace(f.path, '/[^/]*$', '') AS export,
+       regexp_replace(regexp_extract(f.path, '[^/]*$'), '\\.csv$', '') AS topic, count(p.path) AS messages
+FROM export_files f LEFT JOIN ({PUBLISH_EXPORT_FILES_SQL}) p ON p.path = f.path GROUP BY 1, 2
+"""
+
+_LANDED_SQL = """
+SELECT topic, partition, "offset", timestamp, key, value,
+       (SELECT min(committed_at) FROM landing_progress p WHERE p.topic = m.topic AND p.partition = m.partition
+        AND p.start_offset <= m."offset" AND m."offset" < p.end_offset) AS landed_at
+FROM topic_messages m WHERE topic IN ('bikes', 'bikeshops', 'orders')
+"""
+
+LAND_MISSED_MESSAGES_SQL = f"""
+SELECT topic, partition, "offset", decode(key) AS key, decode(value) AS value FROM ({_LANDED_SQL}) m
+WHERE landed_at IS NULL AND "offset" < (
+    SELECT max(start_offset) FROM landing_progress p
+    WHERE p.topic = m.topic AND p.partition = m.partition AND committed_at IS NOT NULL)
+"""
+
+LANDING_LAG_SQL = f"""
+WITH l AS (SELECT topic, (epoch_us(landed_at) - epoch_us(timestamp)) / 1e6 AS lag FROM ({_LANDED_SQL}) m)
+SELECT topic, count(lag) AS landed, count(*) - count(lag) AS not_landed,
+       quantile_disc(lag, 0.5) AS median_lag_s, max(lag) AS max_lag_s
+FROM l GROUP BY topic
+"""
+
 LAND_TOPIC_STREAM_SQL = """
 SELECT topic, decode(key) AS key, decode(value) AS value
 FROM topic_messages WHERE topic IN ('bikes', 'bikeshops', 'orders')

@@ -26,6 +26,20 @@ TOPIC_LOG = T.StructType(
     ]
 )
 
+# What the landing job reports of a micro-batch, per topic partition. A batch that
+# crashed has no commit time.
+LANDING_PROGRESS = T.StructType(
+    [
+        T.StructField("progress_id", T.LongType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("start_offset", T.LongType()),
+        T.StructField("end_offset", T.LongType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
+
 # A landed row: headerless comma CSV of key, value and topic as text.
 LANDING_ENVELOPE = T.StructType(
     [
@@ -35,6 +49,17 @@ LANDING_ENVELOPE = T.StructType(
     ]
 )
 
+# A message landed after the landing streams had skipped it.
+RECOVERED_MESSAGE = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
 # A delimited export file, shaped like a binary-file listing.
 EXPORT_FILE = T.StructType(
     [

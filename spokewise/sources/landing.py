@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise import schemas
+from spokewise.sources.tables import stored_rows
 
 CSV_OPTIONS = {
     "header": "false",
@@ -55,6 +56,29 @@ def checkpoint_folder(root: str, topic: str) -> str:
     return f"{root.rstrip('/')}/_checkpoints/{topic}"
 
 
+def recovered_folder(root: str) -> str:
+    """Messages that the landing streams skipped, landed later with their offsets.
+
+    A stream's own folder only lists what that stream committed, so these rows
+    are kept beside it, partitioned by topic. Scans of a topic include them.
+    """
+    return f"{root.rstrip('/')}/_recovered"
+
+
+def land_skipped(skipped: DataFrame, root: str) -> DataFrame:
+    """Land skipped messages that are not recovered yet; returns all that are.
+
+    Messages are told apart by topic, partition and offset, so a repeated or
+    restarted run adds none again.
+    """
+    spark, path = skipped.sparkSession, recovered_folder(root)
+    known = stored_rows(spark, path, schemas.RECOVERED_MESSAGE)
+    place = ["topic", "partition", "offset"]
+    rows = skipped.select(*[F.col(f.name).cast(f.dataType) for f in schemas.RECOVERED_MESSAGE.fields])
+    rows.join(known.select(*place), place, "left_anti").write.mode("append").partitionBy("topic").parquet(path)
+    return stored_rows(spark, path, schemas.RECOVERED_MESSAGE)
+
+
 def has_started(spark: SparkSession, checkpoint: str) -> bool:
     """True if a stream has ever run with this checkpoint."""
     try:
@@ -100,7 +124,8 @@ def scan_landing_folder(
             raise
         # The landing stream has not committed a batch for this topic yet.
         rows = spark.createDataFrame([], schemas.LANDING_ENVELOPE)
-    return rows.select("key", "value", F.lit(topic).alias("topic"))
+    recovered = stored_rows(spark, recovered_folder(root), schemas.RECOVERED_MESSAGE).where(F.col("topic") == topic)
+    return rows.select("key", "value").union(recovered.select("key", "value")).withColumn("topic", F.lit(topic))
 
 
 def scan_landing(

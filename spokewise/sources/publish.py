@@ -12,13 +12,16 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spokewise import schemas
+from spokewise.sources.exports import export_messages, topic_of
 from spokewise.sources.feed import Feed
+from spokewise.sources.tables import stored_rows
 
 _log = logging.getLogger(__name__)
 
@@ -28,6 +31,8 @@ ORIGIN = T.StructType(
     [T.StructField("path", T.StringType()), T.StructField("line_number", T.LongType())]
 )
 
+_LOG_WITH_ORIGIN = T.StructType(schemas.TOPIC_LOG.fields + ORIGIN.fields)
+
 
 def publish_to_log(messages: DataFrame, log_path: str) -> str:
     """Append messages to a Parquet topic log; returns the publish id.
@@ -50,8 +55,7 @@ def publish_to_log(messages: DataFrame, log_path: str) -> str:
 
 def read_published(spark: SparkSession, log_path: str, publish_id: str | None = None) -> DataFrame:
     """Messages held by the log, key and value as text, with their origin."""
-    schema = T.StructType(schemas.TOPIC_LOG.fields + ORIGIN.fields)
-    log = spark.read.schema(schema).parquet(log_path)
+    log = spark.read.schema(_LOG_WITH_ORIGIN).parquet(log_path)
     if publish_id is not None:
         log = log.where(F.col("publish_id") == publish_id)
     return log.select(
@@ -63,13 +67,56 @@ def read_published(spark: SparkSession, log_path: str, publish_id: str | None =
     )
 
 
-def publish_to_kafka(messages: DataFrame, options: dict) -> None:
-    """Write messages to Kafka, each to the topic in its ``topic`` column."""
+def publish_to_kafka(
+    messages: DataFrame,
+    options: dict,
+    topics: Sequence[str] = schemas.SUBSCRIBED_TOPICS,
+    sink: str = "kafka",
+) -> dict[str, int]:
+    """Write messages to Kafka, each to the topic in its ``topic`` column.
+
+    Returns how many were delivered to each of ``topics``. They are counted
+    while they are written. A failed delivery raises.
+    """
+    delivered = Observation()
     messages.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         "topic",
-    ).write.format("kafka").options(**options).save()
+    ).observe(
+        delivered, *[F.count(F.when(F.col("topic") == t, 1)).alias(t) for t in topics]
+    ).write.format(sink).options(**options).mode("append").save()
+    return delivered.get
+
+
+def export_folder(path: Column) -> Column:
+    """The folder of an export file, which names the export."""
+    return F.regexp_replace(path, r"/[^/]*\z", "")
+
+
+def publish_new_exports(files: DataFrame, log_path: str) -> str:
+    """Publish the exports of a listing that the log does not hold yet.
+
+    The log keeps the origin of every message, so it also remembers which
+    exports are published, across restarts. Exports are told apart by folder.
+    Returns the publish id.
+    """
+    log = stored_rows(files.sparkSession, log_path, _LOG_WITH_ORIGIN)
+    published = log.select(export_folder(F.col("path")).alias("_export")).distinct()
+    new = files.join(published, export_folder(files["path"]) == F.col("_export"), "left_anti")
+    return publish_to_log(export_messages(new), log_path)
+
+
+def export_deliveries(files: DataFrame, log_path: str) -> DataFrame:
+    """``(export, topic, messages)`` that the log holds of each listed export."""
+    log = stored_rows(files.sparkSession, log_path, _LOG_WITH_ORIGIN)
+    delivered = log.groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        files.select("path")
+        .join(delivered, "path", "left")
+        .groupBy(export_folder(F.col("path")).alias("export"), topic_of(F.col("path")).alias("topic"))
+        .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("messages"))
+    )
 
 
 def log_feed(log_path: str) -> Feed:

@@ -7,7 +7,9 @@ holding the tables; nothing here names a particular location.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from spokewise import schemas
 
@@ -17,6 +19,7 @@ BIKE_CATALOG = "bike_catalog"
 BIKE_SHOPS = "bike_shops"
 TOPIC_MESSAGES = "topic_messages"
 EXPORT_FILES = "export_files"
+LANDING_PROGRESS = "landing_progress"
 
 _SCHEMAS = {
     ORDER_LINES: schemas.ORDER_LINES,
@@ -24,6 +27,7 @@ _SCHEMAS = {
     BIKE_SHOPS: schemas.SHOPS,
     TOPIC_MESSAGES: schemas.BROKER_MESSAGE,
     EXPORT_FILES: schemas.EXPORT_FILE,
+    LANDING_PROGRESS: schemas.LANDING_PROGRESS,
 }
 
 
@@ -57,6 +61,21 @@ def export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, EXPORT_FILES)
 
 
+def landing_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, LANDING_PROGRESS)
+
+
+def stored_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of a table that jobs append to; none before the first append."""
+    try:
+        # Partition columns are read last; the schema's order holds.
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def stream_path(data_dir: str, name: str) -> str:
     """A path a file stream source accepts for a table stored as one file.
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("order_lines", "bike_catalog", "bike_shops", "topic_messages", "export_files")
+TABLES = ("order_lines", "bike_catalog", "bike_shops", "topic_messages", "export_files", "landing_progress")
 
 
 def duck_rows(sql: str, folder: str):
