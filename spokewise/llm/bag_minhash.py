@@ -14,7 +14,7 @@ it is later than everything the document still lacks, so the cost hardly
 depends on the weights.
 
 Signatures are cut into bands. Documents with an equal band are compared with
-the smallest one of that band, never with all. Those that turn out different
+the most typical one of that band, never with all. Those that turn out different
 from it are looked at again among documents that share two bands. Links are
 verified on the whole texts.
 """
@@ -144,6 +144,19 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, least: float) -> Da
     return both.select("a", "b", "text_a", "text_b").mapInArrow(_alike(size, least), f"a {NODE}, b {NODE}")
 
 
+def _with_typical(members: DataFrame) -> DataFrame:
+    """``(key, a, b)``: each member of a bucket beside the most typical one.
+
+    That is the node whose buckets hold most members in total. Edited copies of
+    one text differ more from each other than from that text, and it shares more
+    buckets with them than they do among themselves.
+    """
+    shared = members.join(members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "key")
+    scores = shared.groupBy("node").agg((-F.sum("n")).alias("score"))
+    typical = shared.join(scores, "node").groupBy("key").agg(F.min(F.struct("score", "node"))["node"].alias("a"))
+    return members.join(typical, "key").where("a != node").select("key", "a", F.col("node").alias("b"))
+
+
 def _with_smallest(members: DataFrame) -> DataFrame:
     """``(key, a, b)``: each member of a bucket beside the bucket's smallest."""
     smallest = members.groupBy("key").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
@@ -168,13 +181,14 @@ def classes_by_key(texts: DataFrame, size: int = SHINGLE, least: float = SIMILAR
     nodes = _stored(copies, "distinct-texts")
     texts = texts.select(F.struct("doc", "part").alias("node"), "text")
     members = nodes.where("bands is not null").select("node", F.explode("bands").alias("key"))
-    compared = _stored(_with_smallest(members), "band-pairs")
+    compared = _stored(_with_typical(members), "band-pairs")
     links = _stored(_verified(compared.select("a", "b").distinct(), texts, size, least), "similar")
-    # Members unlike the smallest of a band may be like each other.
+    # Members unlike the typical one of a band may be like each other.
     left = compared.join(links, ["a", "b"], "left_anti").select(F.col("b").alias("node"), "key").distinct()
     double = left.join(nodes.select("node", "bands"), "node").select("node", "key", F.explode("bands").alias("other")).where("key != other")
     double = double.select("node", F.xxhash64(F.least("key", "other"), F.greatest("key", "other")).alias("key")).distinct()
-    again = _with_smallest(double).select("a", "b").distinct().join(compared.select("a", "b").distinct(), ["a", "b"], "left_anti")
+    before = compared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    again = _with_smallest(double).select("a", "b").distinct().join(before, ["a", "b"], "left_anti")
     links = links.union(_verified(again, texts, size, least))
     found = components(links)
     first = nodes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("first"))
