@@ -11,9 +11,11 @@ task, without moving every window of the corpus:
    ``shingle`` units. Equal windows have equal anchors. Consecutive windows
    with the same anchor form a *run*, so a document gives one small row per
    run instead of one per window.
-3. Anchors seen once cannot belong to a repeated window. Only the runs of the
-   others are cut out of the texts and dealt out by their anchor. Runs with
-   equal text are merged before the shuffle.
+3. Anchors with a single place cannot belong to a repeated window. Only the
+   runs of the others are cut out of the texts and dealt out by their anchor.
+   Runs with equal text are merged before the shuffle. A passage that repeats
+   itself at a short distance is one run, which then holds its anchor at
+   several places.
 4. An anchor with more than ``max_group`` occurrences is not used as a key.
    Its windows are dealt out one by one, each under its own hash, so merged
    copies are all that meets in a task and no group outgrows memory.
@@ -43,7 +45,7 @@ PIECE_BYTES = 1 << 22
 BLOCK = 1 << 17
 _BYTE_CODES = np.random.default_rng(7).integers(0, 2**63, 256).astype(np.uint64)
 
-RUN_SCHEMA = "anchor long, doc long, part int, start int, count int"
+RUN_SCHEMA = "anchor long, doc long, part int, start int, count int, places int"
 CANDIDATE_SCHEMA = "anchor long, passage binary, doc long, part int, start int"
 FIRST_SCHEMA = "doc long, part int, start int, count int"
 
@@ -90,16 +92,23 @@ def _minimum(a: np.ndarray, b: np.ndarray, _: int) -> np.ndarray:
 
 
 def find_runs(codes: np.ndarray, bounds: np.ndarray, size: int, shingle: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: ``(anchor, row, start, count)``."""
-    edges, anchors, last = [], [], None
+    """Runs of windows with one anchor: ``(anchor, row, start, count, again)``.
+
+    ``again``: the anchor's shingle comes again inside the run. Otherwise no two
+    windows of the run are equal, as each holds the shingle at another offset.
+    """
+    edges, anchors, entries, last = [], [], [], None
     for at in range(0, max(0, len(codes) - size + 1), BLOCK):
-        lowest = rolling(rolling_hash(codes[at : at + BLOCK + size - 1], shingle), size - shingle + 1, _minimum)
+        hashes = rolling_hash(codes[at : at + BLOCK + size - 1], shingle)
+        lowest = rolling(hashes, size - shingle + 1, _minimum)
         new = np.flatnonzero(np.concatenate([[lowest[0] != last if last is not None else True], lowest[1:] != lowest[:-1]]))
         edges.append(new + at)
         anchors.append(lowest[new])
+        # Windows whose last shingle is their anchor.
+        entries.append(np.flatnonzero(hashes[size - shingle :] == lowest) + at)
         last = lowest[-1]
     if not edges:
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
     changed, values = np.concatenate(edges), np.concatenate(anchors)
     # A run also ends where a document's last window does.
     starts = np.unique(np.concatenate([changed, bounds[:-1][bounds[:-1] < len(codes)]]))
@@ -108,7 +117,10 @@ def find_runs(codes: np.ndarray, bounds: np.ndarray, size: int, shingle: int) ->
     real = ends > starts
     starts, ends, row = starts[real], ends[real], row[real]
     anchor = values[np.searchsorted(changed, starts, side="right") - 1]
-    return anchor.view(np.int64), row, starts - bounds[row], ends - starts
+    # Past its first window, a run has the anchor already when it comes in.
+    entered = np.concatenate(entries)
+    again = np.searchsorted(entered, ends) > np.searchsorted(entered, starts, side="right")
+    return anchor.view(np.int64), row, starts - bounds[row], ends - starts, again
 
 
 def _runs(windows: Windows):
@@ -118,11 +130,12 @@ def _runs(windows: Windows):
             if not batch.num_rows:
                 continue
             codes, bounds = windows.codes(batch.column("text"))
-            anchor, row, start, count = find_runs(codes, bounds, windows.size, windows.shingle)
+            anchor, row, start, count, again = find_runs(codes, bounds, windows.size, windows.shingle)
+            places = 1 + (again & windows.within)
             doc, part = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "part"))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), pa.array(doc[row]), pa.array(part[row]), pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))],
-                ["anchor", "doc", "part", "start", "count"],
+                [pa.array(anchor), pa.array(doc[row]), pa.array(part[row]), *(pa.array(c.astype(np.int32)) for c in (start, count, places))],
+                ["anchor", "doc", "part", "start", "count", "places"],
             )
 
     return run
@@ -301,8 +314,8 @@ def remove_repeats(docs: DataFrame, id_col: str, text_col: str, windows: Windows
     texts = keyed(docs, id_col, text_col, F.struct(*others).alias("row"))
     texts = texts.join(later_copies(texts), ["doc", "part"], "left")
     runs = texts.mapInArrow(_runs(windows), RUN_SCHEMA)
-    seen = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("seen")).where("seen > 1")
-    shared = runs.join(seen, "anchor").groupBy("doc", "part").agg(
+    seen = runs.groupBy("anchor").agg(F.sum("places").alias("seen")).where("seen > 1")
+    shared = runs.drop("places").join(seen, "anchor").groupBy("doc", "part").agg(
         F.collect_list(F.struct("start", "count", "anchor", (F.col("seen") > windows.max_group).alias("many"))).alias("runs")
     )
     # All uses of the texts read them from one shuffle.

@@ -59,6 +59,20 @@ def test_removal_matches_brute_force(spark, words, limits):
         assert (removed, kept) == expected[-1 if row["doc_id"] is None else row["doc_id"]], row["doc_id"]
 
 
+@pytest.mark.parametrize("limits", [{}, {"max_group": 1}])
+def test_passages_that_repeat_only_themselves(spark, limits):
+    """Made-up texts, each with a passage of its own that starts over and over."""
+    rng = random.Random(9)
+    noise = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n))
+    units = ["-", "=", "#", "*", *(noise(n) for n in (2, 4, 17, 40, 60, 64, 65, 66, 99, 100, 130) for _ in range(4))]
+    lengths = [99 + len(unit) + (1, 2, 30, 400)[i % 4] for i, unit in enumerate(units)]
+    rows = [(i, noise(150) + (unit * 600)[:length] + noise(150), "x", 1) for i, (unit, length) in enumerate(zip(units, lengths))]
+    found = suffix_array.remove_repeated_bytes(spark.createDataFrame(rows, SCHEMA), windows=suffix_array.byte_windows(**limits)).collect()
+    expected = brute_force(rows, 100, False)
+    assert all(removed for removed, _ in expected.values())
+    assert {r["doc_id"]: bytes(r["kept"]) for r in found} == {i: kept for i, (_, kept) in expected.items()}
+
+
 @pytest.mark.parametrize("remove", [suffix_tree.remove_repeated_words, suffix_array.remove_repeated_bytes])
 def test_empty_table(spark, remove):
     assert remove(spark.createDataFrame([], SCHEMA)).count() == 0
