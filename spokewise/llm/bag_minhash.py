@@ -13,10 +13,12 @@ Jaccard similarity. Points are drawn in order of time and a process stops once
 it is later than everything the document still lacks, so the cost hardly
 depends on the weights.
 
-Signatures are cut into bands. Documents with an equal band are compared with
-the most typical one of that band, never with all. Those that turn out different
-from it are looked at again among documents that share two bands. Links are
-verified on the whole texts.
+Signatures are cut into bands. Documents with an equal band are first compared
+with the most typical one of that band, which settles most of them. Documents
+that shared bands connect form an *area*. Where an area is left with more than
+one class, all its documents of different classes are compared, so every two
+documents with a common band end up in one class or are known to differ. All
+comparisons use the whole texts.
 """
 
 from __future__ import annotations
@@ -157,10 +159,76 @@ def _with_typical(members: DataFrame) -> DataFrame:
     return members.join(typical, "key").where("a != node").select("key", "a", F.col("node").alias("b"))
 
 
-def _with_smallest(members: DataFrame) -> DataFrame:
-    """``(key, a, b)``: each member of a bucket beside the bucket's smallest."""
-    smallest = members.groupBy("key").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return members.join(smallest, "key").where("a != node").select("key", "a", F.col("node").alias("b"))
+def links_between(texts: list[bytes], classes: np.ndarray, size: int, least: float) -> list[tuple[int, int]]:
+    """Links that join the classes of similar texts, as places in the list.
+
+    Every two texts of different classes are compared, unless links found
+    before have joined their classes. No text may be without words.
+    """
+    sets = [np.unique(shingles(t.split(), size), return_counts=True) for t in texts]
+    ends = np.cumsum([len(elements) for elements, _ in sets])
+    starts = np.append(0, ends[:-1])
+    element = np.unique(np.concatenate([elements for elements, _ in sets]), return_inverse=True)[1]
+    weight = np.concatenate([weights for _, weights in sets])
+    total = np.add.reduceat(weight, starts)
+    _, number, members = np.unique(classes, return_inverse=True, return_counts=True)
+    own = np.zeros(len(weight), weight.dtype)
+    links = []
+    # Two texts of different classes are never both in the largest one.
+    for at in np.flatnonzero(number != members.argmax()).tolist():
+        if (number == number[0]).all():
+            break
+        part = slice(starts[at], ends[at])
+        own[element[part]] = weight[part]
+        common = np.add.reduceat(np.minimum(own[element], weight), starts)
+        own[element[part]] = 0
+        alike = common / (total[at] + total - common) >= least
+        while len(others := np.flatnonzero(alike & (number != number[at]))):
+            links.append((at, int(others[0])))
+            number[number == number[others[0]]] = number[at]
+    return links
+
+
+def _between(size: int, least: float):
+    def settle(rows: list[tuple]) -> pa.RecordBatch:
+        group, node, class_, text = zip(*rows)
+        known: dict[tuple, int] = {}
+        classes = np.array([known.setdefault((c["doc"], c["part"]), len(known)) for c in class_])
+        links = links_between(text, classes, size, least) if len(known) > 1 else []
+        kind = pa.struct([("doc", pa.int64()), ("part", pa.int32())])
+        return pa.RecordBatch.from_arrays([pa.array([node[link[i]] for link in links], kind) for i in (0, 1)], ["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+        for batch in batches:
+            for row in zip(*(batch.column(c).to_pylist() for c in ("group", "node", "class", "text"))):
+                if rows and row[0] != rows[0][0]:
+                    yield settle(rows)
+                    rows = []
+                rows.append((*row[:3], row[3].encode()))
+        if rows:
+            yield settle(rows)
+
+    return run
+
+
+def _links_in_areas(compared: DataFrame, links: DataFrame, texts: DataFrame, size: int, least: float) -> DataFrame:
+    """Links between the classes that ``links`` leave in each area.
+
+    A large area is dealt out in blocks of text, and every two blocks meet in
+    one group, so no task holds more than two blocks at once.
+    """
+    areas = components(compared.select("a", "b")).withColumnRenamed("component", "area")
+    classed = areas.join(components(links), "node", "left").select("node", "area", F.coalesce("component", "node").alias("class"))
+    classed = _stored(classed, "areas")
+    open_ = classed.groupBy("area").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("area")
+    left = _stored(texts.join(classed.join(open_, "area"), "node").dropDuplicates(["node"]), "area-texts")
+    blocks = left.groupBy("area").agg(F.ceil(F.sum(F.octet_length("text")) / PIECE_BYTES).alias("blocks"))
+    dealt = left.join(blocks, "area").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    group = F.xxhash64("area", F.least("own", "other"), F.greatest("own", "other")).alias("group")
+    groups = dealt.select(group, "node", "class", "text").repartition("group").sortWithinPartitions("group")
+    return groups.mapInArrow(_between(size, least), f"a {NODE}, b {NODE}")
 
 
 def _stored(frame: DataFrame, label: str) -> DataFrame:
@@ -183,13 +251,7 @@ def classes_by_key(texts: DataFrame, size: int = SHINGLE, least: float = SIMILAR
     members = nodes.where("bands is not null").select("node", F.explode("bands").alias("key"))
     compared = _stored(_with_typical(members), "band-pairs")
     links = _stored(_verified(compared.select("a", "b").distinct(), texts, size, least), "similar")
-    # Members unlike the typical one of a band may be like each other.
-    left = compared.join(links, ["a", "b"], "left_anti").select(F.col("b").alias("node"), "key").distinct()
-    double = left.join(nodes.select("node", "bands"), "node").select("node", "key", F.explode("bands").alias("other")).where("key != other")
-    double = double.select("node", F.xxhash64(F.least("key", "other"), F.greatest("key", "other")).alias("key")).distinct()
-    before = compared.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    again = _with_smallest(double).select("a", "b").distinct().join(before, ["a", "b"], "left_anti")
-    links = links.union(_verified(again, texts, size, least))
+    links = links.union(_links_in_areas(compared, links, texts, size, least))
     found = components(links)
     first = nodes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("first"))
     return signed.join(first, "digest").select("doc", "part", "first")

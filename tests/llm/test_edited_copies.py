@@ -1,8 +1,10 @@
-"""Groups of edited copies that are only alike through the text they come from."""
+"""Groups of edited copies that are only alike through other texts."""
 
 import random
 
-from spokewise.llm.bag_minhash import near_duplicate_classes
+import numpy as np
+
+from spokewise.llm.bag_minhash import links_between, near_duplicate_classes
 from tests.llm.test_near_duplicates import similarity
 
 
@@ -32,3 +34,33 @@ def test_edited_copies_share_the_class_of_their_source(spark):
         first.setdefault(group, i)
     got = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(docs).collect()}
     assert got == {i: first[group] for i, (group, _) in enumerate(rows)}
+
+
+def test_chains_of_revisions_stay_in_one_class(spark):
+    """Made-up texts whose versions are like their neighbours, not like distant ones."""
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    rows = []
+    for chain in range(150):
+        text = [word() for _ in range(300)]
+        for _ in range(20):
+            rows.append((chain, " ".join(text)))
+            for at in rng.sample(range(300), rng.choice([5, 6])):
+                text[at] = word()
+    assert all(similarity(a[1], b[1]) >= 0.8 for a, b in zip(rows, rows[1:]) if a[0] == b[0])
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(docs).collect()}
+    assert got == {i: chain * 20 for i, (chain, _) in enumerate(rows)}
+
+
+def test_links_join_all_similar_texts_of_different_classes():
+    rng = random.Random(12)
+    source, *others = edited_copies(rng, 30, edits=3)
+    texts = [*others, *edited_copies(rng, 5, edits=1)]
+    classes = np.array([0] * 10 + list(range(1, 27)))
+    top = classes.copy()
+    for a, b in links_between([t.encode() for t in texts], classes, 5, 0.8):
+        assert similarity(texts[a], texts[b]) >= 0.8 and top[a] != top[b]
+        top[top == top[b]] = top[a]
+    for i, a in enumerate(texts):
+        assert all(top[i] == top[j] for j, b in enumerate(texts) if similarity(a, b) >= 0.8)
