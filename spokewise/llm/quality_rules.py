@@ -12,8 +12,11 @@ share of the good ones:
 * The allowed error is divided by the number of rules and strata, so all
   cutoffs together hold with confidence ``1 - error``.
 
-A stratum with too few labelled documents to prove anything gets no cutoffs and
-loses no document to these rules.
+Strata with too few labelled documents to prove anything share one test and its
+cutoffs. Its bound is ``pooled_risk``, which a few hundred documents can prove,
+and holds for these strata as a whole. A stratum without any document labelled
+good, or whose shared test proves nothing, gets no cutoffs and loses no document
+to these rules; ``ruled`` is false for its documents.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ SYMBOLS = b"#*$%&|<>"
 SPACE = b" \t\n\r\x0b\x0c"
 
 RISK = 0.004
+POOLED_RISK = 0.015
 ERROR = 0.05
 
 #: Ratio of each rule and its cutoffs, the loosest first.
@@ -102,21 +106,28 @@ def strictest(rejected: list[int], n: int, cutoffs: list[float], risk: float, er
     return best
 
 
-def choose_cutoffs(good: DataFrame, risk: float = RISK, error: float = ERROR) -> DataFrame:
+def choose_cutoffs(good: DataFrame, risk: float = RISK, error: float = ERROR, pooled_risk: float = POOLED_RISK) -> DataFrame:
     """``(stratum, <rule> ...)`` from the stats of documents labelled good."""
     counts = [F.sum((F.expr(ratio) > cutoff).cast("long")).alias(f"{rule}_{i}") for rule, (ratio, cutoffs) in RULES.items() for i, cutoff in enumerate(cutoffs)]
-    table_ = good.groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), *counts)
-    share = error / len(RULES) / max(1, good.select("stratum").distinct().count())
+    strata = good.groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), *counts)
+    # Documents that prove the risk if a rule rejects none of them.
+    least = log(error / len(RULES) / max(1, strata.count())) / log(1 - risk)
+    strata = strata.withColumn("pool", F.when(F.col("n") >= least, F.col("stratum")))
+    pools = strata.groupBy("pool").agg(*(F.sum(c).alias(c) for c in strata.columns if c not in ("stratum", "pool")))
+    share = error / len(RULES) / max(1, pools.count())
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = [
-                (row["stratum"], *(strictest([row[f"{rule}_{i}"] for i in range(len(c))], row["n"], c, risk, share) for rule, (_, c) in RULES.items()))
-                for row in frame.to_dict("records")
-            ]
-            yield pd.DataFrame(rows, columns=["stratum", *RULES])
+            rows = []
+            for row in frame.to_dict("records"):
+                shared = pd.isna(row["pool"])
+                allowed = max(risk, pooled_risk) if shared else risk
+                found = (strictest([row[f"{rule}_{i}"] for i in range(len(c))], row["n"], c, allowed, share) for rule, (_, c) in RULES.items())
+                rows.append((None if shared else row["pool"], *found))
+            yield pd.DataFrame(rows, columns=["pool", *RULES])
 
-    return table_.mapInPandas(run, "stratum string, " + ", ".join(f"{rule} double" for rule in RULES))
+    cutoffs = pools.mapInPandas(run, "pool string, " + ", ".join(f"{rule} double" for rule in RULES)).withColumnRenamed("pool", "of")
+    return strata.select("stratum", "pool").join(cutoffs, F.col("pool").eqNullSafe(F.col("of"))).select("stratum", *RULES)
 
 
 def apply_quality_rules(
@@ -128,10 +139,12 @@ def apply_quality_rules(
     label_col: str = "quality",
     risk: float = RISK,
     error: float = ERROR,
+    pooled_risk: float = POOLED_RISK,
 ) -> DataFrame:
-    """``(doc_id, stratum, <stats>, failed)`` for every document.
+    """``(doc_id, stratum, <stats>, failed, ruled)`` for every document.
 
-    ``failed`` lists the rules that reject it. ``labels`` holds ``doc_id`` and
+    ``failed`` lists the rules that reject it, and ``ruled`` says whether its
+    stratum has any cutoff. ``labels`` holds ``doc_id`` and
     a label of 1 for good documents; other labels, nulls and ids without a
     document are left out. Nulls are empty texts, a null stratum is one of its
     own, repeated rows are judged alike, and other columns are ignored.
@@ -140,9 +153,9 @@ def apply_quality_rules(
     with_stats(docs, id_col, text_col, stratum_col).write.parquet(path)
     stats = docs.sparkSession.read.parquet(path)
     good = labels.where(F.col(label_col) == 1).select(F.col(id_col).cast("long").alias("doc_id")).distinct()
-    cutoffs = choose_cutoffs(stats.join(good, "doc_id", "left_semi"), risk, error)
+    cutoffs = choose_cutoffs(stats.join(good, "doc_id", "left_semi"), risk, error, pooled_risk)
     failed = F.array_compact(F.array(*(F.when(F.expr(ratio) > F.col(rule), F.lit(rule)) for rule, (ratio, _) in RULES.items())))
-    return stats.join(cutoffs, "stratum", "left").select(*stats.columns, failed.alias("failed"))
+    return stats.join(cutoffs, "stratum", "left").select(*stats.columns, failed.alias("failed"), F.coalesce(*RULES).isNotNull().alias("ruled"))
 
 
 def quality_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:

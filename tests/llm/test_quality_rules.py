@@ -51,6 +51,19 @@ def test_rules_reject_junk_and_keep_good_documents(spark):
     assert failed[6000] == []  # too few labelled documents without a language
 
 
+def test_small_strata_share_their_cutoffs(spark):
+    """Made-up documents in languages that cannot prove a cutoff by themselves."""
+    rng = random.Random(3)
+    good = lambda: " ".join("".join(rng.choice("abcdefghij") for _ in range(5)) for _ in range(60))
+    rows = [(i, good(), ["en", "de", "fr", "es"][i % 4], "x", 1) for i in range(400)]
+    rows += [(1000 + i, good().replace(" ", "### "), lang, "x", 1) for i, lang in enumerate(["en", "de", "fr", "es", "xx"])]
+    labels = spark.createDataFrame([(i, 1) for i in range(400)], "doc_id long, quality int")
+    found = {r["doc_id"]: r for r in apply_quality_rules(spark.createDataFrame(rows, DOCS), labels).collect()}
+    assert all("symbols" in found[1000 + i]["failed"] and found[1000 + i]["ruled"] for i in range(4))
+    assert found[1004]["failed"] == [] and not found[1004]["ruled"]  # no label in this language
+    assert sum(bool(found[i]["failed"]) for i in range(400)) <= 0.015 * 5 * 400
+
+
 def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert apply_quality_rules(spark.createDataFrame([], DOCS), labels).count() == 0
