@@ -16,9 +16,10 @@ depends on the weights.
 Signatures are cut into bands. Documents with an equal band are first compared
 with the most typical one of that band, which settles most of them. Documents
 that shared bands connect form an *area*. Where an area is left with more than
-one class, all its documents of different classes are compared, so every two
-documents with a common band end up in one class or are known to differ. All
-comparisons use the whole texts.
+one class, its documents of different classes are compared if they share one of
+their rarest shingles, as all similar ones do. So every two documents with a
+common band end up in one class or are known to differ. All comparisons use the
+whole texts.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 24
 ROWS = 5
-PIECE_BYTES = 1 << 22
+PIECE_BYTES = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -159,76 +160,70 @@ def _with_typical(members: DataFrame) -> DataFrame:
     return members.join(typical, "key").where("a != node").select("key", "a", F.col("node").alias("b"))
 
 
-def links_between(texts: list[bytes], classes: np.ndarray, size: int, least: float) -> list[tuple[int, int]]:
-    """Links that join the classes of similar texts, as places in the list.
+def _counted_elements(shingled: np.ndarray) -> np.ndarray:
+    """One hash per shingle that also tells its first occurrence from later ones."""
+    ordered = np.sort(shingled)
+    start = np.append(True, ordered[1:] != ordered[:-1])
+    place = np.arange(len(ordered))
+    return mix(ordered + (place - np.maximum.accumulate(np.where(start, place, 0))).astype(np.uint64) * _STEP)
 
-    Every two texts of different classes are compared, unless links found
-    before have joined their classes. No text may be without words.
-    """
-    sets = [np.unique(shingles(t.split(), size), return_counts=True) for t in texts]
-    ends = np.cumsum([len(elements) for elements, _ in sets])
-    starts = np.append(0, ends[:-1])
-    element = np.unique(np.concatenate([elements for elements, _ in sets]), return_inverse=True)[1]
-    weight = np.concatenate([weights for _, weights in sets])
-    total = np.add.reduceat(weight, starts)
-    _, number, members = np.unique(classes, return_inverse=True, return_counts=True)
-    own = np.zeros(len(weight), weight.dtype)
-    links = []
-    # Two texts of different classes are never both in the largest one.
-    for at in np.flatnonzero(number != members.argmax()).tolist():
-        if (number == number[0]).all():
-            break
-        part = slice(starts[at], ends[at])
-        own[element[part]] = weight[part]
-        common = np.add.reduceat(np.minimum(own[element], weight), starts)
-        own[element[part]] = 0
-        alike = common / (total[at] + total - common) >= least
-        while len(others := np.flatnonzero(alike & (number != number[at]))):
-            links.append((at, int(others[0])))
-            number[number == number[others[0]]] = number[at]
-    return links
-
-
-def _between(size: int, least: float):
-    def settle(rows: list[tuple]) -> pa.RecordBatch:
-        group, node, class_, text = zip(*rows)
-        known: dict[tuple, int] = {}
-        classes = np.array([known.setdefault((c["doc"], c["part"]), len(known)) for c in class_])
-        links = links_between(text, classes, size, least) if len(known) > 1 else []
-        kind = pa.struct([("doc", pa.int64()), ("part", pa.int32())])
-        return pa.RecordBatch.from_arrays([pa.array([node[link[i]] for link in links], kind) for i in (0, 1)], ["a", "b"])
 
+def _listed(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple] = []
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("group", "node", "class", "text"))):
-                if rows and row[0] != rows[0][0]:
-                    yield settle(rows)
-                    rows = []
-                rows.append((*row[:3], row[3].encode()))
-        if rows:
-            yield settle(rows)
+            for at, text in enumerate(batch.column("text")):
+                found = _counted_elements(shingles(text.as_buffer().to_pybytes().split(), size))
+                # Only elements of one area meet.
+                keys = mix(found ^ np.uint64(batch.column("area")[at].as_py() % 2**64)).view(np.int64)
+                same = [pa.repeat(batch.column(c)[at], len(keys)) for c in ("doc", "part", "class")]
+                total = pa.repeat(pa.scalar(len(keys), pa.int64()), len(keys))
+                yield pa.RecordBatch.from_arrays([pa.array(keys), *same, total], ["key", "doc", "part", "class", "size"])
 
     return run
 
 
-def _links_in_areas(compared: DataFrame, links: DataFrame, texts: DataFrame, size: int, least: float) -> DataFrame:
-    """Links between the classes that ``links`` leave in each area.
+def elements_of(texts: DataFrame, size: int) -> DataFrame:
+    """The shingles of ``(doc, part, area, class, text)``, one row for each."""
+    return texts.mapInArrow(_listed(size), "key long, doc long, part int, class long, size long")
+
 
-    A large area is dealt out in blocks of text, and every two blocks meet in
-    one group, so no task holds more than two blocks at once.
+def sharing_rare_elements(elements: DataFrame, least: float) -> DataFrame:
+    """Pairs ``(a, b)`` of texts of different classes that may be similar enough.
+
+    Every text lists its elements by how many texts of the area have them, those
+    of its own class alone first. Similar texts have their first common element
+    near the start of both lists, so only the starts are joined. A text that
+    differs from all other classes by more than the starts is in no pair.
     """
+    shared = elements.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("low"), F.max("class").alias("high"))
+    shared = shared.where("low != high").select("key", "n")
+    text = ["doc", "part", "class", "size"]
+    listed = elements.join(shared, "key").groupBy(*text).agg(F.sort_array(F.collect_list(F.struct("n", "key")))["key"].alias("keys"))
+
+    def start(share: float):
+        return F.col("size") - F.ceil(F.col("size") * share - 1e-6) + 1
+
+    own = F.col("size") - F.size("keys")
+    starts = listed.select(
+        F.struct("doc", "part").alias("node"), "class", "size", own.alias("own"), start(2 * least / (1 + least)).alias("near"),
+        F.posexplode(F.slice("keys", F.lit(1), F.greatest(F.lit(0), start(least) - own).cast("int"))).alias("at", "key"),
+    )
+    starts = _stored(starts, "list-starts")
+    short = starts.where(F.col("own") + F.col("at") < F.col("near")).alias("x")
+    both = short.join(starts.alias("y"), F.expr("x.key = y.key and x.class != y.class and (x.size, x.node) < (y.size, y.node)"))
+    return both.where(F.expr("x.size") >= F.expr("y.size") * least - 1e-6).select(F.expr("x.node as a"), F.expr("y.node as b")).distinct()
+
+
+def _links_in_areas(compared: DataFrame, links: DataFrame, texts: DataFrame, size: int, least: float) -> DataFrame:
+    """Links between the classes that ``links`` leave in each area."""
     areas = components(compared.select("a", "b")).withColumnRenamed("component", "area")
     classed = areas.join(components(links), "node", "left").select("node", "area", F.coalesce("component", "node").alias("class"))
     classed = _stored(classed, "areas")
     open_ = classed.groupBy("area").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("area")
-    left = _stored(texts.join(classed.join(open_, "area"), "node").dropDuplicates(["node"]), "area-texts")
-    blocks = left.groupBy("area").agg(F.ceil(F.sum(F.octet_length("text")) / PIECE_BYTES).alias("blocks"))
-    dealt = left.join(blocks, "area").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    group = F.xxhash64("area", F.least("own", "other"), F.greatest("own", "other")).alias("group")
-    groups = dealt.select(group, "node", "class", "text").repartition("group").sortWithinPartitions("group")
-    return groups.mapInArrow(_between(size, least), f"a {NODE}, b {NODE}")
+    left = _stored(classed.join(open_, "area").select("node", F.xxhash64("area").alias("area"), F.xxhash64("class").alias("class")), "open-areas")
+    rows = texts.join(left, "node").select("node.*", "area", "class", "text")
+    elements = _stored(elements_of(rows, size), "elements")
+    return _verified(sharing_rare_elements(elements, least), texts, size, least)
 
 
 def _stored(frame: DataFrame, label: str) -> DataFrame:
@@ -249,8 +244,11 @@ def classes_by_key(texts: DataFrame, size: int = SHINGLE, least: float = SIMILAR
     nodes = _stored(copies, "distinct-texts")
     texts = texts.select(F.struct("doc", "part").alias("node"), "text")
     members = nodes.where("bands is not null").select("node", F.explode("bands").alias("key"))
-    compared = _stored(_with_typical(members), "band-pairs")
-    links = _stored(_verified(compared.select("a", "b").distinct(), texts, size, least), "similar")
+    compared = _stored(_with_typical(members).select("a", "b").distinct(), "band-pairs")
+    # Most texts are in no pair. The others are set apart once.
+    paired = _stored(compared.select("a").union(compared.select("b")).distinct().withColumnRenamed("a", "node"), "paired")
+    texts = _stored(texts.join(paired, "node").dropDuplicates(["node"]), "paired-texts")
+    links = _stored(_verified(compared, texts, size, least), "similar")
     links = links.union(_links_in_areas(compared, links, texts, size, least))
     found = components(links)
     first = nodes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("first"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokewise.llm.text import pieces, table
-from spokewise.llm.tokens import chunk_ids, default_tokenizer
+from spokewise.llm.tokens import ChunkIds, default_tokenizer
 from spokewise.session import scratch_dir
 
 CAPACITY = 4096
@@ -123,7 +123,8 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, ca
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), *[pa.binary()] * keep_ids]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, end, step = chunk_ids(tokenizer), END_OF_TEXT.to_bytes(4, "little"), 4 * capacity
+        # Not kept for later tasks, so other jobs have the worker's memory.
+        ids, end, step = ChunkIds(tokenizer), END_OF_TEXT.to_bytes(4, "little"), 4 * capacity
         for batch in pieces(batches, "text", 1 << 23):
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):

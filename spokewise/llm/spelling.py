@@ -36,7 +36,7 @@ PIECE_BYTES = 1 << 20
 MOST_COUNTED = 200_000
 #: Words of one length in a part of the upper tree, about.
 PART_WORDS = 1 << 15
-#: Words that decide where the upper trees split. They only affect balance.
+#: Words, about, that decide where the upper trees split. They only affect balance.
 MOST_SAMPLED = 100_000
 LEAF_WORDS = 64
 LETTERS = 32
@@ -244,7 +244,8 @@ def _upper_trees(words: DataFrame, part_words: int) -> dict[int, tuple | int]:
     totals = {r["size"]: r["n"] for r in words.groupBy("size").agg(F.count(F.lit(1)).alias("n")).collect()}
     sample = defaultdict(list)
     if max(totals.values(), default=0) > part_words:
-        for row in words.orderBy(F.xxhash64("word")).limit(MOST_SAMPLED).select("word").collect():
+        one_in = -(-sum(totals.values()) // MOST_SAMPLED)
+        for row in words.where(F.pmod(F.xxhash64("word"), F.lit(one_in)) == 0).select("word").collect():
             sample[len(row["word"])].append(row["word"])
     share = sum(map(len, sample.values())) / max(1, sum(totals.values()))
     trees = {}

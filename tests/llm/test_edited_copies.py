@@ -2,9 +2,7 @@
 
 import random
 
-import numpy as np
-
-from spokewise.llm.bag_minhash import links_between, near_duplicate_classes
+from spokewise.llm.bag_minhash import elements_of, near_duplicate_classes, sharing_rare_elements
 from tests.llm.test_near_duplicates import similarity
 
 
@@ -53,14 +51,28 @@ def test_chains_of_revisions_stay_in_one_class(spark):
     assert got == {i: chain * 20 for i, (chain, _) in enumerate(rows)}
 
 
-def test_links_join_all_similar_texts_of_different_classes():
+def pairs_of_classes(spark, texts, classes):
+    """Pairs of texts of one area that are compared because of their shingles."""
+    rows = [(i, 0, 7, c, t) for i, (c, t) in enumerate(zip(classes, texts))]
+    frame = spark.createDataFrame(rows, "doc long, part int, area long, class long, text string").repartition(3)
+    found = sharing_rare_elements(elements_of(frame, 5), 0.8).collect()
+    return {tuple(sorted((r["a"]["doc"], r["b"]["doc"]))) for r in found}
+
+
+def test_all_similar_texts_of_different_classes_are_compared(spark):
     rng = random.Random(12)
-    source, *others = edited_copies(rng, 30, edits=3)
-    texts = [*others, *edited_copies(rng, 5, edits=1)]
-    classes = np.array([0] * 10 + list(range(1, 27)))
-    top = classes.copy()
-    for a, b in links_between([t.encode() for t in texts], classes, 5, 0.8):
-        assert similarity(texts[a], texts[b]) >= 0.8 and top[a] != top[b]
-        top[top == top[b]] = top[a]
-    for i, a in enumerate(texts):
-        assert all(top[i] == top[j] for j, b in enumerate(texts) if similarity(a, b) >= 0.8)
+    source, *others = edited_copies(rng, 30, edits=5)
+    texts = [*others, *edited_copies(rng, 9, length=40, edits=1), source[:1300], "la " * 90, "la " * 80, "la " * 60]
+    classes = [*[0] * 10, *range(1, len(texts) - 9)]
+    found = pairs_of_classes(spark, texts, classes)
+    pairs = [(i, j) for j in range(len(texts)) for i in range(j) if classes[i] != classes[j]]
+    assert {(i, j) for i, j in pairs if similarity(texts[i], texts[j]) >= 0.8} <= found <= set(pairs)
+
+
+def test_pages_of_one_template_are_not_compared(spark):
+    """Made-up pages that share two thirds of their words."""
+    rng = random.Random(13)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    template = " ".join(word() for _ in range(200))
+    pages = [template + " " + " ".join(word() for _ in range(100)) for _ in range(200)]
+    assert pairs_of_classes(spark, pages, list(range(200))) == set()
