@@ -207,11 +207,14 @@ def sharing_rare_elements(elements: DataFrame, least: float) -> DataFrame:
     starts = listed.select(
         F.struct("doc", "part").alias("node"), "class", "size", own.alias("own"), start(2 * least / (1 + least)).alias("near"),
         F.posexplode(F.slice("keys", F.lit(1), F.greatest(F.lit(0), start(least) - own).cast("int"))).alias("at", "key"),
-    )
+    ).withColumn("at", F.col("own") + F.col("at"))
     starts = _stored(starts, "list-starts")
-    short = starts.where(F.col("own") + F.col("at") < F.col("near")).alias("x")
-    both = short.join(starts.alias("y"), F.expr("x.key = y.key and x.class != y.class and (x.size, x.node) < (y.size, y.node)"))
-    return both.where(F.expr("x.size") >= F.expr("y.size") * least - 1e-6).select(F.expr("x.node as a"), F.expr("y.node as b")).distinct()
+    short = starts.where(F.col("at") < F.col("near")).alias("x")
+    ordered = "x.key = y.key and x.class != y.class and (x.size, x.node) < (y.size, y.node)"
+    # Where the first common element stands, both still have room for enough others.
+    room = F.expr("least(x.size - x.at, y.size - y.at)") >= F.expr("x.size + y.size") * (least / (1 + least)) - 1e-6
+    both = short.join(starts.alias("y"), F.expr(ordered) & room)
+    return both.select(F.expr("x.node as a"), F.expr("y.node as b")).distinct()
 
 
 def _links_in_areas(compared: DataFrame, links: DataFrame, texts: DataFrame, size: int, least: float) -> DataFrame:
