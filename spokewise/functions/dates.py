@@ -3,8 +3,8 @@
 Order payloads carry a date in one of three shapes: ``yyyy-MM-dd``,
 ``yyyy-MM-dd HH:mm:ss`` or month-first ``M/d/yyyy``. A blank date means
 "unknown" and parses to null; any other text, or an impossible calendar date
-such as 2020-02-30, is invalid. Timestamps are built from their parts with
-``try_make_timestamp_ntz``, so parsing never depends on the session time zone.
+such as 2020-02-30, is invalid. Timestamps have no time zone, so parsing never
+depends on that of the session.
 """
 
 from __future__ import annotations
@@ -14,28 +14,20 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The accepted date shapes, each with the regex group of year, month, day,
-# hour, minute and second (0 when the shape has no such part).
-ISO_DATE = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z", (1, 2, 3, 0, 0, 0))
-ISO_DATETIME = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z",
-    (1, 2, 3, 4, 5, 6),
-)
+# The accepted date shapes: a pattern, and the regex group of year, month, day, hour,
+# minute and second (0 when the shape has no such part). ISO text needs no groups.
+ISO = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-5][0-9])?\z", None)
 MONTH_FIRST_DATE = (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z", (3, 1, 2, 0, 0, 0))
-DATE_SHAPES = (ISO_DATE, ISO_DATETIME, MONTH_FIRST_DATE)
+DATE_SHAPES = (ISO, MONTH_FIRST_DATE)
 
 
-def _from_shape(text: Column, pattern: str, groups: tuple[int, ...]) -> Column:
-    def part(group: int) -> Column:
-        if group == 0:
-            return F.lit(0)
-        return F.regexp_extract(text, pattern, group).cast("int")
-
-    year, month, day, hour, minute, second = (part(g) for g in groups)
-    built = F.try_make_timestamp_ntz(
-        year, month, day, hour, minute, second.cast("decimal(8,6)")
-    )
-    return F.when(text.rlike(pattern), built)
+def _from_shape(text: Column, pattern: str, groups: tuple[int, ...] | None) -> Column:
+    """One check of the shape, then a cast of the text in ISO order."""
+    iso = text
+    if groups is not None:
+        date, time = ([f"${g}" if g else "00" for g in part] for part in (groups[:3], groups[3:]))
+        iso = F.regexp_replace(text, pattern, "-".join(date) + " " + ":".join(time))
+    return F.when(text.rlike(pattern), iso.try_cast("timestamp_ntz"))
 
 
 def is_blank(text: Column) -> Column:

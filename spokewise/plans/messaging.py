@@ -72,10 +72,10 @@ def publish_new_exports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     The publisher runs twice, as it would on a schedule; the second run finds
     nothing new.
     """
-    log, files = scratch_dir(spark, "topic_log"), tables.export_files(spark, data_dir)
+    log, record = publish.TopicLog(scratch_dir(spark, "topic_log")), scratch_dir(spark, "published_exports")
     for _ in range(2):
-        publish.report_delivery(spark, log, publish.publish_new_exports(files, log))
-    return publish.export_deliveries(files, log)
+        publish.publish_new_exports(tables.export_files(spark, data_dir), log, record)
+    return publish.export_deliveries(spark, record).drop("publish_id")
 
 
 # ------------------------------------------------------------------ land

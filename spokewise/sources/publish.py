@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,13 +35,13 @@ ORIGIN = T.StructType(
 _LOG_WITH_ORIGIN = T.StructType(schemas.TOPIC_LOG.fields + ORIGIN.fields)
 
 
-def publish_to_log(messages: DataFrame, log_path: str) -> str:
+def publish_to_log(messages: DataFrame, log_path: str, publish_id: str | None = None) -> str:
     """Append messages to a Parquet topic log; returns the publish id.
 
     Origin columns (``path``, ``line_number``) present on the messages are
     kept with them.
     """
-    publish_id = uuid.uuid4().hex
+    publish_id = publish_id or uuid.uuid4().hex
     origin = [F.col(f.name) for f in ORIGIN.fields if f.name in messages.columns]
     messages.select(
         F.col("key").cast("binary").alias("key"),
@@ -94,29 +95,81 @@ def export_folder(path: Column) -> Column:
     return F.regexp_replace(path, r"/[^/]*\z", "")
 
 
-def publish_new_exports(files: DataFrame, log_path: str) -> str:
-    """Publish the exports of a listing that the log does not hold yet.
+@dataclass(frozen=True)
+class TopicLog:
+    """A file log as the target of exports."""
 
-    The log keeps the origin of every message, so it also remembers which
-    exports are published, across restarts. Exports are told apart by folder.
-    Returns the publish id.
+    path: str
+
+    def deliver(self, messages: DataFrame, publish_id: str) -> None:
+        publish_to_log(messages, self.path, publish_id)
+
+    def holds(self, spark: SparkSession, publish_id: str) -> bool:
+        return not stored_rows(spark, self.path, schemas.TOPIC_LOG).where(F.col("publish_id") == publish_id).isEmpty()
+
+
+@dataclass(frozen=True)
+class Broker:
+    """A message broker as the target of exports.
+
+    It can't be asked what it holds, so exports of a run that was cut off are
+    delivered again.
+    """
+
+    options: dict
+    sink: str = "kafka"
+
+    def deliver(self, messages: DataFrame, publish_id: str) -> None:
+        publish_to_kafka(messages, self.options, sink=self.sink)
+
+    def holds(self, spark: SparkSession, publish_id: str) -> bool:
+        return False
+
+
+_PUBLISH_ID = T.StructField("publish_id", T.StringType())
+_DELIVERIES = T.StructType(
+    [T.StructField("export", T.StringType()), T.StructField("topic", T.StringType()), T.StructField("messages", T.LongType()), _PUBLISH_ID]
+)
+_FINISHED = T.StructType([_PUBLISH_ID])
+
+
+def export_deliveries(spark: SparkSession, record: str) -> DataFrame:
+    """``(export, topic, messages, publish_id)`` of every export that a record lists."""
+    finished = stored_rows(spark, f"{record}/finished", _FINISHED).distinct()
+    return stored_rows(spark, f"{record}/exports", _DELIVERIES).join(finished, "publish_id", "left_semi")
+
+
+def _finish(spark: SparkSession, record: str, publish_id: str) -> None:
+    spark.createDataFrame([(publish_id,)], _FINISHED).write.mode("append").parquet(f"{record}/finished")
+
+
+def publish_new_exports(files: DataFrame, target: TopicLog | Broker, record: str) -> DataFrame:
+    """Publish the exports of a listing that were not published before.
+
+    Returns ``(export, topic, messages, publish_id)`` of this run. Exports are told
+    apart by folder. The folder ``record`` remembers them with their counts, one row
+    per export and topic, so a run reads neither old messages nor old files. A run
+    writes its exports there first and marks itself as finished after the delivery;
+    if it was cut off between the two, the next run asks the target.
     """
-    log = stored_rows(files.sparkSession, log_path, _LOG_WITH_ORIGIN)
-    published = log.select(export_folder(F.col("path")).alias("_export")).distinct()
+    spark, publish_id = files.sparkSession, uuid.uuid4().hex
+    started = stored_rows(spark, f"{record}/exports", _DELIVERIES).select("publish_id").distinct()
+    # One row per run that was cut off.
+    for row in started.join(stored_rows(spark, f"{record}/finished", _FINISHED), "publish_id", "left_anti").collect():
+        if target.holds(spark, row["publish_id"]):
+            _finish(spark, record, row["publish_id"])
+    published = export_deliveries(spark, record).select(F.col("export").alias("_export")).distinct()
     new = files.join(published, export_folder(files["path"]) == F.col("_export"), "left_anti")
-    return publish_to_log(export_messages(new), log_path)
-
-
-def export_deliveries(files: DataFrame, log_path: str) -> DataFrame:
-    """``(export, topic, messages)`` that the log holds of each listed export."""
-    log = stored_rows(files.sparkSession, log_path, _LOG_WITH_ORIGIN)
-    delivered = log.groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        files.select("path")
-        .join(delivered, "path", "left")
-        .groupBy(export_folder(F.col("path")).alias("export"), topic_of(F.col("path")).alias("topic"))
-        .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("messages"))
-    )
+    messages = export_messages(new)
+    counts = messages.groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
+    listed = new.select("path").join(counts, "path", "left")
+    listed = listed.groupBy(export_folder(F.col("path")).alias("export"), topic_of(F.col("path")).alias("topic"))
+    listed.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("messages")).withColumn("publish_id", F.lit(publish_id)).write.mode(
+        "append"
+    ).parquet(f"{record}/exports")
+    target.deliver(messages, publish_id)
+    _finish(spark, record, publish_id)
+    return export_deliveries(spark, record).where(F.col("publish_id") == publish_id)
 
 
 def log_feed(log_path: str) -> Feed:

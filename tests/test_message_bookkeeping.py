@@ -30,16 +30,45 @@ def test_matches_reference_sql(spark, name, folder):
     assert_same(job(spark, data_dir(folder)), sql, data_dir(folder))
 
 
-def test_exports_arriving_over_several_runs_are_published_once(spark, tmp_path):
-    files, log = tables.export_files(spark, data_dir("sf0.001")), str(tmp_path / "log")
-    listing = files.withColumn("path", F.concat(F.lit("drop/more"), F.pmod(F.hash("path"), F.lit(3)), F.lit("/"), F.col("path")))
+def split_listing(spark):
+    """The export files of the tables, dealt over three drop folders."""
+    files = tables.export_files(spark, data_dir("sf0.001"))
+    folder = F.concat(F.lit("drop/more"), F.pmod(F.hash("path"), F.lit(3)), F.lit("/"), F.col("path"))
+    return files.withColumn("path", folder)
+
+
+@pytest.mark.parametrize("kind", ["log", "broker"])
+def test_exports_arriving_over_several_runs_are_published_once(spark, tmp_path, kind):
+    target = publish.TopicLog(str(tmp_path / "log")) if kind == "log" else publish.Broker({}, sink="noop")
+    listing, record = split_listing(spark), str(tmp_path / "record")
     early = listing.where(F.col("path").startswith("drop/more0"))
-    for arrived in (early, listing, listing):
-        last = publish.publish_new_exports(arrived, log)
-    assert publish.delivery_counts(spark, log, last).count() == 0
-    whole = str(tmp_path / "whole")
-    publish.publish_new_exports(listing, whole)
-    assert sorted(publish.export_deliveries(listing, log).collect()) == sorted(publish.export_deliveries(listing, whole).collect())
+    runs = [publish.publish_new_exports(arrived, target, record).count() for arrived in (early, listing, listing)]
+    assert runs[2] == 0 and sum(runs) == publish.export_deliveries(spark, record).count()
+    publish.publish_new_exports(listing, publish.Broker({}, sink="noop"), str(tmp_path / "whole"))
+    columns = ["export", "topic", "messages"]
+    whole = publish.export_deliveries(spark, str(tmp_path / "whole")).select(columns)
+    assert sorted(publish.export_deliveries(spark, record).select(columns).collect()) == sorted(whole.collect())
+    if kind == "log":
+        assert publish.read_published(spark, target.path).count() == whole.agg(F.sum("messages")).first()[0]
+
+
+@pytest.mark.parametrize("delivered", [False, True])
+def test_a_run_that_was_cut_off_loses_and_repeats_nothing(spark, tmp_path, delivered):
+    """The first run fails before or after its messages are in the log."""
+
+    class Failing(publish.TopicLog):
+        def deliver(self, messages, publish_id):
+            if delivered:
+                super().deliver(messages, publish_id)
+            raise OSError("cut off")
+
+    listing, record, log = split_listing(spark), str(tmp_path / "record"), str(tmp_path / "log")
+    with pytest.raises(OSError, match="cut off"):
+        publish.publish_new_exports(listing, Failing(log), record)
+    assert publish.export_deliveries(spark, record).count() == 0
+    publish.publish_new_exports(listing, publish.TopicLog(log), record)
+    counted = publish.export_deliveries(spark, record).agg(F.sum("messages")).first()[0]
+    assert counted == publish.read_published(spark, log).count() > 0
 
 
 def test_deliveries_to_a_broker_are_counted_while_written(spark):
