@@ -1,8 +1,8 @@
 """Units per order date that stay right while order lines are corrected.
 
 An order line published anew replaces its old version. Streaming state remembers
-the version that counts for each line, so a micro-batch only looks up the lines
-it brings. A replaced version is taken off its date and the new one is added to
+the version that counts for each line, in pages, so a micro-batch only looks up the
+pages of the lines it brings. A replaced version is taken off its date and the new one is added to
 its own, and each batch appends these changes, one row per date, to a log. A date's
 total is the sum of its changes.
 
@@ -25,41 +25,40 @@ from spokewise import schemas
 from spokewise.operators.parse import check_orders, keep_rows
 from spokewise.sources.feed import Feed
 from spokewise.sources.tables import stored_rows
+from spokewise.streaming.pages import PAGES, packed, page_of, unpacked
 from spokewise.streaming.runner import await_all, with_trigger
 
 # A version of an order line: its place in the feed, its date as a day number
 # (null if blank) and its units.
-VERSION = ["at", "partition", "offset", "day", "quantity"]
-_STATE = "at long, partition int, offset long, day int, quantity long"
+PLACE = ["at", "partition", "offset"]
 _CHANGES = [T.StructField("day", T.IntegerType()), T.StructField("quantity", T.LongType()), T.StructField("lines", T.LongType())]
 CHANGES_LOG = T.StructType([*_CHANGES, T.StructField("epoch", T.LongType())])
 
 
-def replace_version(key: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the latest of some versions changes against the one that counted before."""
-    before = state.get if state.exists else None
-    latest = before
-    for frame in versions:
-        for row in frame[VERSION].itertuples(index=False, name=None):
-            if latest is None or row[:3] > tuple(latest[:3]):
-                latest = row
-    if latest is before:
-        return
-    at, partition, offset, day, quantity = latest
-    day = None if pd.isna(day) else int(day)
-    state.update((int(at), int(partition), int(offset), day, int(quantity)))
-    changes = [(day, int(quantity), 1)] if day is not None else []
-    if before is not None and before[3] is not None:
-        changes.append((before[3], -before[4], -1))
-    if changes:
-        yield pd.DataFrame(changes, columns=["day", "quantity", "lines"])
-
-
-def changes_by_line(messages: DataFrame) -> DataFrame:
+def _by_day(versions: pd.DataFrame) -> pd.DataFrame:
+    return versions.groupby("day")["quantity"].agg(quantity="sum", lines="count")
+
+
+def replace_versions(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What the latest versions of some lines change against those that counted before."""
+    before = unpacked(state.get[0]) if state.exists else None
+    versions = pd.concat([*([] if before is None else [before]), *(a.drop(columns="page") for a in arrived)])
+    after = versions.sort_values(PLACE).drop_duplicates("row_index", keep="last")
+    state.update((packed(after),))
+    changes = _by_day(after)
+    if before is not None:
+        changes = changes.sub(_by_day(before), fill_value=0)
+    changes = changes[(changes != 0).any(axis=1)].astype("int64")
+    if len(changes):
+        yield changes.reset_index().astype({"day": "int32"})
+
+
+def changes_of_totals(messages: DataFrame, pages: int = PAGES) -> DataFrame:
     """The changes of daily totals that a stream of orders messages brings."""
     columns = ["row_index", "timestamp", "partition", "offset", "order_ts", "quantity"]
     lines = keep_rows(check_orders(messages), columns, F.col("reason").isNull())
     versions = lines.select(
+        page_of("row_index", pages),
         "row_index",
         F.unix_micros("timestamp").alias("at"),
         "partition",
@@ -67,8 +66,8 @@ def changes_by_line(messages: DataFrame) -> DataFrame:
         F.unix_date(F.to_date("order_ts")).alias("day"),
         "quantity",
     )
-    return versions.groupBy("row_index").applyInPandasWithState(
-        replace_version, T.StructType(_CHANGES), _STATE, "update", GroupStateTimeout.NoTimeout
+    return versions.groupBy("page").applyInPandasWithState(
+        replace_versions, T.StructType(_CHANGES), "lines binary", "update", GroupStateTimeout.NoTimeout
     )
 
 
@@ -79,7 +78,7 @@ def start_corrected_totals(spark: SparkSession, feed: Feed, root: str, processin
         by_day = batch.groupBy("day").agg(F.sum("quantity").alias("quantity"), F.sum("lines").alias("lines"))
         by_day.write.mode("append").parquet(f"{root}/changes/epoch={epoch}")
 
-    changes = changes_by_line(feed.read_stream(spark, [schemas.ORDERS_TOPIC]))
+    changes = changes_of_totals(feed.read_stream(spark, [schemas.ORDERS_TOPIC]))
     writer = changes.writeStream.outputMode("update").foreachBatch(append_changes)
     return with_trigger(writer.option("checkpointLocation", f"{root}/_checkpoint"), processing_time).start()
 
