@@ -40,6 +40,8 @@ SIMILARITY = 0.8
 BANDS = 24
 ROWS = 5
 PIECE_BYTES = 1 << 20
+#: 16 MB for the bitmap of texts that occur in a pair.
+HASH_BITS = 1 << 27
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -235,6 +237,20 @@ def _stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
+def _likely_in(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The texts of ``nodes`` and few others, found without moving any text.
+
+    Every task gets a bitmap of the nodes' hashes, of ``HASH_BITS`` bits at most.
+    """
+    place = F.pmod(F.xxhash64("node"), F.lit(HASH_BITS))
+    marked = nodes.select(place.alias("place")).groupBy(F.expr("place div 32768").alias("block"))
+    bits = marked.agg(F.bitmap_construct_agg(F.col("place") % 32768).alias("bits"))
+    byte = F.expr("cast(conv(hex(substring(bits, cast(place % 32768 div 8 + 1 as int), 1)), 16, 10) as int)")
+    placed = texts.withColumn("place", place).withColumn("block", F.expr("place div 32768"))
+    found = placed.join(F.broadcast(bits), "block").withColumn("byte", byte)
+    return found.where("shiftright(byte, cast(place % 8 as int)) & 1 = 1").select(*texts.columns)
+
+
 def classes_by_key(texts: DataFrame, size: int = SHINGLE, least: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """``(doc, part, first)`` for rows keyed as by :func:`text.keyed`.
 
@@ -250,7 +266,7 @@ def classes_by_key(texts: DataFrame, size: int = SHINGLE, least: float = SIMILAR
     compared = _stored(_with_typical(members).select("a", "b").distinct(), "band-pairs")
     # Most texts are in no pair. The others are set apart once.
     paired = _stored(compared.select("a").union(compared.select("b")).distinct().withColumnRenamed("a", "node"), "paired")
-    texts = _stored(texts.join(paired, "node").dropDuplicates(["node"]), "paired-texts")
+    texts = _stored(_likely_in(texts, paired).join(paired, "node").dropDuplicates(["node"]), "paired-texts")
     links = _stored(_verified(compared, texts, size, least), "similar")
     links = links.union(_links_in_areas(compared, links, texts, size, least))
     found = components(links)

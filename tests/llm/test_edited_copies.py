@@ -2,7 +2,7 @@
 
 import random
 
-from spokewise.llm.bag_minhash import elements_of, near_duplicate_classes, sharing_rare_elements
+from spokewise.llm.bag_minhash import _likely_in, elements_of, near_duplicate_classes, sharing_rare_elements
 from tests.llm.test_near_duplicates import similarity
 
 
@@ -76,3 +76,10 @@ def test_pages_of_one_template_are_not_compared(spark):
     template = " ".join(word() for _ in range(200))
     pages = [template + " " + " ".join(word() for _ in range(100)) for _ in range(200)]
     assert pairs_of_classes(spark, pages, list(range(200))) == set()
+
+
+def test_texts_in_pairs_are_found_without_a_join(spark):
+    texts = spark.range(3000).selectExpr("named_struct('doc', id, 'part', cast(id % 7 as int)) as node", "'x' as text")
+    wanted = texts.where("node.doc % 100 = 3").select("node")
+    found = {r["node"]["doc"] for r in _likely_in(texts, wanted).collect()}
+    assert set(range(3, 3000, 100)) <= found and len(found) < 33
