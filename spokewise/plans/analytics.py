@@ -1,15 +1,20 @@
-"""Approximate and predictive analytics over the order lines."""
+"""Approximate, predictive and spatial analytics over order lines and shops."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.operators import baskets, forecast, reports, sketches
+from spokewise.operators import baskets, forecast, nearest, reports, sketches
 from spokewise.plans.reports import REPORT_END, REPORT_START
 from spokewise.session import scratch_dir
 from spokewise.sources import tables
 
 
+def nearest_shops_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other shops of each shop, for products that are sold out."""
+    return nearest.nearest_shops(tables.bike_shops(spark, data_dir))
+
+
 def approx_distinct_customers_by_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per calendar year (HyperLogLog++)."""
     return sketches.approx_distinct_customers_by_year(tables.order_lines(spark, data_dir))
