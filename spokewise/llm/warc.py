@@ -1,8 +1,8 @@
 """Web archives: writing pages as WARC records and reading damaged archives.
 
-Pages are written by Spark's text sink: a record is text, and the line
-separator of the sink is the blank line that ends a record. So archives can go
-to any store Spark writes to. Each file is one compressed member.
+Every record is a compressed member of its own, so damage costs only the records
+it hits. Archives are written by Spark's text sink, which passes bytes on as they
+are, so they can go to any store Spark writes to.
 
 The reader checks every record: its version line, its headers, its length, the
 blank line behind it, and the digest of its payload. When a check fails it
@@ -13,6 +13,7 @@ dropped in silence.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 import zlib
@@ -31,7 +32,10 @@ PAGE_URN = "urn:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Payloads under this many bytes are always stored in full.
 LEAST_REVISIT_BYTES = 100
-RECORDS_PER_FILE = 10_000
+#: Members are written in blocks of about this many compressed bytes, and a file
+#: has a fixed number of blocks, so its size is bounded in bytes.
+BLOCK_BYTES = 1 << 21
+BLOCKS_PER_FILE = 16
 #: Compressed bytes decoded at once; damage costs the records of one such part.
 CHUNK = 1 << 16
 
@@ -39,6 +43,7 @@ _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _START = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 _HTTP_SIZE = re.compile(rb"(?im)^content-length: *([0-9]+)\r?$")
 _GZIP = b"\x1f\x8b\x08"
+_EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
 
 @dataclass
@@ -101,7 +106,7 @@ def _member_at(data: bytes, at: int) -> tuple[list[Record], int, str | None]:
         problem = problem or "member is cut off"
     end -= len(member.unused_data)
     records = [Record(at, end, r.headers, r.block, r.problem) for r in read_archive(b"".join(content))]
-    if problem or all(r.problem for r in records):
+    if problem or (records and all(r.problem for r in records)):
         return [r for r in records if not r.problem], end, problem or "member holds no record"
     return records, end, None
 
@@ -134,8 +139,8 @@ def read_archive(data: bytes) -> Iterator[Record]:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """``(path, start, end, problem, headers, payload)`` of all archives in a folder.
 
-    Gaps have a ``problem`` and neither headers nor payload. A file is read by
-    one task, so archives should stay well below its memory.
+    Gaps have a ``problem`` and neither headers nor payload. A task holds one
+    compressed file and the record it is at.
     """
     kinds = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.map_(pa.string(), pa.string()), pa.binary()]
     names = ["path", "start", "end", "problem", "headers", "payload"]
@@ -194,6 +199,31 @@ def warc_records(pages: DataFrame, id_col: str, url_col: str, html_col: str, dat
     return joined.withColumn("block", block).select(F.concat(headers, F.lit(RECORD_END), F.col("block")).alias("record"))
 
 
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records as compressed members, in blocks without their last byte, a zero.
+
+    A member ends with its length, whose highest byte is zero under 16 MB. An
+    empty member follows longer ones.
+    """
+
+    def block(members: list[bytes]) -> pa.RecordBatch:
+        data = b"".join(members)
+        if data[-1]:
+            data += _EMPTY_MEMBER
+        return pa.RecordBatch.from_arrays([pa.array([data[:-1]], pa.binary())], ["block"])
+
+    held, size = [], 0
+    for batch in batches:
+        for record in batch.column("record"):
+            held.append(gzip.compress(record.as_buffer().to_pybytes() + RECORD_END.encode(), 6, mtime=0))
+            size += len(held[-1])
+            if size >= BLOCK_BYTES:
+                yield block(held)
+                held, size = [], 0
+    if held:
+        yield block(held)
+
+
 def write_archives(
     pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", date: str = "1970-01-01T00:00:00Z"
 ) -> None:
@@ -205,7 +235,8 @@ def write_archives(
     out, and a null id never counts as the smallest while there is another.
     """
     records = warc_records(pages, id_col, url_col, html_col, date)
-    records.write.option("lineSep", RECORD_END).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    blocks = records.mapInArrow(_members, "block binary").select(F.col("block").cast("string"))
+    blocks.write.option("lineSep", "\0").option("maxRecordsPerFile", BLOCKS_PER_FILE).text(path)
 
 
 def archived_pages(archives: DataFrame) -> DataFrame:

@@ -62,6 +62,33 @@ def test_records_before_the_damage_of_a_member_are_kept():
     assert found[-1].block == b"made-up last"
 
 
+def test_damage_in_a_written_archive_costs_only_the_records_it_hits(spark, tmp_path):
+    rng = random.Random(8)
+    rows = [(i, "u", rng.randbytes(rng.randint(50, 2000)).hex(), "x", 1) for i in range(1000)]
+    write_archives(spark.createDataFrame(rows, SCHEMA).coalesce(1), str(tmp_path / "archives"))
+    file = max((tmp_path / "archives").glob("part-*"), key=lambda f: f.stat().st_size)
+    data = bytearray(file.read_bytes())
+    written = gzip.decompress(data).count(b"WARC/1.1\r\n")
+    data[len(data) // 10] ^= 255
+    data[len(data) // 2 : len(data) // 2 + 10] = b"made-up no"
+    (tmp_path / "damaged").mkdir()
+    (tmp_path / "damaged" / "copy").write_bytes(data)
+    found = read_archives(spark, str(tmp_path / "damaged")).collect()
+    pages = {r["headers"]["warc-record-id"]: bytes(r["payload"]).decode() for r in found if not r["problem"]}
+    assert written > 300 and len(pages) >= written - 4 and set(pages.values()) <= {r[2] for r in rows}
+    assert 1 <= sum(r["problem"] is not None for r in found) <= 2
+
+
+def test_files_are_bounded_in_bytes_and_take_long_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("spokewise.llm.warc.BLOCKS_PER_FILE", 2)
+    rows = [(i, "u", random.Random(i).randbytes(1_500_000).hex(), "x", 1) for i in range(6)] + [(9, "u", "long " * 4_000_000, "x", 1)]
+    path = str(tmp_path / "archives")
+    write_archives(spark.createDataFrame(rows, SCHEMA).coalesce(1), path)
+    assert len(list((tmp_path / "archives").glob("part-*"))) >= 2
+    found = read_archives(spark, path).collect()
+    assert sorted(len(r["payload"]) for r in found) == [3_000_000] * 6 + [20_000_000] and not any(r["problem"] for r in found)
+
+
 def test_empty_inputs(spark, tmp_path):
     assert list(read_archive(b"")) == []
     write_archives(spark.createDataFrame([], SCHEMA), str(tmp_path / "none"))
