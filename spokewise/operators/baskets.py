@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,3 +55,28 @@ def products_ordered_together(counts: DataFrame) -> DataFrame:
         .crossJoin(total)  # one row
         .select("product_a", "product_b", "orders", (F.col("orders") * F.col("_all") / (F.col("_a") * F.col("_b"))).alias("lift"))
     )
+
+
+def order_baskets(order_lines: DataFrame) -> DataFrame:
+    """``(products)``: the different products of each order, without nulls."""
+    return order_lines.groupBy(*ORDER_KEY).agg(F.collect_set("product_id").alias("products")).select("products")
+
+
+def frequent_baskets(baskets: DataFrame, least_products: int = 3, least_orders: int = 3, least_share: float = 1e-4) -> DataFrame:
+    """``(products, orders)``: sets of products that many orders hold.
+
+    A set counts if it has ``least_products`` and is held by ``least_orders``
+    orders and by ``least_share`` of all orders. FP-growth deals the orders over
+    tasks by product, each with the part that precedes the product by frequency,
+    so a popular product brings short parts. ``baskets`` is read several times, so
+    store it first. A set of n products has 2**n parts that are all listed: orders
+    of dozens of equal products that recur make the result itself very large.
+    """
+    needed = max(least_orders, math.ceil(baskets.count() * least_share))
+    large = baskets.where(F.size("products") >= least_products)
+    # Half an order below the limit, so that rounding cannot raise it.
+    support = min(1.0, (needed - 0.5) / max(1, large.count()))
+    found = FPGrowth(itemsCol="products", minSupport=support).fit(large).freqItemsets
+    return found.where((F.size("items") >= least_products) & (F.col("freq") >= needed)).select(
+        F.array_sort("items").alias("products"), F.col("freq").alias("orders")
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokewise.operators import baskets, forecast, nearest, reports, sketches
+from spokewise.operators import baskets, forecast, nearest, reports, sequences, sketches
 from spokewise.plans.reports import REPORT_END, REPORT_START
 from spokewise.session import scratch_dir
 from spokewise.sources import tables
@@ -64,6 +64,18 @@ GROUP BY 1, 2
 """
 
 
+def frequent_baskets_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three or more products that are often in one order, as a basis for bundles."""
+    path = scratch_dir(spark, "baskets")
+    baskets.order_baskets(tables.order_lines(spark, data_dir)).write.parquet(path)
+    return baskets.frequent_baskets(spark.read.parquet(path))
+
+
+def purchase_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that customers buy one after another, to know what to offer next."""
+    return sequences.purchase_sequences(tables.order_lines(spark, data_dir))
+
+
 def customer_cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers of each first-order month order again, and how much."""
     return reports.customer_cohort_retention(tables.order_lines(spark, data_dir))

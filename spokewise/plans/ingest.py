@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spokewise import schemas
 from spokewise.operators import encode, parse, quality
 from spokewise.session import scratch_dir
-from spokewise.sources import tables
+from spokewise.sources import clustered, tables
 
 
 def _topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
@@ -81,6 +81,16 @@ def shop_payload_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse.shop_rejects(_topic(spark, data_dir, schemas.SHOPS_TOPIC))
 
 
+def clustered_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines stored for lookups by date, customer or product, read back."""
+    path = scratch_dir(spark, "clustered_order_lines")
+    clustered.write_clustered(tables.order_lines(spark, data_dir), path)
+    return clustered.read_clustered(spark, path)
+
+
+CLUSTERED_ORDER_LINES_SQL = "SELECT * FROM order_lines"
+
+
 def payload_reject_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid messages per subscribed topic and reason, with one example.
 
