@@ -117,15 +117,16 @@ def check_orders(messages: DataFrame, date_shapes=DATE_SHAPES) -> DataFrame:
     base = _with_fields(messages)
     columns = _order_columns(F.col(_FIELDS), date_shapes)
     typed = base.select("*", *[c.alias(n) for n, c in columns.items()])
-    reason = (
+    return typed.withColumn(_REASON, _order_reason({n: F.col(n) for n in columns}))
+
+
+def _order_reason(columns: dict[str, Column]) -> Column:
+    return (
         F.when(F.size(_FIELDS) < len(schemas.ORDER_FIELDS), F.lit(TOO_SHORT))
-        .when(F.col("order_id").isNull(), F.lit(BAD_ORDER_ID))
-        .when(
-            F.col("order_ts").isNull() & ~is_blank(F.col("_date_text")), F.lit(BAD_DATE)
-        )
-        .when(F.col("quantity").isNull(), F.lit(BAD_QUANTITY))
+        .when(columns["order_id"].isNull(), F.lit(BAD_ORDER_ID))
+        .when(columns["order_ts"].isNull() & ~is_blank(columns["_date_text"]), F.lit(BAD_DATE))
+        .when(columns["quantity"].isNull(), F.lit(BAD_QUANTITY))
     )
-    return typed.withColumn(_REASON, reason)
 
 
 def check_products(messages: DataFrame) -> DataFrame:
@@ -136,10 +137,11 @@ def check_products(messages: DataFrame) -> DataFrame:
         *[field(f, i).alias(n) for i, n in enumerate(schemas.PRODUCT_FIELDS[:5])],
         parse_price(field(f, 5)).alias("price"),
     )
-    reason = F.when(F.size(_FIELDS) < len(schemas.PRODUCT_FIELDS), F.lit(TOO_SHORT)).when(
-        F.col("price").isNull(), F.lit(BAD_PRICE)
-    )
-    return typed.withColumn(_REASON, reason)
+    return typed.withColumn(_REASON, _product_reason(F.col("price")))
+
+
+def _product_reason(price: Column) -> Column:
+    return F.when(F.size(_FIELDS) < len(schemas.PRODUCT_FIELDS), F.lit(TOO_SHORT)).when(price.isNull(), F.lit(BAD_PRICE))
 
 
 def check_shops(messages: DataFrame) -> DataFrame:
@@ -154,12 +156,15 @@ def check_shops(messages: DataFrame) -> DataFrame:
         coordinate_is_valid(lat_text).alias("_lat_ok"),
         coordinate_is_valid(lon_text).alias("_lon_ok"),
     )
-    reason = (
+    return typed.withColumn(_REASON, _shop_reason(F.col("_lat_ok"), F.col("_lon_ok")))
+
+
+def _shop_reason(latitude_ok: Column, longitude_ok: Column) -> Column:
+    return (
         F.when(F.size(_FIELDS) < len(schemas.SHOP_FIELDS), F.lit(TOO_SHORT))
-        .when(~F.col("_lat_ok"), F.lit(BAD_LATITUDE))
-        .when(~F.col("_lon_ok"), F.lit(BAD_LONGITUDE))
+        .when(~latitude_ok, F.lit(BAD_LATITUDE))
+        .when(~longitude_ok, F.lit(BAD_LONGITUDE))
     )
-    return typed.withColumn(_REASON, reason)
 
 
 def with_date_parts(order_lines: DataFrame) -> DataFrame:
@@ -202,3 +207,20 @@ def product_rejects(messages: DataFrame) -> DataFrame:
 
 def shop_rejects(messages: DataFrame) -> DataFrame:
     return _rejects(check_shops(messages))
+
+
+def all_rejects(messages: DataFrame, date_shapes=DATE_SHAPES) -> DataFrame:
+    """``(topic, partition, offset, value, reason)`` of invalid messages of all three topics.
+
+    One pass over the messages: each is checked by the rules of its own topic only.
+    """
+    fields = F.col(_FIELDS)
+    reasons = {
+        schemas.ORDERS_TOPIC: _order_reason(_order_columns(fields, date_shapes)),
+        schemas.PRODUCTS_TOPIC: _product_reason(parse_price(field(fields, 5))),
+        schemas.SHOPS_TOPIC: _shop_reason(coordinate_is_valid(field(fields, 4)), coordinate_is_valid(field(fields, 5))),
+    }
+    reason = F.coalesce(*(F.when(F.col("topic") == topic, found) for topic, found in reasons.items()))
+    known = messages.where(F.col("topic").isin(*reasons))
+    checked = _with_fields(known).select("topic", "partition", "offset", F.col("_text").alias("value"), reason.alias(_REASON))
+    return keep_rows(checked, checked.columns, F.col(_REASON).isNotNull())

@@ -57,7 +57,7 @@ def purchase_sequences(order_lines: DataFrame, least_customers: int = 3, least_s
         frame.write.parquet(path)
         return spark.read.parquet(path)
 
-    purchases = stored(numbered_purchases(order_lines), "purchase_steps")
+    purchases = numbered_purchases(order_lines)
     customers = purchases.select(F.countDistinct("customer_id")).first()[0]
     needed = max(least_customers, math.ceil(customers * least_share))
 
@@ -69,13 +69,13 @@ def purchase_sequences(order_lines: DataFrame, least_customers: int = 3, least_s
         (F.col("step") + 1).alias("step"), "customer_id", F.array("product", "next").alias("products")
     )
 
-    result, pairs = scratch_dir(spark, "purchase_sequences"), None
+    results, pairs = [], None
     while True:
         places = stored(places, "sequence_places")
-        found = stored(_frequent(places, needed), "sequences_found")
-        found.write.mode("append").parquet(result)
+        found = stored(_frequent(places, needed), "purchase_sequences")
+        results += found.inputFiles()
         if found.isEmpty():
-            return spark.read.parquet(result)
+            return spark.read.schema(found.schema).parquet(*results)
         places = places.join(found, "products", "left_semi")
         if pairs is None:
             places = stored(places, "sequence_pairs")

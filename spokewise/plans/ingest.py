@@ -3,8 +3,6 @@ invalid messages, and encode typed rows back into payloads."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,25 +90,12 @@ CLUSTERED_ORDER_LINES_SQL = "SELECT * FROM order_lines"
 
 
 def payload_reject_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invalid messages per subscribed topic and reason, with one example.
-
-    One pass per topic over the message table; the rejects of each topic are
-    reduced to one row per reason before the union.
-    """
-    parts = []
-    for topic, rejects in [
-        (schemas.PRODUCTS_TOPIC, parse.product_rejects),
-        (schemas.SHOPS_TOPIC, parse.shop_rejects),
-        (schemas.ORDERS_TOPIC, parse.order_rejects),
-    ]:
-        found = rejects(_topic(spark, data_dir, topic))
-        parts.append(
-            found.groupBy("reason").agg(
-                F.count(F.lit(1)).alias("messages"),
-                F.min_by("value", F.struct("partition", "offset")).alias("first_value"),
-            ).select(F.lit(topic).alias("topic"), "reason", "messages", "first_value")
-        )
-    return reduce(DataFrame.unionByName, parts)
+    """Invalid messages per subscribed topic and reason, with one example."""
+    rejects = parse.all_rejects(tables.topic_messages(spark, data_dir))
+    return rejects.groupBy("topic", "reason").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min_by("value", F.struct("partition", "offset")).alias("first_value"),
+    )
 
 
 def encode_order_payloads_job(spark: SparkSession, data_dir: str) -> DataFrame:
