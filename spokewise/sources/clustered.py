@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from spokewise import schemas
 from spokewise.operators.ranges import in_date_range
+from spokewise.session import STREAMED_PARTS
 
 LEVELS = 8
 BINS = 1 << LEVELS
-LEAST_FILES = 256
+LEAST_FILES = STREAMED_PARTS
 LINES_PER_FILE = 4_000_000
 
 

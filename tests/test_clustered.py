@@ -61,6 +61,11 @@ def test_lookups_open_few_files(spark, stored):
     assert sum(share(start=f"{m}-01", end=f"{m}-28") for m in months) / len(months) < 0.25
 
 
+def test_rows_are_dealt_to_files_as_they_are_read(spark, stored):
+    files = clustered.read_clustered(spark, stored[1]).inputFiles()
+    assert len(files) <= int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
 def test_no_lines(spark):
     path = scratch_dir(spark, "clustered")
     clustered.write_clustered(spark.createDataFrame([], schemas.ORDER_LINES), path)
