@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 
 from spokewise import schemas
 from spokewise.operators.parse import check_orders, keep_rows
+from spokewise.session import STREAMED_PARTS
 
 
 def duplicate_rows(df: DataFrame, columns: list[str], copies: str = "copies") -> DataFrame:
-    """Distinct rows occurring at least twice (nulls compare equal), with a count."""
+    """Distinct rows occurring at least twice (nulls compare equal), with a count.
+
+    Most rows occur once, so counting them where they are read would only fill that
+    task's memory. They are dealt out first, and each part is counted on its own.
+    """
     return (
-        df.groupBy(*columns)
+        df.repartition(STREAMED_PARTS, *columns)
+        .groupBy(*columns)
         .agg(F.count(F.lit(1)).alias(copies))
         .where(F.col(copies) >= 2)
     )

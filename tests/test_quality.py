@@ -1,5 +1,7 @@
 """Quality checks, the dashboard's one-pass totals and customer months on small rows built here, including odd ones."""
 
+import datetime as dt
+
 from spokewise import schemas
 from spokewise.operators import quality
 
@@ -90,3 +92,13 @@ def test_new_and_returning_customers_per_month(spark):
         (dt.date(2021, 1, 1), 2, 6, 0, 0),
         (dt.date(2021, 3, 1), 1, 5, 1, 4),
     ]
+
+
+def test_repeated_lines_are_counted_after_they_are_dealt_out(spark):
+    ts = dt.datetime(2024, 1, 1)
+    rows = [("1", 1, "1", ts, "a", "b", 1)] * 3 + [("2", 1, "1", None, "a", "b", 1)] * 2 + [("2", 1, "1", ts, "a", "b", 1)]
+    found = quality.duplicate_order_lines(spark.createDataFrame(rows, schemas.ORDER_LINES))
+    assert {tuple(r) for r in found.collect()} == {(*rows[0], 3), (*rows[3], 2)}
+    # Counting before the exchange would hold every row of a large file in memory.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange") :]
