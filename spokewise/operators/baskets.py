@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ORDER_KEY = ["order_id", "customer_id", "order_ts"]
+# Prefix trees take about a kilobyte of memory for each order.
+ORDERS_PER_TASK = 50_000
 
 
 def basket_counts(order_lines: DataFrame) -> DataFrame:
@@ -68,15 +70,20 @@ def frequent_baskets(baskets: DataFrame, least_products: int = 3, least_orders:
     A set counts if it has ``least_products`` and is held by ``least_orders``
     orders and by ``least_share`` of all orders. FP-growth deals the orders over
     tasks by product, each with the part that precedes the product by frequency,
-    so a popular product brings short parts. ``baskets`` is read several times, so
+    so a popular product brings short parts. There are as many tasks as the orders
+    need, so the trees of one task stay small. ``baskets`` is read several times, so
     store it first. A set of n products has 2**n parts that are all listed: orders
     of dozens of equal products that recur make the result itself very large.
     """
     needed = max(least_orders, math.ceil(baskets.count() * least_share))
     large = baskets.where(F.size("products") >= least_products)
     # Half an order below the limit, so that rounding cannot raise it.
-    support = min(1.0, (needed - 0.5) / max(1, large.count()))
-    found = FPGrowth(itemsCol="products", minSupport=support).fit(large).freqItemsets
+    orders = large.count()
+    support = min(1.0, (needed - 0.5) / max(1, orders))
+    tasks = max(1, math.ceil(orders / ORDERS_PER_TASK))
+    # Dealt by place, so that equal orders do not meet in one task.
+    dealt = large.select("products", F.monotonically_increasing_id().alias("_place")).repartition(tasks, "_place")
+    found = FPGrowth(itemsCol="products", minSupport=support, numPartitions=tasks).fit(dealt).freqItemsets
     return found.where((F.size("items") >= least_products) & (F.col("freq") >= needed)).select(
         F.array_sort("items").alias("products"), F.col("freq").alias("orders")
     )

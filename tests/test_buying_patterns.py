@@ -9,6 +9,7 @@ from itertools import combinations, product
 import pytest
 
 from spokewise import schemas
+from spokewise.operators import baskets
 from spokewise.operators.baskets import frequent_baskets, order_baskets
 from spokewise.operators.sequences import purchase_sequences
 from spokewise.plans import analytics
@@ -85,6 +86,14 @@ def test_patterns_of_made_up_lines(spark):
     assert {tuple(r["products"]): r["customers"] for r in found} == sequences_by_hand(rows, 5)
 
 
+def test_tasks_grow_with_the_orders(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "ORDERS_PER_TASK", 10)
+    lines = made_up_lines(spark, 6)
+    found = frequent_baskets(order_baskets(lines))
+    assert found.rdd.getNumPartitions() > 12
+    assert {tuple(r["products"]): r["orders"] for r in found.collect()} == baskets_by_hand(lines.collect())
+
+
 def test_no_lines(spark):
     none = spark.createDataFrame([], schemas.ORDER_LINES)
     assert frequent_baskets(order_baskets(none)).count() == 0
