@@ -3,41 +3,89 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.session import scratch_dir
 
 
+def _stored(frame: DataFrame, label: str) -> DataFrame:
+    path = scratch_dir(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
+def _changed(rows: pa.RecordBatch, column: str) -> np.ndarray:
+    """Whether each row but the first differs from the row before it."""
+    values = rows.column(column)
+    now, before = values[1:], values[:-1]
+    differs = pc.fill_null(pc.not_equal(now, before), False)
+    return pc.or_(differs, pc.xor(pc.is_null(now), pc.is_null(before))).to_numpy(zero_copy_only=False)
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the purchases of sorted lines from 0, without repeated rows.
+
+    ``first`` is the number of the customer's first purchase in this part. The first
+    and the last row are among those with an ``edge``.
+    """
+    part, place, first, last = TaskContext.get().partitionId(), -1, -1, None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = batch if last is None else pa.concat_batches([last, batch])
+        start = [True] if last is None else []
+        customer = np.concatenate([start, _changed(rows, "customer_id")]).astype(bool)
+        purchase = customer | np.concatenate([start, _changed(rows, "order_ts")]).astype(bool)
+        new = purchase | np.concatenate([start, _changed(rows, "product_id")]).astype(bool)
+        places = place + np.cumsum(purchase)
+        firsts = np.maximum.accumulate(np.where(customer, places, first))
+        place, first, last = int(places[-1]), int(firsts[-1]), batch.slice(batch.num_rows - 1)
+        kept = batch.filter(pa.array(new))
+        row = np.arange(kept.num_rows)
+        columns = [np.full(len(row), part, np.int32), places[new], firsts[new], (row == 0) | (row == len(row) - 1)]
+        yield pa.RecordBatch.from_arrays(
+            [*map(pa.array, columns), kept.column("customer_id"), kept.column("product_id")],
+            ["part", "place", "first", "edge", "customer_id", "product"],
+        )
+
+
 def numbered_purchases(order_lines: DataFrame) -> DataFrame:
-    """``(step, customer_id, products)``: purchases in order of customer and time.
+    """``(step, customer, product)``: what was bought, in order of customer and time.
 
     All dated lines of a customer with one time are one purchase. A purchase and the
-    next one of its customer have neighbouring steps. One range-partitioned sort
-    numbers all purchases, so a customer with many of them spreads over tasks.
+    next one of its customer have neighbouring steps, and ``customer`` is a number. One
+    range-partitioned sort numbers all purchases, so a customer with many of them
+    spreads over tasks. A purchase may hold a null product.
     """
-    spark = order_lines.sparkSession
     dated = order_lines.where(F.col("order_ts").isNotNull() & F.col("customer_id").isNotNull())
-    purchases = dated.groupBy("customer_id", "order_ts").agg(F.collect_set("product_id").alias("products"))
-    placed = purchases.orderBy("customer_id", "order_ts").select(
-        "customer_id", "products", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place")
+    lines = dated.select("customer_id", "order_ts", "product_id").repartitionByRange("customer_id", "order_ts")
+    types = dict(lines.dtypes)
+    schema = f"part int, place long, first long, edge boolean, customer_id {types['customer_id']}, product {types['product_id']}"
+    placed = _stored(lines.sortWithinPartitions(*lines.columns).mapInArrow(_places, schema), "purchases")
+    ends = placed.where("edge").groupBy("part").agg(F.max("place"), F.max("first"), F.min("customer_id"), F.max("customer_id"))
+    # A customer whose purchases go on in the next part keeps the number from this one.
+    offsets, total, number, previous = [], 0, 0, None
+    for part, place, first, lowest, highest in sorted(ends.collect()):
+        going_on = number if lowest == previous else total
+        offsets.append((part, total, going_on))
+        number, previous = total + first if first else going_on, highest
+        total += place + 1
+    names = ["part", "before", "going_on"]
+    kinds = [pa.int32(), pa.int64(), pa.int64()]
+    columns = zip(*offsets) if offsets else [[]] * 3
+    offsets = order_lines.sparkSession.createDataFrame(pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names))
+    return placed.join(F.broadcast(offsets), "part").select(
+        (F.col("place") + F.col("before")).alias("step"),
+        F.when(F.col("first") == 0, F.col("going_on")).otherwise(F.col("first") + F.col("before")).alias("customer"),
+        "product",
     )
-    path = scratch_dir(spark, "purchases")
-    placed.write.parquet(path)
-    placed = spark.read.parquet(path)
-    # The upper bits of a place are its partition, the lower 33 the row in it.
-    before, total = {}, 0
-    for part, rows in sorted(placed.groupBy("part").count().collect()):
-        before[part], total = total, total + rows
-    offsets = spark.createDataFrame(list(before.items()), "part int, before long")
-    row = F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
-    return placed.join(F.broadcast(offsets), "part").select((row + F.col("before")).alias("step"), "customer_id", "products")
-
-
-def _frequent(places: DataFrame, needed: int) -> DataFrame:
-    """Sequences that ``needed`` different customers followed."""
-    return places.groupBy("products").agg(F.countDistinct("customer_id").alias("customers")).where(F.col("customers") >= needed)
 
 
 def purchase_sequences(order_lines: DataFrame, least_customers: int = 3, least_share: float = 1e-3) -> DataFrame:
@@ -48,39 +96,47 @@ def purchase_sequences(order_lines: DataFrame, least_customers: int = 3, least_s
     by one product at a time: each place where a frequent one ends is joined with the
     frequent pairs that start there. Every round stores its places, and the last
     round is the one that finds nothing, so there are as many rounds as the longest
-    sequence has products. Lines without a time or a customer take no part.
+    sequence has products. Places hold numbers for customers, products and the
+    sequences found, since these are quicker to sort and to move than texts. Lines
+    without a time or a customer take no part.
     """
-    spark = order_lines.sparkSession
-
-    def stored(frame: DataFrame, label: str) -> DataFrame:
-        path = scratch_dir(spark, label)
-        frame.write.parquet(path)
-        return spark.read.parquet(path)
-
     purchases = numbered_purchases(order_lines)
-    customers = purchases.select(F.countDistinct("customer_id")).first()[0]
+    customers = purchases.select(F.countDistinct("customer")).first()[0]
     needed = max(least_customers, math.ceil(customers * least_share))
 
-    bought = purchases.select("step", "customer_id", F.explode("products").alias("product"))
-    popular = bought.groupBy("product").agg(F.countDistinct("customer_id").alias("n")).where(F.col("n") >= needed).select("product")
-    bought = stored(bought.join(popular, "product", "left_semi"), "purchase_items")
-    following = bought.select((F.col("step") - 1).alias("step"), "customer_id", F.col("product").alias("next"))
-    places = bought.join(following, ["step", "customer_id"]).select(
-        (F.col("step") + 1).alias("step"), "customer_id", F.array("product", "next").alias("products")
-    )
+    # A product has at least as many purchases as customers.
+    often = purchases.where(F.col("product").isNotNull()).groupBy("product").count().where(F.col("count") >= needed)
+    products = _stored(often.select("product", F.monotonically_increasing_id().alias("next")), "purchased_products")
+    bought = _stored(purchases.join(products, "product").select("step", "customer", "next"), "purchase_items")
+    earlier = bought.select((F.col("step") + 1).alias("step"), "customer", F.col("next").alias("sequence"))
+    places = earlier.join(bought, ["step", "customer"])
 
     results, pairs = [], None
+    known = products.select(F.col("next").alias("sequence"), F.array("product").alias("products"))
     while True:
-        places = stored(places, "sequence_places")
-        found = stored(_frequent(places, needed), "purchase_sequences")
+        # ``next`` was bought at ``step``, right after ``sequence``.
+        places = _stored(places.select("step", "customer", "sequence", "next"), "sequence_places")
+        followed = places.groupBy("sequence", "next").agg(F.countDistinct("customer").alias("customers"))
+        found = _stored(
+            followed.where(F.col("customers") >= needed)
+            .join(known, "sequence")
+            .join(products, "next")
+            .select(
+                F.concat("products", F.array("product")).alias("products"),
+                "customers",
+                "sequence",
+                "next",
+                F.monotonically_increasing_id().alias("longer"),
+            ),
+            "purchase_sequences",
+        )
         results += found.inputFiles()
         if found.isEmpty():
-            return spark.read.schema(found.schema).parquet(*results)
-        places = places.join(found, "products", "left_semi")
+            return found.sparkSession.read.schema(found.select("products", "customers").schema).parquet(*results)
+        places = places.join(found.select("sequence", "next", "longer"), ["sequence", "next"])
         if pairs is None:
-            places = stored(places, "sequence_pairs")
-            pairs = places.select((F.col("step") - 1).alias("step"), F.col("products")[0].alias("last"), F.col("products")[1].alias("next"))
-        ends = places.withColumn("last", F.element_at("products", -1))
-        places = ends.join(pairs, ["step", "last"]).select(
-            (F.col("step") + 1).alias("step"), "customer_id", F.concat("products", F.array("next")).alias("products")
-        )
+            places = _stored(places, "sequence_pairs")
+            pairs = places.select((F.col("step") - 1).alias("step"), F.col("sequence").alias("last"), "next")
+        ends = places.select("step", "customer", F.col("longer").alias("sequence"), F.col("next").alias("last"))
+        places = ends.join(pairs, ["step", "last"]).withColumn("step", F.col("step") + 1)
+        known = found.select(F.col("longer").alias("sequence"), "products")

@@ -11,7 +11,7 @@ import pytest
 from spokewise import schemas
 from spokewise.operators import baskets
 from spokewise.operators.baskets import frequent_baskets, order_baskets
-from spokewise.operators.sequences import purchase_sequences
+from spokewise.operators.sequences import numbered_purchases, purchase_sequences
 from spokewise.plans import analytics
 from spokewise.sources import tables
 from tests.conftest import data_dir
@@ -94,6 +94,23 @@ def test_tasks_grow_with_the_orders(spark, monkeypatch):
     assert {tuple(r["products"]): r["orders"] for r in found.collect()} == baskets_by_hand(lines.collect())
 
 
+def test_customers_keep_their_number_across_parts(spark):
+    lines = made_up_lines(spark, 7)
+    dated = [r for r in lines.collect() if r["order_ts"] is not None and r["customer_id"] is not None]
+    bought = sorted({(r["customer_id"], r["order_ts"]) for r in dated})
+    customers = sorted({c for c, _ in bought})
+    expected = {(bought.index((r["customer_id"], r["order_ts"])), customers.index(r["customer_id"]), r["product_id"]) for r in dated}
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        found = numbered_purchases(lines).select("step", "customer", "product").collect()
+    finally:
+        spark.conf.unset(setting)
+    numbers = sorted({r["customer"] for r in found})
+    assert len(found) == len(expected)
+    assert {(r["step"], numbers.index(r["customer"]), r["product"]) for r in found} == expected
+
+
 def test_no_lines(spark):
     none = spark.createDataFrame([], schemas.ORDER_LINES)
     assert frequent_baskets(order_baskets(none)).count() == 0
