@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokewise.llm.text import pieces, table
+from spokewise.llm.text import pieces, release_memory, table
 from spokewise.llm.tokens import ChunkIds, default_tokenizer
 from spokewise.session import scratch_dir
 
@@ -122,10 +122,10 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, ca
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), *[pa.binary()] * keep_ids]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Not kept for later tasks, so other jobs have the worker's memory.
         ids, end, step = ChunkIds(tokenizer), END_OF_TEXT.to_bytes(4, "little"), 4 * capacity
-        for batch in pieces(batches, "text", 1 << 23):
+        for batch in pieces(batches, "text", 1 << 21):
             rows = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 tokens = (ids.of(text.as_buffer().to_pybytes()) if text.is_valid else b"") + end
@@ -134,6 +134,10 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, ca
                     rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part), *[part] * keep_ids))
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from encode(batches)
+        release_memory()
+
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(run, schema)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,13 +56,27 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def release_memory() -> None:
+    """Give memory that is no longer used back to the system.
+
+    Arrow and the C library keep what was freed, and Python workers live on between
+    tasks, so each would hold the most that any of its tasks needed.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows of about ``most_bytes`` of text.
 
     Keeps what a task holds at once in proportion to one document, however
-    many rows Spark puts into a batch.
+    many rows Spark puts into a batch. Memory of earlier batches and tasks is
+    released first.
     """
     for batch in batches:
+        release_memory()
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
         start = 0
