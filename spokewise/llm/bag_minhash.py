@@ -40,8 +40,9 @@ SIMILARITY = 0.8
 BANDS = 24
 ROWS = 5
 PIECE_BYTES = 1 << 20
-#: 16 MB for the bitmap of texts that occur in a pair.
-HASH_BITS = 1 << 27
+#: Bits for each text in the bitmap of those that occur in a pair, which takes 0.5 to 16 MB.
+BITS_EACH = 64
+HASH_BITS = 1 << 22, 1 << 27
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -219,10 +220,10 @@ def sharing_rare_elements(elements: DataFrame, least: float) -> DataFrame:
     return both.select(F.expr("x.node as a"), F.expr("y.node as b")).distinct()
 
 
-def _links_in_areas(compared: DataFrame, links: DataFrame, texts: DataFrame, size: int, least: float) -> DataFrame:
-    """Links between the classes that ``links`` leave in each area."""
+def _links_in_areas(compared: DataFrame, classes: DataFrame, texts: DataFrame, size: int, least: float) -> DataFrame:
+    """Links between the ``classes`` that are left in each area."""
     areas = components(compared.select("a", "b")).withColumnRenamed("component", "area")
-    classed = areas.join(components(links), "node", "left").select("node", "area", F.coalesce("component", "node").alias("class"))
+    classed = areas.join(classes, "node", "left").select("node", "area", F.coalesce("component", "node").alias("class"))
     classed = _stored(classed, "areas")
     open_ = classed.groupBy("area").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("area")
     left = _stored(classed.join(open_, "area").select("node", F.xxhash64("area").alias("area"), F.xxhash64("class").alias("class")), "open-areas")
@@ -240,9 +241,11 @@ def _stored(frame: DataFrame, label: str) -> DataFrame:
 def _likely_in(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     """The texts of ``nodes`` and few others, found without moving any text.
 
-    Every task gets a bitmap of the nodes' hashes, of ``HASH_BITS`` bits at most.
+    Every task gets a bitmap of the nodes' hashes. It also passes through the driver,
+    so it is no larger than the number of nodes asks for.
     """
-    place = F.pmod(F.xxhash64("node"), F.lit(HASH_BITS))
+    least, most = HASH_BITS
+    place = F.pmod(F.xxhash64("node"), F.lit(min(most, max(least, BITS_EACH * nodes.count()))))
     marked = nodes.select(place.alias("place")).groupBy(F.expr("place div 32768").alias("block"))
     bits = marked.agg(F.bitmap_construct_agg(F.col("place") % 32768).alias("bits"))
     byte = F.expr("cast(conv(hex(substring(bits, cast(place % 32768 div 8 + 1 as int), 1)), 16, 10) as int)")
@@ -268,8 +271,9 @@ def classes_by_key(texts: DataFrame, size: int = SHINGLE, least: float = SIMILAR
     paired = _stored(compared.select("a").union(compared.select("b")).distinct().withColumnRenamed("a", "node"), "paired")
     texts = _stored(_likely_in(texts, paired).join(paired, "node").dropDuplicates(["node"]), "paired-texts")
     links = _stored(_verified(compared, texts, size, least), "similar")
-    links = links.union(_links_in_areas(compared, links, texts, size, least))
     found = components(links)
+    # The classes so far stand for their links, so only new links are left to follow.
+    found = components(found.toDF("a", "b").union(_links_in_areas(compared, found, texts, size, least)))
     first = nodes.join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("first"))
     return signed.join(first, "digest").select("doc", "part", "first")
 

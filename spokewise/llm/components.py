@@ -20,7 +20,8 @@ def _stars(links: DataFrame, small: bool) -> DataFrame:
 
     The small star only looks at smaller neighbours, the large star moves the
     larger ones. A node with very many neighbours is reduced to one minimum
-    before it is joined, so its links stay spread over tasks.
+    before it is joined, so its links stay spread over tasks. Links may repeat in
+    the result, but there are never more than twice as many as before.
     """
     if small:
         both = links
@@ -28,11 +29,11 @@ def _stars(links: DataFrame, small: bool) -> DataFrame:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
     moved = both.join(lowest, "a")
-    moved = moved if small else moved.where(F.col("b") > F.col("a"))
-    out = moved.select(F.col("b").alias("a"), F.col("low").alias("b"))
     if small:
-        out = out.union(lowest.select("a", F.col("low").alias("b")))
-    return out.where(F.col("a") != F.col("b")).distinct()
+        moved = moved.select("low", F.explode(F.array("a", "b")).alias("b"))
+    else:
+        moved = moved.where(F.col("b") > F.col("a"))
+    return moved.select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -50,6 +51,6 @@ def components(links: DataFrame) -> DataFrame:
         if row == before:
             break
         before = row
-        current = _stored(_stars(_stars(current, small=False), small=True), "links")
+        current = _stored(_stars(_stars(current, small=False), small=True).distinct(), "links")
     tops = current.select("b").distinct()
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(tops.select("b", "b"))

@@ -110,7 +110,7 @@ def window_indexes(texts: DataFrame, items: DataFrame, item_id_col: str, item_te
     blocks = total // block_bytes + 1
     for block in range(blocks):
         part = wanted.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).distinct()
-        windows = item_windows(((r["item"], r["text"]) for r in part.toLocalIterator()), size)
+        windows = item_windows(((r["item"], r["text"]) for r in part.collect()), size)
         counts = _word_counts(texts, frozenset(w for window in windows for w in window)) if windows else {}
         yield texts.sparkSession.sparkContext.broadcast(by_rarest_word(windows, counts))
 

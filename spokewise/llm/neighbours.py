@@ -9,6 +9,7 @@ neighbours vote with their similarity.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -83,18 +84,22 @@ def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 
 def fit_space(counts: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS) -> Space:
-    """Latent-semantic space of labelled term counts (randomised SVD)."""
-    seen = (counts > 0).sum(0)
+    """Latent-semantic space of labelled term counts (randomised SVD).
+
+    The counts are replaced by their weighted form, so they are held only once.
+    """
+    blocks = [counts[at : at + BLOCK_ROWS] for at in range(0, len(counts), BLOCK_ROWS)]
+    seen = sum(((block > 0).sum(0) for block in blocks), np.zeros(counts.shape[1], np.int64))
     weights = np.log((len(counts) + 1) / (seen + 1)).astype(np.float32) + 0.1
-    rows = _weighted(counts, weights)
+    for block in blocks:
+        block[:] = _weighted(block, weights)
+    rows = counts
     basis = np.random.default_rng(0).standard_normal((rows.shape[1], min(dimensions + 16, max(1, len(rows))))).astype(np.float32)
     for _ in range(4):
         basis, _ = np.linalg.qr(rows.T @ (rows @ basis))
     _, _, right = np.linalg.svd(rows @ basis, full_matrices=False)
     projection = (basis @ right.T)[:, :dimensions]
-    space = Space(weights, projection, np.zeros((0, projection.shape[1]), np.float32), labels.astype(np.float32))
-    space.vectors = space.place(counts)
-    return space
+    return Space(weights, projection, _unit(rows @ projection), labels.astype(np.float32))
 
 
 def fit_quality(sample: DataFrame, dimensions: int = DIMENSIONS) -> Space:
@@ -106,15 +111,18 @@ def fit_quality(sample: DataFrame, dimensions: int = DIMENSIONS) -> Space:
                 part = batch.slice(at, BLOCK_ROWS)
                 counts = term_counts(part.column("text"))
                 terms = [np.flatnonzero(c).astype(np.uint16) for c in counts]
-                packed = ([t.tobytes() for t in terms], [c[t].astype(np.float32).tobytes() for c, t in zip(counts, terms)])
+                packed = ([zlib.compress(t, 1) for t in terms], [zlib.compress(c[t], 1) for c, t in zip(counts, terms)])
                 yield pa.RecordBatch.from_arrays([part.column("label"), *(pa.array(p, pa.binary()) for p in packed)], ["label", "terms", "counts"])
 
     rows = sample.mapInArrow(run, "label int, terms binary, counts binary").collect()
-    rows.sort(key=lambda r: (r["label"], bytes(r["terms"]), bytes(r["counts"])))  # tables have no order
+    # Tables have no order.
+    rows = sorted((r["label"], zlib.decompress(r["terms"]), zlib.decompress(r["counts"])) for r in rows)
     counts = np.zeros((len(rows), TERMS), np.float32)
-    for row, own in zip(rows, counts):
-        own[np.frombuffer(row["terms"], np.uint16)] = np.frombuffer(row["counts"], np.float32)
-    return fit_space(counts, np.array([r["label"] for r in rows]), dimensions)
+    for (_, terms, found), own in zip(rows, counts):
+        own[np.frombuffer(terms, np.uint16)] = np.frombuffer(found, np.float32)
+    labels = np.array([label for label, _, _ in rows])
+    del rows
+    return fit_space(counts, labels, dimensions)
 
 
 def score_batches(space, neighbours: int, column: str = "text"):

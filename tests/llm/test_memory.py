@@ -1,10 +1,12 @@
-"""Python workers give back the memory of earlier work."""
+"""What Python processes hold at once, and give back."""
 
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 
+from spokewise.llm.neighbours import TERMS, fit_space
 from spokewise.llm.text import pieces
 
 
@@ -22,3 +24,13 @@ def test_freed_memory_is_released():
     batch = pa.RecordBatch.from_pydict({"text": ["a", "b"]})
     assert sum(part.num_rows for part in pieces([batch], "text", 10)) == 2
     assert megabytes() < before - 200 and in_use.all()
+
+
+def test_term_counts_are_held_once():
+    counts = np.random.default_rng(5).poisson(0.2, (2000, TERMS)).astype(np.float32)
+    size = counts.nbytes
+    tracemalloc.start()
+    space = fit_space(counts, np.arange(2000) % 2)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert space.vectors.shape == (2000, 64) and most < size / 2
