purchase_sequences: grow only into frequent sequences, tell fewer customers apart

Symptom: Each round counted distinct customers over all places of all sequences, read all frequent pairs again, and the stored purchases were scanned four times before the first round.
Evidence: On 6 million lines, 94.5 million rows read, 590 MB shuffled; the largest task took 168 MB to tell the customers of 12.7 million places apart, of which 4 million belong to frequent pairs.
Fix: Count places first and customers only where there are enough places; join a frequent sequence only with frequent ones that overlap it; count products and customers in one scan; mark only the ends of a part, so reading them skips pages.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1199 -> 1098 s, shuffle 5.66 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 3.31 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 638 -> 570 MB; at 6 GB of input CPU 7389 -> 4684 s, shuffle 32.74 -> 19.23 GB, spill 7.89 -> 1.38 GB, read 19.63 -> 20.05 GB, longest task 86 -> 46 s, peak JVM execution memory of a task 2315 -> 705 MB; with hot keys, at 1 GB of input CPU 1048 -> 915 s, shuffle 4.55 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.89 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 604 -> 570 MB.

@@ -32,10 +32,18 @@ def _changed(rows: pa.RecordBatch, column: str) -> np.ndarray:
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number the purchases of sorted lines from 0, without repeated rows.
 
-    ``first`` is the number of the customer's first purchase in this part. The first
-    and the last row are among those with an ``edge``.
+    ``first`` is the number of the customer's first purchase in this part. Only the
+    first and the last row have an ``edge``, so a reader of these skips the pages
+    between them. One row ``leads`` each purchase.
     """
-    part, place, first, last = TaskContext.get().partitionId(), -1, -1, None
+    part, place, first, last, waiting = TaskContext.get().partitionId(), -1, -1, None, None
+
+    def numbered(kept: pa.RecordBatch, *columns: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(kept.num_rows, part, np.int32)), *map(pa.array, columns), kept.column("customer_id"), kept.column("product_id")],
+            ["part", "edge", "place", "first", "leads", "customer_id", "product"],
+        )
+
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -47,27 +55,30 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = place + np.cumsum(purchase)
         firsts = np.maximum.accumulate(np.where(customer, places, first))
         place, first, last = int(places[-1]), int(firsts[-1]), batch.slice(batch.num_rows - 1)
-        kept = batch.filter(pa.array(new))
-        row = np.arange(kept.num_rows)
-        columns = [np.full(len(row), part, np.int32), places[new], firsts[new], (row == 0) | (row == len(row) - 1)]
-        yield pa.RecordBatch.from_arrays(
-            [*map(pa.array, columns), kept.column("customer_id"), kept.column("product_id")],
-            ["part", "place", "first", "edge", "customer_id", "product"],
-        )
+        if new.any():
+            edge = np.zeros(new.sum(), bool)
+            edge[0] = waiting is None
+            if waiting:
+                yield numbered(*waiting)
+            waiting = batch.filter(pa.array(new)), edge, places[new], firsts[new], purchase[new]
+    if waiting:
+        waiting[1][-1] = True
+        yield numbered(*waiting)
 
 
 def numbered_purchases(order_lines: DataFrame) -> DataFrame:
-    """``(step, customer, product)``: what was bought, in order of customer and time.
+    """``(step, customer, product, starts)``: what was bought, in order of customer and time.
 
     All dated lines of a customer with one time are one purchase. A purchase and the
-    next one of its customer have neighbouring steps, and ``customer`` is a number. One
+    next one of its customer have neighbouring steps, and ``customer`` is the step of the
+    customer's first purchase. ``starts`` holds for one row of each customer. One
     range-partitioned sort numbers all purchases, so a customer with many of them
     spreads over tasks. A purchase may hold a null product.
     """
     dated = order_lines.where(F.col("order_ts").isNotNull() & F.col("customer_id").isNotNull())
     lines = dated.select("customer_id", "order_ts", "product_id").repartitionByRange("customer_id", "order_ts")
     types = dict(lines.dtypes)
-    schema = f"part int, place long, first long, edge boolean, customer_id {types['customer_id']}, product {types['product_id']}"
+    schema = f"part int, edge boolean, place long, first long, leads boolean, customer_id {types['customer_id']}, product {types['product_id']}"
     placed = _stored(lines.sortWithinPartitions(*lines.columns).mapInArrow(_places, schema), "purchases")
     ends = placed.where("edge").groupBy("part").agg(F.max("place"), F.max("first"), F.min("customer_id"), F.max("customer_id"))
     # A customer whose purchases go on in the next part keeps the number from this one.
@@ -81,10 +92,10 @@ def numbered_purchases(order_lines: DataFrame) -> DataFrame:
     kinds = [pa.int32(), pa.int64(), pa.int64()]
     columns = zip(*offsets) if offsets else [[]] * 3
     offsets = order_lines.sparkSession.createDataFrame(pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names))
+    step = F.col("place") + F.col("before")
+    customer = F.when(F.col("first") == 0, F.col("going_on")).otherwise(F.col("first") + F.col("before"))
     return placed.join(F.broadcast(offsets), "part").select(
-        (F.col("place") + F.col("before")).alias("step"),
-        F.when(F.col("first") == 0, F.col("going_on")).otherwise(F.col("first") + F.col("before")).alias("customer"),
-        "product",
+        step.alias("step"), customer.alias("customer"), "product", (F.col("leads") & (step == customer)).alias("starts")
     )
 
 
@@ -93,50 +104,50 @@ def purchase_sequences(order_lines: DataFrame, least_customers: int = 3, least_s
 
     Lists sequences of two or more products, of any length, that
     ``least_customers`` and ``least_share`` of all customers followed. Sequences grow
-    by one product at a time: each place where a frequent one ends is joined with the
-    frequent pairs that start there. Every round stores its places, and the last
-    round is the one that finds nothing, so there are as many rounds as the longest
-    sequence has products. Places hold numbers for customers, products and the
-    sequences found, since these are quicker to sort and to move than texts. Lines
-    without a time or a customer take no part.
+    by one product at a time: both parts of a frequent one that leave out its last or
+    its first product are frequent. So each place of a frequent sequence is joined with
+    those that begin one purchase later and agree where both overlap. Every round stores
+    its places, and the last round is the one that finds nothing, so there are as many
+    rounds as the longest sequence has products. Places hold numbers for customers and
+    sequences, since these are quicker to sort and to move than texts. Lines without a
+    time or a customer take no part.
     """
     purchases = numbered_purchases(order_lines)
-    customers = purchases.select(F.countDistinct("customer")).first()[0]
+    counts = purchases.groupBy("product").agg(F.count(F.lit(1)).alias("count"), F.count_if("starts").alias("customers"))
+    counts = _stored(counts, "purchase_counts")
+    customers = counts.agg(F.sum("customers")).first()[0] or 0
     needed = max(least_customers, math.ceil(customers * least_share))
 
     # A product has at least as many purchases as customers.
-    often = purchases.where(F.col("product").isNotNull()).groupBy("product").count().where(F.col("count") >= needed)
-    products = _stored(often.select("product", F.monotonically_increasing_id().alias("next")), "purchased_products")
-    bought = _stored(purchases.join(products, "product").select("step", "customer", "next"), "purchase_items")
-    earlier = bought.select((F.col("step") + 1).alias("step"), "customer", F.col("next").alias("sequence"))
-    places = earlier.join(bought, ["step", "customer"])
-
-    results, pairs = [], None
-    known = products.select(F.col("next").alias("sequence"), F.array("product").alias("products"))
+    often = counts.where(F.col("product").isNotNull() & (F.col("count") >= needed))
+    products = _stored(often.select("product", F.monotonically_increasing_id().alias("sequence")), "purchased_products")
+    bought = _stored(purchases.join(products, "product").select("step", "customer", "sequence"), "purchase_items")
+    # Any purchase but a customer's first follows one of the same customer.
+    following = bought.where("step != customer").select("step", F.col("sequence").alias("next"))
+    places = bought.withColumn("step", F.col("step") + 1).join(following, "step")
+
+    results, pair = [], ["sequence", "next"]
+    known = products.select("sequence", F.array("product").alias("products"))
     while True:
-        # ``next`` was bought at ``step``, right after ``sequence``.
-        places = _stored(places.select("step", "customer", "sequence", "next"), "sequence_places")
-        followed = places.groupBy("sequence", "next").agg(F.countDistinct("customer").alias("customers"))
+        # ``next`` ends at ``step``, one purchase after ``sequence``.
+        places = _stored(places.select("step", "customer", *pair), "sequence_places")
+        # Most have too few places to have enough customers, which take longer to count.
+        often = places.groupBy(*pair).count().where(F.col("count") >= needed).select(*pair)
+        places = _stored(places.join(_stored(often, "frequent_pairs"), pair), "frequent_places")
+        followed = places.groupBy(*pair).agg(F.countDistinct("customer").alias("customers"))
         found = _stored(
             followed.where(F.col("customers") >= needed)
             .join(known, "sequence")
-            .join(products, "next")
-            .select(
-                F.concat("products", F.array("product")).alias("products"),
-                "customers",
-                "sequence",
-                "next",
-                F.monotonically_increasing_id().alias("longer"),
-            ),
+            .join(known.select(F.col("sequence").alias("next"), F.slice("products", -1, 1).alias("added")), "next")
+            .select(F.concat("products", "added").alias("products"), "customers", *pair, F.monotonically_increasing_id().alias("longer")),
             "purchase_sequences",
         )
         results += found.inputFiles()
         if found.isEmpty():
             return found.sparkSession.read.schema(found.select("products", "customers").schema).parquet(*results)
-        places = places.join(found.select("sequence", "next", "longer"), ["sequence", "next"])
-        if pairs is None:
-            places = _stored(places, "sequence_pairs")
-            pairs = places.select((F.col("step") - 1).alias("step"), F.col("sequence").alias("last"), "next")
-        ends = places.select("step", "customer", F.col("longer").alias("sequence"), F.col("next").alias("last"))
-        places = ends.join(pairs, ["step", "last"]).withColumn("step", F.col("step") + 1)
+        places = places.join(found.select(*pair, "longer"), pair)
+        following = places.select("step", F.col("sequence").alias("shared"), F.col("longer").alias("next"))
+        places = places.select(
+            (F.col("step") + 1).alias("step"), "customer", F.col("longer").alias("sequence"), F.col("next").alias("shared")
+        ).join(following, ["step", "shared"])
         known = found.select(F.col("longer").alias("sequence"), "products")

@@ -9,7 +9,7 @@ from itertools import combinations, product
 import pytest
 
 from spokewise import schemas
-from spokewise.operators import baskets
+from spokewise.operators import baskets, sequences
 from spokewise.operators.baskets import frequent_baskets, order_baskets
 from spokewise.operators.sequences import numbered_purchases, purchase_sequences
 from spokewise.plans import analytics
@@ -111,6 +111,47 @@ def test_customers_keep_their_number_across_parts(spark):
     assert {(r["step"], numbers.index(r["customer"]), r["product"]) for r in found} == expected
 
 
+def test_purchases_in_small_batches(spark):
+    lines = made_up_lines(spark, 8)
+    lines = lines.union(lines).union(lines)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, "2")
+    try:
+        purchases = numbered_purchases(lines).collect()
+        found = purchase_sequences(lines, least_customers=5).collect()
+    finally:
+        spark.conf.unset(setting)
+    firsts = {}
+    for r in purchases:
+        firsts[r["customer"]] = min(r["step"], firsts.get(r["customer"], r["step"]))
+    assert all(customer == step for customer, step in firsts.items())
+    assert sorted(r["customer"] for r in purchases if r["starts"]) == sorted(firsts)
+    assert {tuple(r["products"]): r["customers"] for r in found} == sequences_by_hand(lines.collect(), 5)
+
+
+def test_sequences_grow_only_into_frequent_ones(spark, monkeypatch):
+    # Made-up histories: three customers follow a-b-c and three others c-d, but only one b-c-d.
+    histories = ["abcd", "abc", "abc", "cd", "cd", "cd"]
+    rows = [
+        (f"{customer}-{day}", day, "1", DAY + dt.timedelta(days=day), str(customer), bought, 1)
+        for customer, history in enumerate(histories)
+        for day, bought in enumerate(history)
+    ]
+    places, stored = [], sequences._stored
+
+    def counted(frame, label):
+        table = stored(frame, label)
+        if label == "sequence_places":
+            places.append(table.count())
+        return table
+
+    monkeypatch.setattr(sequences, "_stored", counted)
+    found = purchase_sequences(spark.createDataFrame(rows, schemas.ORDER_LINES)).collect()
+    assert {"".join(r["products"]): r["customers"] for r in found} == {"ab": 3, "bc": 3, "cd": 4, "abc": 3}
+    # Pairs, then a-b-c three times and b-c-d once, then nothing: a-b-c-d would need b-c-d.
+    assert places == [10, 4, 0]
+
+
 def test_no_lines(spark):
     none = spark.createDataFrame([], schemas.ORDER_LINES)
     assert frequent_baskets(order_baskets(none)).count() == 0
