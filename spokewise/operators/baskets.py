frequent_baskets: mine only baskets that hold frequent pairs

Symptom: Stored baskets were read four times and dealt out twice, and FP-growth built trees from every basket with three products, though most cannot hold a frequent set.
Evidence: On 6 million lines, 115 of 155 CPU seconds went into the trees; 217000 of 933000 such baskets hold the three frequent pairs that a frequent set needs.
Fix: Count orders and products in one scan, find the frequent pairs, and give FP-growth only the baskets with enough of them, without other products; only those are dealt out.
Effect: at 1 GB of input CPU 1228 -> 724 s, shuffle 2.78 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 1.77 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 78 -> 118 MB; at 6 GB of input CPU 6397 -> 3020 s, shuffle 18.21 -> 10.09 GB, spill 0.00 -> 0.00 GB, read 27.47 -> 10.66 GB, longest task 18 -> 30 s, peak JVM execution memory of a task 671 -> 168 MB.

@@ -8,6 +8,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.session import stored
+
 ORDER_KEY = ["order_id", "customer_id", "order_ts"]
 # Prefix trees take about a kilobyte of memory for each order.
 ORDERS_PER_TASK = 50_000
@@ -64,25 +66,52 @@ def order_baskets(order_lines: DataFrame) -> DataFrame:
     return order_lines.groupBy(*ORDER_KEY).agg(F.collect_set("product_id").alias("products")).select("products")
 
 
+def _with_frequent_pairs(baskets: DataFrame, products: DataFrame, needed: int, least_products: int) -> DataFrame:
+    """``(products)``: the parts of the baskets that can hold a frequent set.
+
+    ``products`` are the frequent ones. Any two products of a frequent set are a
+    frequent pair, so a basket needs as many of these as the smallest set has.
+    """
+    # Numbered before they are unfolded, so the pairs of a basket share its number.
+    numbered = baskets.select(F.monotonically_increasing_id().alias("basket"), F.sort_array("products").alias("products"))
+    lines = numbered.select("*", F.posexplode("products").alias("place", "product_a"))
+    later = F.slice("products", F.col("place") + 2, F.size("products"))
+    known = lines.join(products.withColumnRenamed("product", "product_a"), "product_a")
+    pairs = known.select("basket", "product_a", F.explode(later).alias("product_b"))
+    pairs = pairs.join(products.withColumnRenamed("product", "product_b"), "product_b")
+    frequent = pairs.groupBy("product_a", "product_b").count().where(F.col("count") >= needed).drop("count")
+    held = pairs.join(stored(frequent, "basket_pairs"), ["product_a", "product_b"]).groupBy("basket")
+    parts = held.agg(F.count(F.lit(1)).alias("pairs"), F.collect_set("product_a").alias("a"), F.collect_set("product_b").alias("b"))
+    return parts.where(F.col("pairs") >= math.comb(least_products, 2)).select(F.array_union("a", "b").alias("products"))
+
+
 def frequent_baskets(baskets: DataFrame, least_products: int = 3, least_orders: int = 3, least_share: float = 1e-4) -> DataFrame:
     """``(products, orders)``: sets of products that many orders hold.
 
     A set counts if it has ``least_products`` and is held by ``least_orders``
-    orders and by ``least_share`` of all orders. FP-growth deals the orders over
+    orders and by ``least_share`` of all orders. Most orders hold too few frequent
+    pairs for such a set and are left out first. FP-growth deals the others over
     tasks by product, each with the part that precedes the product by frequency,
     so a popular product brings short parts. There are as many tasks as the orders
     need, so the trees of one task stay small. ``baskets`` is read several times, so
     store it first. A set of n products has 2**n parts that are all listed: orders
     of dozens of equal products that recur make the result itself very large.
     """
-    needed = max(least_orders, math.ceil(baskets.count() * least_share))
-    large = baskets.where(F.size("products") >= least_products)
+    large = F.size("products") >= least_products
+    lines = baskets.select(large.alias("large"), F.posexplode_outer("products").alias("place", "product"))
+    first = F.coalesce("place", F.lit(0)) == 0
+    counts = stored(lines.groupBy("product").agg(F.count_if("large").alias("large"), F.count_if(first).alias("orders")), "basket_products")
+    needed = max(least_orders, math.ceil((counts.agg(F.sum("orders")).first()[0] or 0) * least_share))
+    likely = baskets.where(large).select("products")
+    if least_products > 1:
+        products = stored(counts.where(F.col("large") >= needed).select("product"), "frequent_products")
+        likely = stored(_with_frequent_pairs(likely, products, needed, least_products), "likely_baskets")
     # Half an order below the limit, so that rounding cannot raise it.
-    orders = large.count()
+    orders = likely.count()
     support = min(1.0, (needed - 0.5) / max(1, orders))
     tasks = max(1, math.ceil(orders / ORDERS_PER_TASK))
     # Dealt by place, so that equal orders do not meet in one task.
-    dealt = large.select("products", F.monotonically_increasing_id().alias("_place")).repartition(tasks, "_place")
+    dealt = likely.select("products", F.monotonically_increasing_id().alias("_place")).repartition(tasks, "_place")
     found = FPGrowth(itemsCol="products", minSupport=support, numPartitions=tasks).fit(dealt).freqItemsets
     return found.where((F.size("items") >= least_products) & (F.col("freq") >= needed)).select(
         F.array_sort("items").alias("products"), F.col("freq").alias("orders")

@@ -12,13 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokewise.session import scratch_dir
-
-
-def _stored(frame: DataFrame, label: str) -> DataFrame:
-    path = scratch_dir(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
+from spokewise.session import stored
 
 
 def _changed(rows: pa.RecordBatch, column: str) -> np.ndarray:
@@ -79,7 +73,7 @@ def numbered_purchases(order_lines: DataFrame) -> DataFrame:
     lines = dated.select("customer_id", "order_ts", "product_id").repartitionByRange("customer_id", "order_ts")
     types = dict(lines.dtypes)
     schema = f"part int, edge boolean, place long, first long, leads boolean, customer_id {types['customer_id']}, product {types['product_id']}"
-    placed = _stored(lines.sortWithinPartitions(*lines.columns).mapInArrow(_places, schema), "purchases")
+    placed = stored(lines.sortWithinPartitions(*lines.columns).mapInArrow(_places, schema), "purchases")
     ends = placed.where("edge").groupBy("part").agg(F.max("place"), F.max("first"), F.min("customer_id"), F.max("customer_id"))
     # A customer whose purchases go on in the next part keeps the number from this one.
     offsets, total, number, previous = [], 0, 0, None
@@ -114,14 +108,14 @@ def purchase_sequences(order_lines: DataFrame, least_customers: int = 3, least_s
     """
     purchases = numbered_purchases(order_lines)
     counts = purchases.groupBy("product").agg(F.count(F.lit(1)).alias("count"), F.count_if("starts").alias("customers"))
-    counts = _stored(counts, "purchase_counts")
+    counts = stored(counts, "purchase_counts")
     customers = counts.agg(F.sum("customers")).first()[0] or 0
     needed = max(least_customers, math.ceil(customers * least_share))
 
     # A product has at least as many purchases as customers.
     often = counts.where(F.col("product").isNotNull() & (F.col("count") >= needed))
-    products = _stored(often.select("product", F.monotonically_increasing_id().alias("sequence")), "purchased_products")
-    bought = _stored(purchases.join(products, "product").select("step", "customer", "sequence"), "purchase_items")
+    products = stored(often.select("product", F.monotonically_increasing_id().alias("sequence")), "purchased_products")
+    bought = stored(purchases.join(products, "product").select("step", "customer", "sequence"), "purchase_items")
     # Any purchase but a customer's first follows one of the same customer.
     following = bought.where("step != customer").select("step", F.col("sequence").alias("next"))
     places = bought.withColumn("step", F.col("step") + 1).join(following, "step")
@@ -130,12 +124,12 @@ def purchase_sequences(order_lines: DataFrame, least_customers: int = 3, least_s
     known = products.select("sequence", F.array("product").alias("products"))
     while True:
         # ``next`` ends at ``step``, one purchase after ``sequence``.
-        places = _stored(places.select("step", "customer", *pair), "sequence_places")
+        places = stored(places.select("step", "customer", *pair), "sequence_places")
         # Most have too few places to have enough customers, which take longer to count.
         often = places.groupBy(*pair).count().where(F.col("count") >= needed).select(*pair)
-        places = _stored(places.join(_stored(often, "frequent_pairs"), pair), "frequent_places")
+        places = stored(places.join(stored(often, "frequent_pairs"), pair), "frequent_places")
         followed = places.groupBy(*pair).agg(F.countDistinct("customer").alias("customers"))
-        found = _stored(
+        found = stored(
             followed.where(F.col("customers") >= needed)
             .join(known, "sequence")
             .join(known.select(F.col("sequence").alias("next"), F.slice("products", -1, 1).alias("added")), "next")

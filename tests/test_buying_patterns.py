@@ -3,7 +3,7 @@
 import datetime as dt
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, product
 
 import pytest
@@ -94,6 +94,27 @@ def test_tasks_grow_with_the_orders(spark, monkeypatch):
     assert {tuple(r["products"]): r["orders"] for r in found.collect()} == baskets_by_hand(lines.collect())
 
 
+def test_only_baskets_with_frequent_pairs_are_mined(spark, monkeypatch):
+    # Made-up orders: a-b-c recurs, all others hold at most two frequent pairs.
+    held = ["abc", "cba", "abcx", "abd", "bce", "a", "", None, *(f"{i}{i + 1}{i + 2}" for i in range(3, 7))]
+    orders = spark.createDataFrame([(None if h is None else list(h),) for h in held], "products array<string>")
+    mined, stored = [], baskets.stored
+
+    def counted(frame, label):
+        table = stored(frame, label)
+        if label == "likely_baskets":
+            mined.append(table.count())
+        return table
+
+    monkeypatch.setattr(baskets, "stored", counted)
+    for least in (3, 2, 1):
+        counts = Counter(part for h in held for size in range(least, len(h or "") + 1) for part in combinations(sorted(h), size))
+        # A fifth of all twelve orders, those without products too, is three orders.
+        found = frequent_baskets(orders, least, 2, 0.2).collect()
+        assert {tuple(r["products"]): r["orders"] for r in found} == {part: n for part, n in counts.items() if n >= 3}
+    assert mined == [3, 5]
+
+
 def test_customers_keep_their_number_across_parts(spark):
     lines = made_up_lines(spark, 7)
     dated = [r for r in lines.collect() if r["order_ts"] is not None and r["customer_id"] is not None]
@@ -137,7 +158,7 @@ def test_sequences_grow_only_into_frequent_ones(spark, monkeypatch):
         for customer, history in enumerate(histories)
         for day, bought in enumerate(history)
     ]
-    places, stored = [], sequences._stored
+    places, stored = [], sequences.stored
 
     def counted(frame, label):
         table = stored(frame, label)
@@ -145,7 +166,7 @@ def test_sequences_grow_only_into_frequent_ones(spark, monkeypatch):
             places.append(table.count())
         return table
 
-    monkeypatch.setattr(sequences, "_stored", counted)
+    monkeypatch.setattr(sequences, "stored", counted)
     found = purchase_sequences(spark.createDataFrame(rows, schemas.ORDER_LINES)).collect()
     assert {"".join(r["products"]): r["customers"] for r in found} == {"ab": 3, "bc": 3, "cd": 4, "abc": 3}
     # Pairs, then a-b-c three times and b-c-d once, then nothing: a-b-c-d would need b-c-d.
