op5: extend common prefixes by doubling, so repetitive text is not slow

Symptom: A few tasks that compare repeated passages ran far longer than the rest, although they read few rows.
Evidence: With large groups, a task with 1857 rows took 2.6 s and the median 0.12 s. Its text repeats itself, so nearly all places stayed in each of 99 passes that extend common prefixes by one byte.
Fix: Extend a known prefix of n bytes by n bytes at once through the same transform, in 8 passes for 100 bytes.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 954 -> 869 s, shuffle 2.54 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 43 -> 28 s, peak JVM execution memory of a task 373 -> 373 MB; at 6 GB of input CPU 9745 -> 7146 s, shuffle 27.55 -> 27.55 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 60 -> 32 s, peak JVM execution memory of a task 340 -> 340 MB; with hot keys, at 0.6 GB of input CPU 467 -> 373 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 37 -> 16 s, peak JVM execution memory of a task 186 -> 186 MB.

@@ -7,7 +7,9 @@ Candidate passages come from :mod:`spokewise.llm.repeats`. In each task they
 are joined into one text, whose suffix array and Burrows-Wheeler transform are
 built. Common prefixes of neighbouring suffixes are then found in increasing
 order: extending every interval of the transform by one byte to the left turns
-the boundaries of prefix length ``n`` into those of length ``n + 1``. The
+the boundaries of prefix length ``n`` into those of length ``n + 1``, and
+extending it by ``n`` bytes into those of length ``2 * n``. So repetitive text,
+which stays together for long, takes no more steps than other text. The
 search stops at ``length``; suffixes that are still together by then start with
 the same ``length`` bytes.
 """
@@ -56,18 +58,21 @@ def long_prefix_classes(text: np.ndarray, length: int) -> np.ndarray:
     rest = np.argsort(before, kind="stable").astype(np.int32)
     first = before[rest]
     boundary = np.concatenate([[True], first[1:] != first[:-1]])
-    waiting = np.flatnonzero(~boundary)
-    low, high = rest[waiting - 1], rest[waiting]
-    for _ in range(length - 1):
-        if not len(waiting):
-            break
-        passed = np.cumsum(boundary, dtype=np.int32)
-        # A boundary between two rows parts the same rows extended to the left.
-        parted = passed[high] != passed[low]
-        if not parted.any():
-            break
-        boundary[waiting[parted]] = True
-        waiting, low, high = waiting[~parted], low[~parted], high[~parted]
+
+    def part(later: np.ndarray) -> None:
+        """Part neighbours whose texts are parted by now in the rows of ``later``."""
+        passed = np.cumsum(boundary, dtype=np.int32)[later]
+        boundary[1:] |= passed[1:] != passed[:-1]
+
+    # Rows are parted by their first bytes, as many as the digits of ``length`` read
+    # so far say, and ``beyond`` has the rows of the suffixes that many bytes later.
+    beyond = rest
+    for digit in f"{length:b}"[1:]:
+        part(beyond)
+        beyond = beyond[beyond]
+        if digit == "1":
+            part(rest)
+            beyond = rest[beyond]
     number = np.empty(size, np.int64)
     number[order] = np.cumsum(boundary)
     return number

@@ -98,3 +98,15 @@ def test_prefix_groups_keep_repeats_together():
         for at in group:
             assert where.setdefault(tuple(words[at : at + 10]), number) == number
     assert max(map(len, groups)) <= 100
+
+
+@pytest.mark.parametrize("length", [1, 2, 13, 36, 100])
+def test_repetitive_text_takes_few_steps(monkeypatch, length):
+    # Made-up text in which nearly all places stay alike for long.
+    text = b"jacibo " * 60 + b"end" + b"jacibo " * 50 + b"a" * 300
+    steps, cumsum = [], np.cumsum
+    monkeypatch.setattr(np, "cumsum", lambda *args, **more: steps.append(1) or cumsum(*args, **more))
+    found = suffix_array.long_prefix_classes(np.frombuffer(text, np.uint8), length)
+    assert len(steps) < 25
+    windows = [(text * 2)[i : i + length] for i in range(len(text))]
+    assert len(set(zip(windows, found.tolist()))) == len(set(windows)) == len(set(found.tolist()))
